@@ -74,31 +74,46 @@ def _vincenty_terms(lam: Column, su1: Column, cu1: Column, su2: Column, cu2: Col
     }
 
 
+def _terms_struct(acc: Column) -> Column:
+    t = _vincenty_terms(acc["lam"], acc["su1"], acc["cu1"], acc["su2"], acc["cu2"])
+    return F.struct(*[v.alias(k) for k, v in t.items()])
+
+
 def vincenty_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Vincenty's inverse solution on WGS84 (m), iterated a fixed number of times."""
+    """Vincenty's inverse solution on WGS84 (m), iterated a fixed number of times.
+
+    The iteration is one ``aggregate`` whose accumulator carries the reduced
+    latitudes and the current longitude difference on the auxiliary sphere,
+    so no sub-expression is re-expanded from one step to the next.
+    """
     f = WGS84_F
     d = F.radians(lon2 - lon1)
     big_l = F.atan2(F.sin(d), F.cos(d))
     u1 = F.atan(F.lit(1 - f) * F.tan(F.radians(lat1)))
     u2 = F.atan(F.lit(1 - f) * F.tan(F.radians(lat2)))
-    su1, cu1, su2, cu2 = F.sin(u1), F.cos(u1), F.sin(u2), F.cos(u2)
+    init = F.struct(big_l.alias("lam"), big_l.alias("big_l"), F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"),
+                    F.sin(u2).alias("su2"), F.cos(u2).alias("cu2"))
 
-    def step(lam: Column, _i: Column) -> Column:
-        t = _vincenty_terms(lam, su1, cu1, su2, cu2)
+    def step(acc: Column, _i: Column) -> Column:
+        t = _vincenty_terms(acc["lam"], acc["su1"], acc["cu1"], acc["su2"], acc["cu2"])
         c = F.lit(f / 16) * t["cos2_alpha"] * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * t["cos2_alpha"]))
         inner = t["cos_2sm"] + c * t["cos_sigma"] * (F.lit(-1.0) + F.lit(2.0) * t["cos_2sm"] * t["cos_2sm"])
-        return big_l + (F.lit(1.0) - c) * F.lit(f) * t["sin_alpha"] * (t["sigma"] + c * t["sin_sigma"] * inner)
-
-    lam = F.aggregate(F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), big_l, step)
-    t = _vincenty_terms(lam, su1, cu1, su2, cu2)
-    u_sq = t["cos2_alpha"] * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
-    k_a = F.lit(1.0) + u_sq / 16384 * (F.lit(4096.0) + u_sq * (F.lit(-768.0) + u_sq * (F.lit(320.0) - F.lit(175.0) * u_sq)))
-    k_b = u_sq / 1024 * (F.lit(256.0) + u_sq * (F.lit(-128.0) + u_sq * (F.lit(74.0) - F.lit(47.0) * u_sq)))
-    c2 = t["cos_2sm"]
-    ss, cs = t["sin_sigma"], t["cos_sigma"]
-    d_sigma = k_b * ss * (c2 + k_b / 4 * (cs * (F.lit(-1.0) + F.lit(2.0) * c2 * c2)
-                                          - k_b / 6 * c2 * (F.lit(-3.0) + F.lit(4.0) * ss * ss) * (F.lit(-3.0) + F.lit(4.0) * c2 * c2)))
-    return F.lit(WGS84_B) * k_a * (t["sigma"] - d_sigma)
+        lam = acc["big_l"] + (F.lit(1.0) - c) * F.lit(f) * t["sin_alpha"] * (t["sigma"] + c * t["sin_sigma"] * inner)
+        return F.struct(lam.alias("lam"), acc["big_l"].alias("big_l"), acc["su1"].alias("su1"),
+                        acc["cu1"].alias("cu1"), acc["su2"].alias("su2"), acc["cu2"].alias("cu2"))
+
+    def finish(acc: Column) -> Column:
+        # Distance from the converged state; the terms are evaluated once more.
+        t = _vincenty_terms(acc["lam"], acc["su1"], acc["cu1"], acc["su2"], acc["cu2"])
+        u_sq = t["cos2_alpha"] * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
+        k_a = F.lit(1.0) + u_sq / 16384 * (F.lit(4096.0) + u_sq * (F.lit(-768.0) + u_sq * (F.lit(320.0) - F.lit(175.0) * u_sq)))
+        k_b = u_sq / 1024 * (F.lit(256.0) + u_sq * (F.lit(-128.0) + u_sq * (F.lit(74.0) - F.lit(47.0) * u_sq)))
+        c2, ss, cs = t["cos_2sm"], t["sin_sigma"], t["cos_sigma"]
+        d_sigma = k_b * ss * (c2 + k_b / 4 * (cs * (F.lit(-1.0) + F.lit(2.0) * c2 * c2)
+                                              - k_b / 6 * c2 * (F.lit(-3.0) + F.lit(4.0) * ss * ss) * (F.lit(-3.0) + F.lit(4.0) * c2 * c2)))
+        return F.lit(WGS84_B) * k_a * (t["sigma"] - d_sigma)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), init, step, finish)
 
 
 def geodesic_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -246,15 +246,12 @@ def parse_region_column(wkt: Column) -> Column:
     body = _strip(F.substring(wkt, F.length(head) + 1, F.greatest(F.length(wkt) - F.length(head), F.lit(0))))
     norm = F.regexp_replace(body, r"\s*([(),])\s*", "$1")
     is_empty = F.upper(norm) == "EMPTY"
-    # Polygon groups as text, each "(ring),(ring)" with the outer pair removed.
+    # Each polygon as the text between its outer parentheses: "x y,...),(x y,...".
     poly_groups = (F.when((kind == "POLYGON") & norm.startswith("((") & norm.endswith("))"),
-                          F.array(F.substring(norm, 2, F.greatest(F.length(norm) - 2, F.lit(0)))))
+                          F.array(F.substring(norm, 3, F.greatest(F.length(norm) - 4, F.lit(0)))))
                    .when((kind == "MULTIPOLYGON") & norm.startswith("(((") & norm.endswith(")))"),
-                         F.transform(F.split(F.substring(norm, 3, F.greatest(F.length(norm) - 4, F.lit(0))), r"\)\),\(\("),
-                                     lambda g: F.concat(F.lit("("), g, F.lit(")")))))
-    rings = F.transform(poly_groups, lambda g: F.when(
-        g.startswith("((") & g.endswith("))"),
-        F.transform(F.split(F.substring(g, 3, F.greatest(F.length(g) - 4, F.lit(0))), r"\),\("), lambda r: _points(r))))
+                         F.split(F.substring(norm, 4, F.greatest(F.length(norm) - 6, F.lit(0))), r"\)\),\(\(")))
+    rings = F.transform(poly_groups, lambda g: F.transform(F.split(g, r"\),\("), lambda r: _points(r)))
     parsed_ok = poly_groups.isNotNull() & F.forall(rings, lambda rs: rs.isNotNull() & F.forall(rs, lambda r: r.isNotNull()))
     closed = F.forall(rings, lambda rs: F.forall(rs, lambda r: (F.size(r) >= 4) & (
         (r[0]["x"] == F.element_at(r, -1)["x"]) & (r[0]["y"] == F.element_at(r, -1)["y"]))))

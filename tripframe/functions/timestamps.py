@@ -66,7 +66,7 @@ def utc_day(epoch_s: Column) -> Column:
 
 def folder_start_seconds(day: Column, hr: Column) -> Column:
     """Epoch seconds of an hourly landing folder ``day`` + ``hr``:00:00 UTC."""
-    return F.unix_date(F.try_to_date(day, F.lit("yyyy-MM-dd"))).cast("long") * SECONDS_PER_DAY + hr.cast("long") * 3600
+    return F.unix_date(F.try_to_date(day, "yyyy-MM-dd")).cast("long") * SECONDS_PER_DAY + hr.cast("long") * 3600
 
 
 def is_valid_utc_text(text: Column) -> Column:

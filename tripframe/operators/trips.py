@@ -52,9 +52,13 @@ def valid_trips(trips: DataFrame, min_vertices: int = 2, min_distance_m: int = 0
     return trips.where((F.size("path") >= min_vertices) & (F.col("distance_m") > min_distance_m))
 
 
-def trip_report(trips: DataFrame) -> DataFrame:
-    """Render trips as WKT text, journey id, UTC end-time text and whole metres."""
+def trip_report(trips: DataFrame, leading: list[str] | None = None) -> DataFrame:
+    """Render trips as WKT text, journey id, UTC end-time text and whole metres.
+
+    ``leading`` names key columns to keep in front (such as a region id).
+    """
     return trips.select(
+        *(leading or []),
         linestring_wkt(F.col("path")).alias("wkt"),
         F.col("journey_id"),
         utc_text(F.col("end_epoch_s")).alias("end_time"),
