@@ -43,7 +43,7 @@ def _regions(spark: SparkSession, folder: str) -> DataFrame:
     return read_regions(spark, f"{folder}/regions.parquet")
 
 
-def _region_wkt(spark: SparkSession, folder: str) -> str:
+def region_wkt(spark: SparkSession, folder: str) -> str:
     return region_wkt_by_name(_regions(spark, folder), REGION_NAME)
 
 
@@ -75,7 +75,7 @@ def make_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def make_trips_in_region(spark: SparkSession, folder: str) -> DataFrame:
-    return tr.make_trips(rg.pings_within(_pings(spark, folder), _region_wkt(spark, folder)))
+    return tr.make_trips(rg.pings_within(_pings(spark, folder), region_wkt(spark, folder)))
 
 
 def long_trip_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +83,7 @@ def long_trip_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_trip_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return st.stored_trips_meeting(_stored(spark, folder), _region_wkt(spark, folder))
+    return st.stored_trips_meeting(_stored(spark, folder), region_wkt(spark, folder))
 
 
 def journey_trace(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +118,7 @@ def trace_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pings_within(spark: SparkSession, folder: str) -> DataFrame:
-    return rg.pings_within(_pings(spark, folder), _region_wkt(spark, folder))
+    return rg.pings_within(_pings(spark, folder), region_wkt(spark, folder))
 
 
 def pings_of_journey(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,7 +249,7 @@ def trip_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trips_intersecting(spark: SparkSession, folder: str) -> DataFrame:
-    return tr.trip_report(rg.trips_intersecting(_trips(spark, folder), _region_wkt(spark, folder)))
+    return tr.trip_report(rg.trips_intersecting(_trips(spark, folder), region_wkt(spark, folder)))
 
 
 def trips_longer_than(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +258,7 @@ def trips_longer_than(spark: SparkSession, folder: str) -> DataFrame:
 
 def long_trips_in_region(spark: SparkSession, folder: str) -> DataFrame:
     long = tr.trips_longer_than(_trips(spark, folder), KILOMETRE_M)
-    return tr.trip_report(rg.trips_intersecting(long, _region_wkt(spark, folder)))
+    return tr.trip_report(rg.trips_intersecting(long, region_wkt(spark, folder)))
 
 
 def trip_durations(spark: SparkSession, folder: str) -> DataFrame:

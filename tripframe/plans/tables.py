@@ -48,23 +48,33 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def read_trip_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version of a versioned trip table, or None."""
+def read_versioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """The newest committed version of a versioned table, or None."""
     versions = committed_versions(spark, root)
     if not versions:
         return None
-    return spark.read.schema(TRIP_TABLE_SCHEMA).parquet(f"{root}/v={versions[-1]}")
+    return spark.read.schema(schema).parquet(f"{root}/v={versions[-1]}")
 
 
-def publish_trip_table(spark: SparkSession, root: str, trips: DataFrame) -> int:
-    """Write ``trips`` as the next version; it becomes current when committed."""
+def publish_versioned(spark: SparkSession, root: str, df: DataFrame, schema: T.StructType) -> int:
+    """Write ``df`` as the next version; it becomes current when committed."""
     versions = committed_versions(spark, root)
     nxt = (versions[-1] + 1) if versions else 1
-    trips.select(*[F.col(f.name).cast(f.dataType) for f in TRIP_TABLE_SCHEMA.fields]) \
-        .write.mode("overwrite").parquet(f"{root}/v={nxt}")
+    df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(
+        f"{root}/v={nxt}")
     return nxt
 
 
+def read_trip_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version of a versioned trip table, or None."""
+    return read_versioned(spark, root, TRIP_TABLE_SCHEMA)
+
+
+def publish_trip_table(spark: SparkSession, root: str, trips: DataFrame) -> int:
+    """Write ``trips`` as the next version; it becomes current when committed."""
+    return publish_versioned(spark, root, trips, TRIP_TABLE_SCHEMA)
+
+
 def store_ping_batch(pings: DataFrame, store: str, batch_id: str) -> None:
     """Keep a batch of raw pings; rewriting the same batch id replaces it."""
     pings.select(*RAW_PING_COLUMNS).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
