@@ -107,9 +107,6 @@ class Polygon:
     max_y: float
 
 
-_RING_RE = re.compile(r"\(([^()]*)\)")
-
-
 def _ring_points(text: str) -> list[tuple[float, float]]:
     points = []
     for pair in text.split(","):
@@ -137,16 +134,17 @@ def parse_region_wkt(wkt: str) -> list[Polygon]:
     if not m:
         raise ValueError("region is not WKT text")
     kind, body = m.group(1).upper(), re.sub(r"\s*([(),])\s*", r"\1", m.group(2))
+    # Each polygon as the text between its outer parentheses: "x y,...),(x y,...".
     if kind == "POLYGON" and body.startswith("((") and body.endswith("))"):
-        groups = [body[1:-1]]
+        groups = [body[2:-2]]
     elif kind == "MULTIPOLYGON" and body.startswith("(((") and body.endswith(")))"):
-        groups = ["(" + g + ")" for g in body[2:-2].split(")),((")]
+        groups = body[3:-3].split(")),((")
     else:
         raise ValueError(f"region must be a non-empty POLYGON or MULTIPOLYGON, got {kind}")
     polygons = []
     for g in groups:
-        rings_text = _RING_RE.findall(g)
-        if "".join(f"({r})" for r in rings_text).replace(")(", "),(") != g:
+        rings_text = g.split("),(")
+        if any("(" in r or ")" in r for r in rings_text):
             raise ValueError("malformed polygon text")
         polygons.append(_polygon_from_rings([_ring_points(r) for r in rings_text]))
     return polygons
