@@ -20,6 +20,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripframe.functions.binding import bind
+
 # WGS84 semi-major axis (m) and flattening.
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
@@ -131,22 +133,22 @@ def flat_length_m(path: Column) -> Column:
     order, then ``L / 180 * pi * 6371393`` rounded half up once.  One-vertex and
     empty paths give 0.
     """
-    seg = F.transform(
-        path,
-        lambda p, i: F.when(i == 0, F.lit(0.0)).otherwise(
-            F.sqrt((p["lon"] - path[i - 1]["lon"]) * (p["lon"] - path[i - 1]["lon"])
-                   + (p["lat"] - path[i - 1]["lat"]) * (p["lat"] - path[i - 1]["lat"]))),
-    )
-    degrees = F.aggregate(seg, F.lit(0.0), lambda acc, x: acc + x)
-    scaled = degrees / F.lit(180.0) * F.lit(math.pi) * F.lit(float(FLAT_LENGTH_RADIUS_M))
-    return F.floor(scaled + F.lit(0.5)).cast("long")
+    def length(p: Column) -> Column:
+        n = F.size(p)
+        segs = F.zip_with(F.slice(p, 1, F.greatest(n - 1, F.lit(0))), F.slice(p, 2, F.greatest(n - 1, F.lit(0))),
+                          lambda a, b: F.sqrt((b["lon"] - a["lon"]) * (b["lon"] - a["lon"])
+                                              + (b["lat"] - a["lat"]) * (b["lat"] - a["lat"])))
+        degrees = F.aggregate(segs, F.lit(0.0), lambda acc, x: acc + x)
+        scaled = degrees / F.lit(180.0) * F.lit(math.pi) * F.lit(float(FLAT_LENGTH_RADIUS_M))
+        return F.floor(scaled + F.lit(0.5)).cast("long")
+    return bind(path, length)
 
 
 def path_geodesic_m(path: Column) -> Column:
     """Sum of WGS84 geodesic distances over consecutive vertices of a path."""
-    seg = F.transform(
-        path,
-        lambda p, i: F.when(i == 0, F.lit(0.0)).otherwise(
-            geodesic_m(path[i - 1]["lat"], path[i - 1]["lon"], p["lat"], p["lon"])),
-    )
-    return F.aggregate(seg, F.lit(0.0), lambda acc, x: acc + x)
+    def total(p: Column) -> Column:
+        n = F.size(p)
+        segs = F.zip_with(F.slice(p, 1, F.greatest(n - 1, F.lit(0))), F.slice(p, 2, F.greatest(n - 1, F.lit(0))),
+                          lambda a, b: geodesic_m(a["lat"], a["lon"], b["lat"], b["lon"]))
+        return F.aggregate(segs, F.lit(0.0), lambda acc, x: acc + x)
+    return bind(path, total)

@@ -23,6 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripframe.functions.binding import bind
 from tripframe.functions.wkt import NUMBER_REGEX
 
 EDGE_TYPE = T.StructType([T.StructField(n, T.DoubleType()) for n in ("x1", "y1", "x2", "y2")])
@@ -202,12 +203,16 @@ def path_segments(path: Column) -> Column:
 
 def path_meets(path: Column, polygons: list[Polygon]) -> Column:
     """Whether a path shares a point with the closed literal region."""
+    return bind(path, lambda p: _path_meets(p, polygons))
+
+
+def _path_meets(path: Column, polygons: list[Polygon]) -> Column:
     min_x, min_y, max_x, max_y = region_envelope(polygons)
     lons = F.transform(path, lambda p: p["lon"])
     lats = F.transform(path, lambda p: p["lat"])
     overlaps = ((F.array_max(lons) >= min_x) & (F.array_min(lons) <= max_x)
                 & (F.array_max(lats) >= min_y) & (F.array_min(lats) <= max_y))
-    first = path[0]
+    first = F.get(path, 0)
     first_in = point_in_closed(first["lon"], first["lat"], polygons)
     edges = [e for p in polygons for e in p.edges]
     crossing = F.exists(path_segments(path), lambda s: _any([
@@ -227,8 +232,8 @@ def _points(ring_text: Column) -> Column:
     pairs = F.split(ring_text, ",")
     ok = F.forall(pairs, lambda p: p.rlike(rf"^\s*{NUMBER_REGEX}\s+{NUMBER_REGEX}\s*$"))
     pts = F.transform(pairs, lambda p: F.struct(
-        F.split(_strip(p), r"\s+")[0].cast("double").alias("x"),
-        F.split(_strip(p), r"\s+")[1].cast("double").alias("y")))
+        F.get(F.split(_strip(p), r"\s+"), 0).cast("double").alias("x"),
+        F.get(F.split(_strip(p), r"\s+"), 1).cast("double").alias("y")))
     return F.when(ok, pts)
 
 
@@ -252,7 +257,7 @@ def parse_region_column(wkt: Column) -> Column:
     rings = F.transform(poly_groups, lambda g: F.transform(F.split(g, r"\),\("), lambda r: _points(r)))
     parsed_ok = poly_groups.isNotNull() & F.forall(rings, lambda rs: rs.isNotNull() & F.forall(rs, lambda r: r.isNotNull()))
     closed = F.forall(rings, lambda rs: F.forall(rs, lambda r: (F.size(r) >= 4) & (
-        (r[0]["x"] == F.element_at(r, -1)["x"]) & (r[0]["y"] == F.element_at(r, -1)["y"]))))
+        (F.get(r, 0)["x"] == F.get(r, F.size(r) - 1)["x"]) & (F.get(r, 0)["y"] == F.get(r, F.size(r) - 1)["y"]))))
     generic_ok = (F.coalesce(kind.isin(*_WKT_TYPES), F.lit(False))
                   & (is_empty | (norm.startswith("(") & norm.endswith(")") & norm.rlike(r"^[-+0-9eE.,() ]+$"))))
     reason = (F.when(wkt.isNull(), F.lit("null_wkt"))
@@ -263,9 +268,9 @@ def parse_region_column(wkt: Column) -> Column:
               .when(~closed, F.lit("unclosed_ring")))
     polygons = F.transform(rings, lambda rs: F.struct(
         F.flatten(F.transform(rs, lambda r: F.transform(
-            F.slice(r, 1, F.size(r) - 1),
+            F.slice(r, 1, F.greatest(F.size(r) - 1, F.lit(0))),
             lambda p, i: F.struct(p["x"].alias("x1"), p["y"].alias("y1"),
-                                  r[i + 1]["x"].alias("x2"), r[i + 1]["y"].alias("y2"))))).alias("edges"),
+                                  F.get(r, i + 1)["x"].alias("x2"), F.get(r, i + 1)["y"].alias("y2"))))).alias("edges"),
         F.array_min(F.flatten(F.transform(rs, lambda r: F.transform(r, lambda p: p["x"])))).alias("min_x"),
         F.array_min(F.flatten(F.transform(rs, lambda r: F.transform(r, lambda p: p["y"])))).alias("min_y"),
         F.array_max(F.flatten(F.transform(rs, lambda r: F.transform(r, lambda p: p["x"])))).alias("max_x"),
@@ -291,7 +296,11 @@ def point_strictly_inside_col(lon: Column, lat: Column, polygons: Column) -> Col
 
 def path_meets_col(path: Column, polygons: Column) -> Column:
     """Whether a path shares a point with the closed region held in a column."""
-    first = path[0]
+    return bind(path, lambda p: _path_meets_col(p, polygons))
+
+
+def _path_meets_col(path: Column, polygons: Column) -> Column:
+    first = F.get(path, 0)
     segs = path_segments(path)
 
     def meets(poly: Column) -> Column:

@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripframe.functions.binding import bind
+
 VERTEX_TYPE = T.StructType([
     T.StructField("lon", T.DoubleType()),
     T.StructField("lat", T.DoubleType()),
@@ -57,8 +59,8 @@ def _pairs(inner: Column) -> Column:
     parts = F.split(inner, ",")
     ok = F.forall(parts, lambda p: p.rlike(PAIR_REGEX))
     vertices = F.transform(parts, lambda p: F.struct(
-        F.split(_strip(p), r"\s+")[0].cast("double").alias("lon"),
-        F.split(_strip(p), r"\s+")[1].cast("double").alias("lat"),
+        F.get(F.split(_strip(p), r"\s+"), 0).cast("double").alias("lon"),
+        F.get(F.split(_strip(p), r"\s+"), 1).cast("double").alias("lat"),
     ))
     return F.when(ok, vertices)
 
@@ -74,14 +76,16 @@ def parse_path(text: Column) -> Column:
     wrapped = body.startswith("(") & body.endswith(")") & (F.length(body) >= 2)
     inner = F.substring(body, 2, F.greatest(F.length(body) - 2, F.lit(0)))
     no_parens = ~inner.contains("(") & ~inner.contains(")")
-    pairs = F.when(wrapped & no_parens, _pairs(inner))
     empty = F.array().cast(PATH_TYPE)
-    line = F.when(is_empty, empty).otherwise(pairs)
-    point = F.when(is_empty, empty).otherwise(F.when(F.size(pairs) == 1, pairs))
-    return (F.when(text.isNull(), F.lit(None).cast(PATH_TYPE))
-            .when(kw == "LINESTRING", line)
-            .when(kw == "POINT", point)
-            .otherwise(F.lit(None).cast(PATH_TYPE)))
+
+    def choose(pairs: Column) -> Column:
+        line = F.when(is_empty, empty).otherwise(pairs)
+        point = F.when(is_empty, empty).otherwise(F.when(F.size(pairs) == 1, pairs))
+        return (F.when(text.isNull(), F.lit(None).cast(PATH_TYPE))
+                .when(kw == "LINESTRING", line)
+                .when(kw == "POINT", point)
+                .otherwise(F.lit(None).cast(PATH_TYPE)))
+    return bind(F.when(wrapped & no_parens, _pairs(inner)), choose)
 
 
 def path_keyword(text: Column) -> Column:

@@ -127,8 +127,8 @@ def trip_speed(trips: DataFrame) -> DataFrame:
 def trip_endpoints(report_cols: DataFrame) -> DataFrame:
     return report_cols.select(
         "journey_id", "end_time",
-        F.col("path")[0]["lon"].alias("start_lon"), F.col("path")[0]["lat"].alias("start_lat"),
-        F.element_at("path", -1)["lon"].alias("end_lon"), F.element_at("path", -1)["lat"].alias("end_lat"))
+        F.get(F.col("path"), 0)["lon"].alias("start_lon"), F.get(F.col("path"), 0)["lat"].alias("start_lat"),
+        F.get(F.col("path"), F.size("path") - 1)["lon"].alias("end_lon"), F.get(F.col("path"), F.size("path") - 1)["lat"].alias("end_lat"))
 
 
 def trip_envelopes(report_cols: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def trip_envelopes(report_cols: DataFrame) -> DataFrame:
 def antimeridian_trips(report_cols: DataFrame) -> DataFrame:
     """Trips with a step of more than 180° in longitude, with their true geodesic length."""
     steps = F.exists(F.transform("path", lambda p, i: F.when(
-        i > 0, F.abs(p["lon"] - F.col("path")[i - 1]["lon"]) > 180).otherwise(F.lit(False))), lambda b: b)
+        i > 0, F.abs(p["lon"] - F.get(F.col("path"), i - 1)["lon"]) > 180).otherwise(F.lit(False))), lambda b: b)
     return (report_cols.where(steps)
             .select("journey_id", "end_time", "distance_m", path_geodesic_m(F.col("path")).alias("geodesic_m")))
 

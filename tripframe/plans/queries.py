@@ -364,9 +364,9 @@ def region_entries(spark: SparkSession, folder: str) -> DataFrame:
 def od_region_matrix(spark: SparkSession, folder: str) -> DataFrame:
     usable = _usable(spark, folder)
     trips = _trips(spark, folder).select(F.struct("journey_id", "segment_no").alias("_t"), "path")
-    starts = trips.select("_t", F.col("path")[0]["lon"].alias("lon"), F.col("path")[0]["lat"].alias("lat"))
-    ends = trips.select("_t", F.element_at("path", -1)["lon"].alias("lon"),
-                        F.element_at("path", -1)["lat"].alias("lat"))
+    starts = trips.select("_t", F.get(F.col("path"), 0)["lon"].alias("lon"), F.get(F.col("path"), 0)["lat"].alias("lat"))
+    ends = trips.select("_t", F.get(F.col("path"), F.size("path") - 1)["lon"].alias("lon"),
+                        F.get(F.col("path"), F.size("path") - 1)["lat"].alias("lat"))
     origins = rg.points_in_regions(starts, usable).select("_t", F.col("region_id").alias("origin_region_id"))
     dests = rg.points_in_regions(ends, usable).select("_t", F.col("region_id").alias("dest_region_id"))
     return (origins.join(dests, on="_t").groupBy("origin_region_id", "dest_region_id")
