@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from tripframe.functions.geodesy import path_geodesic_m
 from tripframe.functions.timestamps import epoch_seconds, is_valid_capture_time, utc_day, utc_text
-from tripframe.operators.pings import is_valid_position, late_pings, valid_raw_pings
+from tripframe.operators.pings import (
+    CAPTURE_TIME_OK_SQL,
+    EPOCH_SQL,
+    LATE_PINGS_SQL,
+    POSITION_OK_SQL,
+    is_valid_position,
+    late_pings,
+    valid_raw_pings,
+)
 from tripframe.operators.segments import hop_m
 
 # Checks counted by the feed-quality report, in report order.
@@ -315,3 +323,55 @@ def set_default_checkpoint_dir(spark: SparkSession, folder: str) -> None:
     """Use ``folder`` for checkpoints only when the session names none."""
     if spark.sparkContext.getCheckpointDir() is None and not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(folder)
+
+
+# --- Reference SQL (DuckDB) over ``gps_pings`` ------------------------------------
+
+PING_QUALITY_COUNTS_SQL = f"""
+WITH p AS (SELECT *, {CAPTURE_TIME_OK_SQL} AS time_ok, {POSITION_OK_SQL} AS pos_ok FROM gps_pings),
+late AS ({LATE_PINGS_SQL})
+SELECT 'bad_time' AS "check", count(*) FILTER (WHERE NOT time_ok) AS rows FROM p
+UNION ALL SELECT 'bad_position', count(*) FILTER (WHERE NOT pos_ok) FROM p
+UNION ALL SELECT 'null_journey', count(*) FILTER (WHERE journeyId IS NULL) FROM p
+UNION ALL SELECT 'padded_journey', count(*) FILTER (WHERE journeyId <> trim(journeyId, ' ')) FROM p
+UNION ALL SELECT 'upper_journey', count(*) FILTER (WHERE regexp_matches(journeyId, '[A-Z]')) FROM p
+UNION ALL SELECT 'null_speed', count(*) FILTER (WHERE metrics.speed IS NULL) FROM p
+UNION ALL SELECT 'negative_speed', count(*) FILTER (WHERE metrics.speed < 0) FROM p
+UNION ALL SELECT 'null_heading', count(*) FILTER (WHERE metrics.heading IS NULL) FROM p
+UNION ALL SELECT 'repeated_point', count(*) - count(DISTINCT dataPointId) FROM p
+UNION ALL SELECT 'late', count(*) FROM late
+"""
+
+JOURNEY_ID_VARIANTS_SQL = """
+WITH v AS (SELECT journeyId AS variant, lower(trim(journeyId, ' ')) AS norm_id, count(*) AS pings
+           FROM gps_pings WHERE journeyId IS NOT NULL GROUP BY journeyId)
+SELECT variant, norm_id, pings FROM v
+WHERE norm_id IN (SELECT norm_id FROM v GROUP BY norm_id HAVING count(*) >= 2)
+"""
+
+MIXED_OFFSET_JOURNEYS_SQL = f"""
+SELECT journeyId AS journey_id, list_sort(list(DISTINCT right(capturedTimestamp, 5))) AS offsets, count(*) AS pings
+FROM gps_pings WHERE journeyId IS NOT NULL AND {CAPTURE_TIME_OK_SQL}
+GROUP BY journeyId HAVING count(DISTINCT right(capturedTimestamp, 5)) >= 2
+"""
+
+HOURLY_PING_COUNTS_SQL = f"""
+SELECT to_timestamp(e - e % 3600) AS hour_start, count(DISTINCT dataPointId) AS pings,
+       count(DISTINCT journeyId) AS journeys
+FROM (SELECT *, {EPOCH_SQL} AS e FROM gps_pings WHERE {CAPTURE_TIME_OK_SQL} AND {POSITION_OK_SQL})
+GROUP BY 1
+"""
+
+GRID_PING_DENSITY_SQL = f"""
+SELECT CAST(floor(CAST(CAST(location.longitude AS VARCHAR) AS DECIMAL(24,12)) * 100) AS BIGINT) AS cell_x,
+       CAST(floor(CAST(CAST(location.latitude AS VARCHAR) AS DECIMAL(24,12)) * 100) AS BIGINT) AS cell_y,
+       count(DISTINCT dataPointId) AS pings, count(DISTINCT journeyId) AS journeys
+FROM gps_pings WHERE {POSITION_OK_SQL} GROUP BY 1, 2
+"""
+
+SPEED_PROFILE_SQL = f"""
+SELECT journeyId AS journey_id, count(metrics.speed) FILTER (WHERE metrics.speed >= 0) AS speed_pings,
+       avg(metrics.speed) FILTER (WHERE metrics.speed >= 0) AS avg_speed,
+       max(metrics.speed) FILTER (WHERE metrics.speed >= 0) AS max_speed
+FROM gps_pings WHERE {CAPTURE_TIME_OK_SQL} AND {POSITION_OK_SQL} GROUP BY journeyId
+"""

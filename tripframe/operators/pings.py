@@ -119,3 +119,63 @@ def late_pings(pings: DataFrame, threshold_s: int = 3600) -> DataFrame:
         .select("data_point_id", "journey_id", "epoch_s",
                 F.timestamp_seconds("_folder_s").alias("folder_start"),
                 (F.col("_folder_s") - F.col("epoch_s")).alias("lateness_s")))
+
+
+# --- Reference SQL (DuckDB) over the raw table ``gps_pings`` ----------------------
+# Used by the tests as an independent statement of what the ping queries return.
+
+CAPTURE_TIME_OK_SQL = (
+    "coalesce(regexp_full_match(capturedTimestamp, "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}[+-][0-9]{4}') "
+    "AND try_strptime(capturedTimestamp, '%Y-%m-%dT%H:%M:%S.%g%z') IS NOT NULL, false)")
+POSITION_OK_SQL = (
+    "coalesce(location IS NOT NULL AND location.latitude IS NOT NULL AND location.longitude IS NOT NULL "
+    "AND NOT isnan(location.latitude) AND NOT isnan(location.longitude) "
+    "AND abs(location.latitude) <= 90 AND abs(location.longitude) <= 180, false)")
+EPOCH_SQL = ("CAST(floor(epoch(try_strptime(capturedTimestamp, '%Y-%m-%dT%H:%M:%S.%g%z'))) AS BIGINT)")
+
+PING_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE WHEN NOT {CAPTURE_TIME_OK_SQL} THEN 'bad_time'
+                 WHEN NOT {POSITION_OK_SQL} THEN 'bad_position' END AS reason
+  FROM gps_pings) WHERE reason IS NOT NULL
+"""
+
+FLATTEN_PINGS_SQL = f"""
+SELECT journeyId AS journey_id, dataPointId AS data_point_id, capturedTimestamp AS captured_timestamp,
+       location.longitude AS lon, location.latitude AS lat, metrics.speed AS speed, metrics.heading AS heading
+FROM gps_pings WHERE {CAPTURE_TIME_OK_SQL} AND {POSITION_OK_SQL}
+"""
+
+ADD_EVENT_TIME_SQL = f"""
+SELECT data_point_id, captured_timestamp, epoch_s, to_timestamp(epoch_s) AS event_time FROM (
+  SELECT dataPointId AS data_point_id, capturedTimestamp AS captured_timestamp,
+         CASE WHEN {CAPTURE_TIME_OK_SQL} THEN {EPOCH_SQL} END AS epoch_s
+  FROM gps_pings)
+"""
+
+TRACE_COLUMNS_SQL = """
+SELECT capturedTimestamp AS captured_timestamp, journeyId AS journey_id, location.latitude AS lat,
+       location.longitude AS lon, metrics.speed AS speed
+FROM gps_pings
+"""
+
+PINGS_OF_PLACEHOLDER_JOURNEY_SQL = """
+SELECT * FROM gps_pings WHERE journeyId = '0000000000000000000000000000000000000000'
+"""
+
+LATE_PINGS_SQL = f"""
+SELECT data_point_id, journey_id, epoch_s, to_timestamp(folder_s) AS folder_start, folder_s - epoch_s AS lateness_s
+FROM (SELECT dataPointId AS data_point_id, journeyId AS journey_id, {EPOCH_SQL} AS epoch_s,
+             CAST(epoch(CAST(day AS DATE)) AS BIGINT) + hr * 3600 AS folder_s
+      FROM gps_pings WHERE {CAPTURE_TIME_OK_SQL})
+WHERE folder_s - epoch_s > 3600
+"""
+
+DEDUP_PINGS_SQL = """
+SELECT dataPointId, journeyId, capturedTimestamp, location, metrics, day, hr FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataPointId ORDER BY day NULLS FIRST, hr NULLS FIRST,
+      capturedTimestamp NULLS FIRST, journeyId NULLS FIRST, location.latitude NULLS FIRST,
+      location.longitude NULLS FIRST, metrics.speed NULLS FIRST, metrics.heading NULLS FIRST) AS rn
+  FROM gps_pings) WHERE rn = 1
+"""

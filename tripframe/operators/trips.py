@@ -90,3 +90,74 @@ def make_trips(pings: DataFrame, max_gap_s: int = MAX_GAP_S, max_hop_m: float =
                split: HotKeySplit | None = DEFAULT_SPLIT) -> DataFrame:
     """Raw pings to the trip report: wkt, journey_id, end_time, distance_m."""
     return trip_report(build_trips(track_points(pings), max_gap_s=max_gap_s, max_hop_m=max_hop_m, split=split))
+
+
+# --- Reference SQL (DuckDB) over ``gps_pings`` ------------------------------------
+# A recursive walk of each journey, one ping per step, following the trip rules
+# literally; it shares nothing with the windowed method above.
+
+
+def _ecef_sql(lat: str, lon: str) -> tuple[str, str, str]:
+    n = f"(6378137.0 / sqrt(1 - 0.0066943799901413165 * pow(sin(radians({lat})), 2)))"
+    return (f"({n} * cos(radians({lat})) * cos(radians({lon})))",
+            f"({n} * cos(radians({lat})) * sin(radians({lon})))",
+            f"({n} * (1 - 0.0066943799901413165) * sin(radians({lat})))")
+
+
+def _hop_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    a, b = _ecef_sql(lat1, lon1), _ecef_sql(lat2, lon2)
+    chord = f"sqrt(pow({b[0]} - {a[0]}, 2) + pow({b[1]} - {a[1]}, 2) + pow({b[2]} - {a[2]}, 2))"
+    return f"(2 * 6371008.8 * asin(least(1.0, {chord} / (2 * 6371008.8))))"
+
+
+def _walk_sql() -> str:
+    from tripframe.operators.pings import CAPTURE_TIME_OK_SQL, EPOCH_SQL, POSITION_OK_SQL
+    hop = _hop_sql("w.lat", "w.lon", "n.lat", "n.lon")
+    return f"""
+WITH RECURSIVE pts AS (
+  SELECT journeyId AS journey_id, dataPointId AS data_point_id, {EPOCH_SQL} AS epoch_s,
+         location.longitude AS lon, location.latitude AS lat, metrics.speed AS speed
+  FROM gps_pings WHERE {CAPTURE_TIME_OK_SQL} AND {POSITION_OK_SQL}
+), seqd AS (
+  SELECT *, row_number() OVER (PARTITION BY journey_id ORDER BY epoch_s, data_point_id, lon, lat) AS seq FROM pts
+), walk AS (
+  SELECT journey_id, seq, data_point_id, epoch_s, lon, lat, speed, 'start' AS role, CAST(1 AS BIGINT) AS segment_no
+  FROM seqd WHERE seq = 1
+  UNION ALL
+  SELECT n.journey_id, n.seq, n.data_point_id, n.epoch_s, n.lon, n.lat, n.speed,
+         CASE WHEN w.role = 'drop' THEN 'start'
+              WHEN n.lon = w.lon AND n.lat = w.lat THEN 'stay'
+              WHEN n.epoch_s - w.epoch_s < 300 AND {hop} < 1000 THEN 'move'
+              ELSE 'drop' END,
+         w.segment_no + CASE WHEN w.role = 'drop' THEN 1 ELSE 0 END
+  FROM walk w JOIN seqd n ON n.journey_id IS NOT DISTINCT FROM w.journey_id AND n.seq = w.seq + 1
+), segs AS (
+  SELECT journey_id, segment_no, max(epoch_s) AS end_epoch_s,
+         list({{'lon': lon, 'lat': lat}} ORDER BY seq) FILTER (WHERE role IN ('start', 'move')) AS path
+  FROM walk WHERE role <> 'drop' GROUP BY journey_id, segment_no
+), trips AS (
+  SELECT *, CAST(floor(list_reduce(list_transform(list_zip(path[1:len(path) - 1], path[2:len(path)]),
+              lambda s: sqrt((s[2].lon - s[1].lon) * (s[2].lon - s[1].lon) + (s[2].lat - s[1].lat) * (s[2].lat - s[1].lat))),
+              lambda x, y: x + y) / 180 * pi() * 6371393 + 0.5) AS BIGINT) AS distance_m
+  FROM segs WHERE len(path) >= 2
+)"""
+
+
+def _plain_sql(x: str) -> str:
+    return f"rtrim(rtrim(printf('%.6f', {x}), '0'), '.')"
+
+
+MAKE_TRIPS_SQL = _walk_sql() + f"""
+SELECT 'LINESTRING (' || array_to_string(list_transform(path, lambda p: {_plain_sql('p.lon')} || ' ' || {_plain_sql('p.lat')}), ', ') || ')' AS wkt,
+       journey_id, strftime(make_timestamp(end_epoch_s * 1000000), '%Y-%m-%dT%H:%M:%SZ') AS end_time, distance_m
+FROM trips WHERE distance_m > 0
+"""
+
+SEGMENT_TRIPS_SQL = _walk_sql() + """
+SELECT journey_id, data_point_id, CAST(seq AS INTEGER) AS seq, epoch_s, role, segment_no FROM walk
+"""
+
+VALID_TRIPS_SQL = _walk_sql() + """
+SELECT journey_id, segment_no, CAST(len(path) AS INTEGER) AS vertices, end_epoch_s, distance_m
+FROM trips WHERE distance_m > 0
+"""
