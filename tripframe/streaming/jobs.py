@@ -8,7 +8,7 @@ and replace that id's output when a batch is replayed after a failure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,7 +82,9 @@ def stream_region_pings(spark: SparkSession, source_root: str, work_root: str, r
 
 # --- de-duplication ------------------------------------------------------------------
 
-_FIRST = F.min(F.struct("day", "hr", "capturedTimestamp", "journeyId", "location", "metrics")).alias("_first")
+def _first_copy() -> Column:
+    """The first copy of an id under the folder and tie order."""
+    return F.min(F.struct("day", "hr", "capturedTimestamp", "journeyId", "location", "metrics")).alias("_first")
 
 
 def stream_dedup_pings(spark: SparkSession, source_root: str, work_root: str,
@@ -98,7 +100,7 @@ def stream_dedup_pings(spark: SparkSession, source_root: str, work_root: str,
     """
     out = f"{work_root}/first"
     firsts = (ping_stream(spark, source_root, files_per_trigger).withColumn("_arrival", F.current_timestamp())
-              .groupBy("dataPointId").agg(_FIRST, F.min("_arrival").alias("_a0"), F.max("_arrival").alias("_a1")))
+              .groupBy("dataPointId").agg(_first_copy(), F.min("_arrival").alias("_a0"), F.max("_arrival").alias("_a1")))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("_a0") == F.col("_a1")).select(
