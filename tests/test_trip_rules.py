@@ -14,6 +14,7 @@ SPLITS = {
     "whole": None,
     "default": HotKeySplit(),
     "chunked": HotKeySplit(min_rows=0, max_hot_keys=1_000_000, bucket_s=7),
+    "mixed": HotKeySplit(min_rows=3, max_hot_keys=1_000_000, bucket_s=7),
 }
 SCHEMA = "journey_id string, data_point_id string, epoch_s long, lon double, lat double, speed double"
 

@@ -34,7 +34,7 @@ FLAT_LENGTH_RADIUS_M = 6371393
 
 # Hops whose chord is longer than this use Vincenty's iteration.
 CHORD_LIMIT_M = 20000.0
-VINCENTY_ITERATIONS = 40
+VINCENTY_ITERATIONS = 60
 
 
 def _ecef(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
@@ -81,12 +81,17 @@ def _terms_struct(acc: Column) -> Column:
     return F.struct(*[v.alias(k) for k, v in t.items()])
 
 
+# Stop iterating once the longitude on the auxiliary sphere moves less than this (radians).
+VINCENTY_TOLERANCE = 1e-13
+
+
 def vincenty_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Vincenty's inverse solution on WGS84 (m), iterated a fixed number of times.
+    """Vincenty's inverse solution on WGS84 (m).
 
     The iteration is one ``aggregate`` whose accumulator carries the reduced
-    latitudes and the current longitude difference on the auxiliary sphere,
-    so no sub-expression is re-expanded from one step to the next.
+    latitudes, the current longitude difference on the auxiliary sphere and a
+    converged flag; each step binds its intermediate terms once, and steps after
+    convergence only pass the state on.
     """
     f = WGS84_F
     d = F.radians(lon2 - lon1)
@@ -94,19 +99,21 @@ def vincenty_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column
     u1 = F.atan(F.lit(1 - f) * F.tan(F.radians(lat1)))
     u2 = F.atan(F.lit(1 - f) * F.tan(F.radians(lat2)))
     init = F.struct(big_l.alias("lam"), big_l.alias("big_l"), F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"),
-                    F.sin(u2).alias("su2"), F.cos(u2).alias("cu2"))
+                    F.sin(u2).alias("su2"), F.cos(u2).alias("cu2"), F.lit(False).alias("done"))
 
-    def step(acc: Column, _i: Column) -> Column:
-        t = _vincenty_terms(acc["lam"], acc["su1"], acc["cu1"], acc["su2"], acc["cu2"])
+    def next_lam(acc: Column, t: Column) -> Column:
         c = F.lit(f / 16) * t["cos2_alpha"] * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * t["cos2_alpha"]))
         inner = t["cos_2sm"] + c * t["cos_sigma"] * (F.lit(-1.0) + F.lit(2.0) * t["cos_2sm"] * t["cos_2sm"])
-        lam = acc["big_l"] + (F.lit(1.0) - c) * F.lit(f) * t["sin_alpha"] * (t["sigma"] + c * t["sin_sigma"] * inner)
-        return F.struct(lam.alias("lam"), acc["big_l"].alias("big_l"), acc["su1"].alias("su1"),
-                        acc["cu1"].alias("cu1"), acc["su2"].alias("su2"), acc["cu2"].alias("cu2"))
+        return acc["big_l"] + (F.lit(1.0) - c) * F.lit(f) * t["sin_alpha"] * (t["sigma"] + c * t["sin_sigma"] * inner)
+
+    def step(acc: Column, _i: Column) -> Column:
+        advanced = bind(_terms_struct(acc), lambda t: bind(next_lam(acc, t), lambda lam: F.struct(
+            lam.alias("lam"), acc["big_l"].alias("big_l"), acc["su1"].alias("su1"), acc["cu1"].alias("cu1"),
+            acc["su2"].alias("su2"), acc["cu2"].alias("cu2"),
+            (F.abs(lam - acc["lam"]) < VINCENTY_TOLERANCE).alias("done"))))
+        return F.when(acc["done"], acc).otherwise(advanced)
 
-    def finish(acc: Column) -> Column:
-        # Distance from the converged state; the terms are evaluated once more.
-        t = _vincenty_terms(acc["lam"], acc["su1"], acc["cu1"], acc["su2"], acc["cu2"])
+    def distance(t: Column) -> Column:
         u_sq = t["cos2_alpha"] * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
         k_a = F.lit(1.0) + u_sq / 16384 * (F.lit(4096.0) + u_sq * (F.lit(-768.0) + u_sq * (F.lit(320.0) - F.lit(175.0) * u_sq)))
         k_b = u_sq / 1024 * (F.lit(256.0) + u_sq * (F.lit(-128.0) + u_sq * (F.lit(74.0) - F.lit(47.0) * u_sq)))
@@ -115,7 +122,8 @@ def vincenty_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column
                                               - k_b / 6 * c2 * (F.lit(-3.0) + F.lit(4.0) * ss * ss) * (F.lit(-3.0) + F.lit(4.0) * c2 * c2)))
         return F.lit(WGS84_B) * k_a * (t["sigma"] - d_sigma)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), init, step, finish)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), init, step,
+                       lambda acc: bind(_terms_struct(acc), distance))
 
 
 def geodesic_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

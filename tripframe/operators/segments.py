@@ -62,17 +62,22 @@ def _group_key(keys: list[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys])
 
 
-def _with_chunks(points: DataFrame, split: HotKeySplit | None) -> DataFrame:
+def _hot_keys(points: DataFrame, split: HotKeySplit | None) -> DataFrame | None:
+    """Group keys above the hot threshold, or None when there are none.
+
+    One counting job over the key column alone.  At most ``max_hot_keys`` keys
+    can pass the threshold, so the list brought back and broadcast is bounded.
+    """
     if split is None:
-        return points.withColumn("_b", F.lit(0).cast("long"))
+        return None
     counts = points.groupBy("_gk").agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
     limit = F.greatest(F.lit(split.min_rows).cast("double"), total / F.lit(float(split.max_hot_keys)))
-    # At most max_hot_keys rows can pass this filter, so the broadcast is bounded.
-    hot = counts.where(F.col("_n") > limit).select("_gk", F.lit(True).alias("_hot"))
-    joined = points.join(F.broadcast(hot), on="_gk", how="left")
-    bucket = F.when(F.col("_hot"), F.floor(F.col("epoch_s") / F.lit(split.bucket_s))).otherwise(F.lit(0))
-    return joined.withColumn("_b", bucket.cast("long")).drop("_hot")
+    hot = counts.where(F.col("_n") > limit).select("_gk")
+    rows = hot.limit(split.max_hot_keys).collect()
+    if not rows:
+        return None
+    return points.sparkSession.createDataFrame(rows, hot.schema)
 
 
 def _is_candidate(lon, lat, e, p_lon, p_lat, p_e, max_gap_s, max_hop_m) -> Column:
@@ -98,12 +103,27 @@ def segment_trips(points: DataFrame, keys: list[str] | tuple[str, ...] = ("journ
     """
     keys = list(keys)
     pts = points.withColumn("_gk", _group_key(keys))
-    x = _with_chunks(pts, split)
+    carried = [c for c in points.columns if c not in keys]
+    hot = _hot_keys(pts, split)
+    if hot is None:
+        out = _finish(_local_pass(pts.withColumn("_b", F.lit(0).cast("long")), max_gap_s, max_hop_m), None)
+    else:
+        bucket = F.floor(F.col("epoch_s") / F.lit(split.bucket_s)).cast("long")
+        cold = pts.join(F.broadcast(hot), on="_gk", how="left_anti").withColumn("_b", F.lit(0).cast("long"))
+        warm = pts.join(F.broadcast(hot), on="_gk", how="left_semi").withColumn("_b", bucket)
+        hot_local = _local_pass(warm, max_gap_s, max_hop_m)
+        out = (_finish(_local_pass(cold, max_gap_s, max_hop_m), None)
+               .unionByName(_finish(hot_local, _chunk_summary(hot_local, max_gap_s, max_hop_m))))
+    return out.select(*keys, *carried, "seq", "prev_lon", "prev_lat", "dt_s", "is_stationary", "role",
+                      "segment_no", "_gk", "_b")
+
 
+def _local_pass(x: DataFrame, max_gap_s: int, max_hop_m: float) -> DataFrame:
+    """One window pass per (group, chunk): order, previous ping, candidates and
+    drop flags for both parities of the candidate run a chunk may inherit."""
     w = Window.partitionBy("_gk", "_b").orderBy(*ORDER_COLUMNS)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-
     lon, lat, e = F.col("lon"), F.col("lat"), F.col("epoch_s")
     local = (x
              .withColumn("_l", F.row_number().over(w))
@@ -112,26 +132,31 @@ def segment_trips(points: DataFrame, keys: list[str] | tuple[str, ...] = ("journ
              .withColumn("_pe", F.lag("epoch_s").over(w)))
     local = local.withColumn(
         "_cand", _is_candidate(lon, lat, e, F.col("_plon"), F.col("_plat"), F.col("_pe"), max_gap_s, max_hop_m))
-    noncand_l = F.when((F.col("_l") >= 2) & ~F.col("_cand"), F.col("_l"))
-    local = local.withColumn("_lmax", F.max(noncand_l).over(upto))
-    # Drop flags for both parities v of the candidate run the chunk inherits.
+    local = local.withColumn("_lmax", F.max(_noncandidate_l()).over(upto))
     for v in (0, 1):
         lead_run = F.col("_cand") & (((F.col("_l") + v) % 2) == 1)
         after = F.col("_cand") & (((F.col("_l") - F.col("_lmax")) % 2) == 1)
-        first = F.lit(v == 0)
-        local = local.withColumn(f"_d{v}", F.when(F.col("_l") == 1, first)
+        local = local.withColumn(f"_d{v}", F.when(F.col("_l") == 1, F.lit(v == 0))
                                  .when(F.col("_lmax").isNull(), lead_run).otherwise(after))
     for v in (0, 1):
         local = (local
                  .withColumn(f"_c{v}", F.coalesce(F.sum(F.col(f"_d{v}").cast("long")).over(before), F.lit(0)))
                  .withColumn(f"_pd{v}", F.lag(f"_d{v}").over(w)))
+    return local
+
 
+def _noncandidate_l() -> Column:
+    return F.when((F.col("_l") >= 2) & ~F.col("_cand"), F.col("_l"))
+
+
+def _chunk_summary(local: DataFrame, max_gap_s: int, max_hop_m: float) -> DataFrame:
+    """Per chunk: row offset, previous ping, inherited parity and drops before it."""
     order_struct = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
     chunks = local.groupBy("_gk", "_b").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(order_struct).alias("_first"),
         F.max(order_struct).alias("_last"),
-        F.max(noncand_l).alias("_mx"),
+        F.max(_noncandidate_l()).alias("_mx"),
         F.sum(F.col("_d0").cast("long")).alias("_sd0"),
         F.sum(F.col("_d1").cast("long")).alias("_sd1"),
         F.max_by(F.col("_d0"), F.col("_l")).alias("_ld0"),
@@ -152,12 +177,27 @@ def segment_trips(points: DataFrame, keys: list[str] | tuple[str, ...] = ("journ
                                .otherwise(F.pmod(F.col("_off") - F.col("_anchor_in"), F.lit(2))))
     chunks = chunks.withColumn("_drops", F.when(F.col("_v") == 0, F.col("_sd0")).otherwise(F.col("_sd1")))
     chunks = chunks.withColumn("_last_drop", F.when(F.col("_v") == 0, F.col("_ld0")).otherwise(F.col("_ld1")))
-    chunks = (chunks
-              .withColumn("_drops_in", F.coalesce(F.sum("_drops").over(prev_chunks), F.lit(0)))
-              .withColumn("_prev_drop", F.lag("_last_drop").over(wc))
-              .select("_gk", "_b", "_off", "_prev", "_v", "_drops_in", "_prev_drop"))
-
-    j = local.join(chunks, on=["_gk", "_b"], how="inner")
+    return (chunks
+            .withColumn("_drops_in", F.coalesce(F.sum("_drops").over(prev_chunks), F.lit(0)))
+            .withColumn("_prev_drop", F.lag("_last_drop").over(wc))
+            .select("_gk", "_b", "_off", "_prev", "_v", "_drops_in", "_prev_drop"))
+
+
+_NO_PREVIOUS = "struct<epoch_s:bigint,data_point_id:string,lon:double,lat:double>"
+
+
+def _finish(local: DataFrame, chunks: DataFrame | None) -> DataFrame:
+    """Roles and trip numbers from the local pass and, for chunked groups, the
+    chunk summary; a group held in one chunk needs no summary."""
+    if chunks is None:
+        j = (local.withColumn("_off", F.lit(0).cast("long"))
+             .withColumn("_prev", F.lit(None).cast(_NO_PREVIOUS))
+             .withColumn("_v", F.lit(1))
+             .withColumn("_drops_in", F.lit(0).cast("long"))
+             .withColumn("_prev_drop", F.lit(None).cast("boolean")))
+    else:
+        j = local.join(chunks, on=["_gk", "_b"], how="inner")
+    lon, lat, e = F.col("lon"), F.col("lat"), F.col("epoch_s")
     first_row = F.col("_l") == 1
     v0 = F.col("_v") == 0
     p_lon = F.when(first_row, F.col("_prev.lon")).otherwise(F.col("_plon"))
@@ -165,24 +205,21 @@ def segment_trips(points: DataFrame, keys: list[str] | tuple[str, ...] = ("journ
     p_e = F.when(first_row, F.col("_prev.epoch_s")).otherwise(F.col("_pe"))
     dropped = F.when(v0, F.col("_d0")).otherwise(F.col("_d1"))
     prev_dropped = F.when(first_row, F.col("_prev_drop")).otherwise(F.when(v0, F.col("_pd0")).otherwise(F.col("_pd1")))
-    seq = F.col("_off") + F.col("_l")
-    out = (j
-           .withColumn("seq", seq.cast("int"))
-           .withColumn("prev_lon", p_lon)
-           .withColumn("prev_lat", p_lat)
-           .withColumn("dt_s", (e - p_e).cast("long"))
-           .withColumn("is_stationary", F.coalesce((lon == F.col("prev_lon")) & (lat == F.col("prev_lat")), F.lit(False)))
-           .withColumn("_dropped", dropped)
-           .withColumn("_start", (F.col("seq") == 1) | F.coalesce(prev_dropped, F.lit(False)))
-           .withColumn("role", F.when(F.col("_start"), F.lit("start"))
-                       .when(F.col("_dropped"), F.lit("drop"))
-                       .when(F.col("is_stationary"), F.lit("stay"))
-                       .otherwise(F.lit("move")))
-           .withColumn("segment_no", (F.lit(1) + F.col("_drops_in")
-                                      + F.when(v0, F.col("_c0")).otherwise(F.col("_c1"))).cast("long")))
-    carried = [c for c in points.columns if c not in keys]
-    return out.select(*keys, *carried, "seq", "prev_lon", "prev_lat", "dt_s", "is_stationary", "role",
-                      "segment_no", "_gk", "_b")
+    return (j
+            .withColumn("seq", (F.col("_off") + F.col("_l")).cast("int"))
+            .withColumn("prev_lon", p_lon)
+            .withColumn("prev_lat", p_lat)
+            .withColumn("dt_s", (e - p_e).cast("long"))
+            .withColumn("is_stationary", F.coalesce((lon == F.col("prev_lon")) & (lat == F.col("prev_lat")),
+                                                    F.lit(False)))
+            .withColumn("_dropped", dropped)
+            .withColumn("_start", (F.col("seq") == 1) | F.coalesce(prev_dropped, F.lit(False)))
+            .withColumn("role", F.when(F.col("_start"), F.lit("start"))
+                        .when(F.col("_dropped"), F.lit("drop"))
+                        .when(F.col("is_stationary"), F.lit("stay"))
+                        .otherwise(F.lit("move")))
+            .withColumn("segment_no", (F.lit(1) + F.col("_drops_in")
+                                       + F.when(v0, F.col("_c0")).otherwise(F.col("_c1"))).cast("long")))
 
 
 def hop_m() -> Column:
