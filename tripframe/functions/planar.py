@@ -73,20 +73,23 @@ def ray_crosses(px: Column, py: Column, x1, y1, x2, y2) -> Column:
 
 def on_edge(px: Column, py: Column, x1, y1, x2, y2) -> Column:
     """Whether (px, py) lies on the closed edge (x1, y1)-(x2, y2)."""
-    return ((_cross(x1, y1, x2, y2, px, py) == 0)
-            & (px >= _lo(x1, x2)) & (px <= _hi(x1, x2))
-            & (py >= _lo(y1, y2)) & (py <= _hi(y1, y2)))
+    in_box = (px >= _lo(x1, x2)) & (px <= _hi(x1, x2)) & (py >= _lo(y1, y2)) & (py <= _hi(y1, y2))
+    return in_box & (_cross(x1, y1, x2, y2, px, py) == 0)
 
 
 def segments_meet(ax, ay, bx, by, cx, cy, dx, dy) -> Column:
-    """Whether closed segments a-b and c-d share a point (touching and overlap count)."""
+    """Whether closed segments a-b and c-d share a point (touching and overlap count).
+
+    The bounding boxes are compared first, so most far-apart pairs cost four
+    comparisons; the orientation signs settle the rest, collinear cases included.
+    """
+    boxes = ((_hi(ax, bx) >= _lo(cx, dx)) & (_hi(cx, dx) >= _lo(ax, bx))
+             & (_hi(ay, by) >= _lo(cy, dy)) & (_hi(cy, dy) >= _lo(ay, by)))
     o1 = F.signum(_as_col(_cross(ax, ay, bx, by, cx, cy)))
     o2 = F.signum(_as_col(_cross(ax, ay, bx, by, dx, dy)))
     o3 = F.signum(_as_col(_cross(cx, cy, dx, dy, ax, ay)))
     o4 = F.signum(_as_col(_cross(cx, cy, dx, dy, bx, by)))
-    boxes = ((_hi(ax, bx) >= _lo(cx, dx)) & (_hi(cx, dx) >= _lo(ax, bx))
-             & (_hi(ay, by) >= _lo(cy, dy)) & (_hi(cy, dy) >= _lo(ay, by)))
-    return (o1 * o2 <= 0) & (o3 * o4 <= 0) & boxes
+    return boxes & (o1 * o2 <= 0) & (o3 * o4 <= 0)
 
 
 def _as_col(x) -> Column:

@@ -58,10 +58,8 @@ def _pairs(inner: Column) -> Column:
     """Split a coordinate list into vertex structs, or null if any pair is malformed."""
     parts = F.split(inner, ",")
     ok = F.forall(parts, lambda p: p.rlike(PAIR_REGEX))
-    vertices = F.transform(parts, lambda p: F.struct(
-        F.get(F.split(_strip(p), r"\s+"), 0).cast("double").alias("lon"),
-        F.get(F.split(_strip(p), r"\s+"), 1).cast("double").alias("lat"),
-    ))
+    vertices = F.transform(parts, lambda p: bind(F.split(_strip(p), r"\s+"), lambda t: F.struct(
+        F.get(t, 0).cast("double").alias("lon"), F.get(t, 1).cast("double").alias("lat"))))
     return F.when(ok, vertices)
 
 
