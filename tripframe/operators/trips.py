@@ -32,6 +32,7 @@ def assemble_trips(segmented: DataFrame, keys: list[str] | tuple[str, ...] = ("j
         F.max("epoch_s").alias("end_epoch_s"),
         F.min(F.when(F.col("role") == "start", F.col("epoch_s"))).alias("start_epoch_s"),
         F.max(F.when(F.col("role") == "start", F.lit(1)).otherwise(F.lit(0))).alias("_has_start"),
+        F.min(F.when(F.col("role") == "start", F.struct("epoch_s", "data_point_id", "lon", "lat"))).alias("start_key"),
     ]
     if "speed" in segmented.columns:
         aggs.append(F.max(F.when(F.col("speed") >= 0, F.col("speed"))).alias("max_speed"))
@@ -39,7 +40,7 @@ def assemble_trips(segmented: DataFrame, keys: list[str] | tuple[str, ...] = ("j
     path = F.transform(F.col("_pts"), lambda p: F.struct(p["lon"].alias("lon"), p["lat"].alias("lat")))
     extra = ["max_speed"] if "speed" in segmented.columns else []
     return grouped.select(*[F.col("_gk")[k].alias(k) for k in keys], "segment_no",
-                          path.alias("path"), "start_epoch_s", "end_epoch_s", *extra)
+                          path.alias("path"), "start_epoch_s", "end_epoch_s", "start_key", *extra)
 
 
 def trip_length(trips: DataFrame) -> DataFrame:

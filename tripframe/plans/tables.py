@@ -4,9 +4,9 @@ merges and a day-partitioned table for rewriting single days.
 Versioned table layout: ``<root>/v=<n>/`` Parquet folders.  A version becomes
 visible only when Spark's commit writes its ``_SUCCESS`` marker, so readers
 never see a half-written merge; the newest committed version is the table.
-Pings that fed the table are kept beside it under ``<store>/batch=<id>/`` so a
-merge can rebuild whole journeys; rewriting a batch id replaces its folder,
-which makes a repeated merge idempotent.
+The valid points that fed the table are kept beside it under
+``<store>/batch=<id>/`` so a merge can walk journeys again; rewriting a batch
+id replaces its folder, which makes a repeated merge idempotent.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripframe.functions.timestamps import utc_text
+from tripframe.functions.wkt import linestring_wkt
+from tripframe.operators.pings import track_points
 from tripframe.operators.segments import DEFAULT_SPLIT, HotKeySplit
-from tripframe.operators.trips import make_trips
-from tripframe.sources.pings import RAW_PING_COLUMNS, RAW_PING_SCHEMA
+from tripframe.operators.trips import build_trips
 
 TRIP_TABLE_SCHEMA = T.StructType([
     T.StructField("wkt", T.StringType()),
@@ -67,44 +69,88 @@ def publish_versioned(spark: SparkSession, root: str, df: DataFrame, schema: T.S
 
 def read_trip_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed version of a versioned trip table, or None."""
-    return read_versioned(spark, root, TRIP_TABLE_SCHEMA)
+    table = read_versioned(spark, root, TRIP_TABLE_SCHEMA)
+    return None if table is None else table.select(*[f.name for f in TRIP_TABLE_SCHEMA.fields])
 
 
-def publish_trip_table(spark: SparkSession, root: str, trips: DataFrame) -> int:
-    """Write ``trips`` as the next version; it becomes current when committed."""
-    return publish_versioned(spark, root, trips, TRIP_TABLE_SCHEMA)
+# Stored beside each trip: the order key of the ping that opened it.
+START_KEY_SCHEMA = T.StructType([
+    T.StructField("epoch_s", T.LongType()),
+    T.StructField("data_point_id", T.StringType()),
+    T.StructField("lon", T.DoubleType()),
+    T.StructField("lat", T.DoubleType()),
+])
+STORED_TRIPS_SCHEMA = T.StructType(TRIP_TABLE_SCHEMA.fields + [T.StructField("start_key", START_KEY_SCHEMA)])
+POINT_STORE_SCHEMA = T.StructType([
+    T.StructField("journey_id", T.StringType()),
+    T.StructField("data_point_id", T.StringType()),
+    T.StructField("epoch_s", T.LongType()),
+    T.StructField("lon", T.DoubleType()),
+    T.StructField("lat", T.DoubleType()),
+])
 
 
 def store_ping_batch(pings: DataFrame, store: str, batch_id: str) -> None:
-    """Keep a batch of raw pings; rewriting the same batch id replaces it."""
-    pings.select(*RAW_PING_COLUMNS).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+    """Keep the valid points of a batch of raw pings; rewriting a batch id replaces it."""
+    track_points(pings).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
 
 
 def read_ping_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(RAW_PING_SCHEMA).parquet(f"{store}/batch=*")
+    return spark.read.schema(POINT_STORE_SCHEMA).parquet(f"{store}/batch=*")
+
+
+def _trips_with_starts(points: DataFrame, split: HotKeySplit | None) -> DataFrame:
+    """The trip report of ``points`` plus each trip's opening-ping key."""
+    trips = build_trips(points, split=split)
+    return trips.select(linestring_wkt(F.col("path")).alias("wkt"), "journey_id",
+                        utc_text(F.col("end_epoch_s")).alias("end_time"), "distance_m", "start_key")
+
+
+def create_trip_table(spark: SparkSession, table_root: str, store: str, pings: DataFrame,
+                      batch_id: str = "base", split: HotKeySplit | None = DEFAULT_SPLIT) -> int:
+    """Store a first batch of pings and publish the trips built from it."""
+    store_ping_batch(pings, store, batch_id)
+    return publish_versioned(spark, table_root, _trips_with_starts(read_ping_store(spark, store), split),
+                             STORED_TRIPS_SCHEMA)
 
 
 def merge_trip_batch(spark: SparkSession, table_root: str, store: str, batch: DataFrame, batch_id: str,
                      split: HotKeySplit | None = DEFAULT_SPLIT) -> int:
-    """Replace every trip of each journey the batch touches, and publish.
-
-    Touched journeys (exact ids; null is one id) are rebuilt from all their
-    stored pings plus the batch; trips of other journeys are carried over
-    unchanged.  Returns the new version number.
+    """Rebuild the trips that a batch of pings can change, and publish.
+
+    A ping can only change roles from its own position onward, and the ping
+    that opened a stored trip opened it because the ping before it was
+    dropped.  So for each journey the batch touches (exact id; null is one
+    id), trips that opened before the batch's earliest ping are kept as they
+    are, and only pings from the last such opening onward are walked again.  A
+    journey with no such trip is rebuilt whole.  Trips of untouched journeys
+    are carried over.  Returns the new version number.
     """
     store_ping_batch(batch, store, batch_id)
-    touched = batch.select(F.struct(F.col("journeyId").alias("journey_id")).alias("_k")).distinct()
-    pings = read_ping_store(spark, store)
-    rebuilt = make_trips(pings.withColumn("_k", F.struct(F.col("journeyId").alias("journey_id")))
-                         .join(touched, on="_k", how="left_semi").drop("_k"), split=split)
-    current = read_trip_table(spark, table_root)
+    key = F.struct("epoch_s", "data_point_id", "lon", "lat")
+    earliest = (track_points(batch).groupBy(F.struct("journey_id").alias("_gk"))
+                .agg(F.min(key).alias("_t0")))
+    current = read_versioned(spark, table_root, STORED_TRIPS_SCHEMA)
+    if current is None:
+        restart = earliest.select("_gk", F.lit(None).cast(START_KEY_SCHEMA).alias("_r"))
+    else:
+        starts = current.select(F.struct("journey_id").alias("_gk"), "start_key")
+        restart = (earliest.join(starts, on="_gk", how="left")
+                   .groupBy("_gk").agg(F.max(F.when(F.col("start_key") < F.col("_t0"), F.col("start_key"))).alias("_r")))
+    points = (read_ping_store(spark, store).withColumn("_gk", F.struct("journey_id"))
+              .join(restart, on="_gk", how="inner")
+              .where(F.col("_r").isNull() | (key >= F.col("_r")))
+              .drop("_gk", "_r"))
+    rebuilt = _trips_with_starts(points, split)
     if current is None:
         merged = rebuilt
     else:
-        kept = (current.withColumn("_k", F.struct("journey_id"))
-                .join(touched, on="_k", how="left_anti").drop("_k"))
+        kept = (current.withColumn("_gk", F.struct("journey_id"))
+                .join(restart.withColumn("_touched", F.lit(True)), on="_gk", how="left")
+                .where(~F.coalesce(F.col("_touched"), F.lit(False)) | (F.col("start_key") < F.col("_r")))
+                .select(*[f.name for f in STORED_TRIPS_SCHEMA.fields]))
         merged = kept.unionByName(rebuilt)
-    return publish_trip_table(spark, table_root, merged)
+    return publish_versioned(spark, table_root, merged, STORED_TRIPS_SCHEMA)
 
 
 def write_trips_by_day(report: DataFrame, path: str) -> None:
