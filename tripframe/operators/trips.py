@@ -134,13 +134,19 @@ WITH RECURSIVE pts AS (
   FROM walk w JOIN seqd n ON n.journey_id IS NOT DISTINCT FROM w.journey_id AND n.seq = w.seq + 1
 ), segs AS (
   SELECT journey_id, segment_no, max(epoch_s) AS end_epoch_s,
+         min(epoch_s) FILTER (WHERE role = 'start') AS start_epoch_s,
+         max(speed) FILTER (WHERE speed >= 0) AS max_speed,
          list({{'lon': lon, 'lat': lat}} ORDER BY seq) FILTER (WHERE role IN ('start', 'move')) AS path
   FROM walk WHERE role <> 'drop' GROUP BY journey_id, segment_no
-), trips AS (
-  SELECT *, CAST(floor(list_reduce(list_transform(list_zip(path[1:len(path) - 1], path[2:len(path)]),
+), measured AS (
+  SELECT *, CASE WHEN len(path) >= 2 THEN CAST(floor(list_reduce(list_transform(
+              list_zip(path[1:len(path) - 1], path[2:len(path)]),
               lambda s: sqrt((s[2].lon - s[1].lon) * (s[2].lon - s[1].lon) + (s[2].lat - s[1].lat) * (s[2].lat - s[1].lat))),
-              lambda x, y: x + y) / 180 * pi() * 6371393 + 0.5) AS BIGINT) AS distance_m
-  FROM segs WHERE len(path) >= 2
+              lambda x, y: x + y) / 180 * pi() * 6371393 + 0.5) AS BIGINT) ELSE 0 END AS distance_m
+  FROM segs
+), trips AS (
+  SELECT *, strftime(make_timestamp(end_epoch_s * 1000000), '%Y-%m-%dT%H:%M:%SZ') AS end_time
+  FROM measured WHERE len(path) >= 2 AND distance_m > 0
 )"""
 
 
@@ -148,17 +154,108 @@ def _plain_sql(x: str) -> str:
     return f"rtrim(rtrim(printf('%.6f', {x}), '0'), '.')"
 
 
+def _wkt_sql(path: str) -> str:
+    return (f"'LINESTRING (' || array_to_string(list_transform({path}, lambda p: {_plain_sql('p.lon')} || ' ' || "
+            f"{_plain_sql('p.lat')}), ', ') || ')'")
+
+
 MAKE_TRIPS_SQL = _walk_sql() + f"""
-SELECT 'LINESTRING (' || array_to_string(list_transform(path, lambda p: {_plain_sql('p.lon')} || ' ' || {_plain_sql('p.lat')}), ', ') || ')' AS wkt,
-       journey_id, strftime(make_timestamp(end_epoch_s * 1000000), '%Y-%m-%dT%H:%M:%SZ') AS end_time, distance_m
-FROM trips WHERE distance_m > 0
+SELECT {_wkt_sql('path')} AS wkt, journey_id, end_time, distance_m FROM trips
 """
 
+TRIPS_LONGER_THAN_100_SQL = MAKE_TRIPS_SQL + " WHERE distance_m > 100"
+
 SEGMENT_TRIPS_SQL = _walk_sql() + """
 SELECT journey_id, data_point_id, CAST(seq AS INTEGER) AS seq, epoch_s, role, segment_no FROM walk
 """
 
+SEQUENCE_PINGS_SQL = _walk_sql() + """
+SELECT journey_id, data_point_id, epoch_s, CAST(seq AS INTEGER) AS seq FROM walk
+"""
+
+MARK_STATIONARY_SQL = _walk_sql() + """
+SELECT journey_id, data_point_id, CAST(seq AS INTEGER) AS seq,
+       coalesce(lon = lag(lon) OVER w AND lat = lag(lat) OVER w, false) AS is_stationary
+FROM walk WINDOW w AS (PARTITION BY journey_id ORDER BY seq)
+"""
+
+ASSEMBLE_TRIPS_SQL = _walk_sql() + """
+SELECT journey_id, segment_no, path, end_epoch_s FROM measured
+"""
+
+TRIP_LENGTH_SQL = _walk_sql() + """
+SELECT journey_id, segment_no, distance_m FROM measured
+"""
+
 VALID_TRIPS_SQL = _walk_sql() + """
-SELECT journey_id, segment_no, CAST(len(path) AS INTEGER) AS vertices, end_epoch_s, distance_m
-FROM trips WHERE distance_m > 0
+SELECT journey_id, segment_no, CAST(len(path) AS INTEGER) AS vertices, end_epoch_s, distance_m FROM trips
+"""
+
+TRIP_DURATIONS_SQL = _walk_sql() + """
+SELECT journey_id, start_epoch_s, end_epoch_s, end_epoch_s - start_epoch_s AS duration_s, distance_m FROM trips
+"""
+
+TRIP_SPEED_SQL = _walk_sql() + """
+SELECT journey_id, end_time, end_epoch_s - start_epoch_s AS duration_s, distance_m,
+       CASE WHEN end_epoch_s > start_epoch_s THEN distance_m / (end_epoch_s - start_epoch_s) * 3.6 END AS avg_kmh,
+       max_speed
+FROM trips
+"""
+
+TRIP_ENDPOINTS_SQL = _walk_sql() + """
+SELECT journey_id, end_time, path[1].lon AS start_lon, path[1].lat AS start_lat,
+       path[len(path)].lon AS end_lon, path[len(path)].lat AS end_lat
+FROM trips
+"""
+
+TRIP_ENVELOPES_SQL = _walk_sql() + """
+SELECT journey_id, end_time, list_min(list_transform(path, lambda p: p.lon)) AS min_lon,
+       list_min(list_transform(path, lambda p: p.lat)) AS min_lat,
+       list_max(list_transform(path, lambda p: p.lon)) AS max_lon,
+       list_max(list_transform(path, lambda p: p.lat)) AS max_lat
+FROM trips
+"""
+
+TRIP_LENGTH_HISTOGRAM_SQL = _walk_sql() + """
+SELECT CAST(pow(10, length(CAST(distance_m AS VARCHAR)) - 1) AS BIGINT) AS bucket_m, count(*) AS trips,
+       sum(distance_m) AS distance_m
+FROM trips GROUP BY 1
+"""
+
+DAILY_TRIP_TOTALS_SQL = _walk_sql() + """
+SELECT left(end_time, 10) AS end_day, count(*) AS trips, sum(distance_m) AS distance_m,
+       count(DISTINCT journey_id) AS journeys
+FROM trips GROUP BY 1
+"""
+
+TOP_JOURNEYS_BY_DISTANCE_SQL = _walk_sql() + """
+SELECT CAST(row_number() OVER (ORDER BY distance_m DESC, journey_id) AS INTEGER) AS rank, journey_id, trips,
+       distance_m
+FROM (SELECT journey_id, count(*) AS trips, sum(distance_m) AS distance_m FROM trips
+      WHERE journey_id IS NOT NULL GROUP BY journey_id)
+QUALIFY rank <= 20
+"""
+
+LONGEST_TRIPS_SQL = _walk_sql() + f"""
+SELECT CAST(row_number() OVER (ORDER BY distance_m DESC, journey_id ASC NULLS LAST, end_time, wkt) AS INTEGER) AS rank,
+       wkt, journey_id, end_time, distance_m
+FROM (SELECT {_wkt_sql('path')} AS wkt, journey_id, end_time, distance_m FROM trips)
+QUALIFY rank <= 100
+"""
+
+JOURNEY_SUMMARY_SQL = _walk_sql() + """
+SELECT w.journey_id, w.pings, w.first_epoch_s, w.last_epoch_s, coalesce(t.trips, 0) AS trips,
+       CAST(coalesce(t.distance_m, 0) AS BIGINT) AS distance_m, w.dropped
+FROM (SELECT journey_id, count(*) AS pings, min(epoch_s) AS first_epoch_s, max(epoch_s) AS last_epoch_s,
+             count(*) FILTER (WHERE role = 'drop') AS dropped FROM walk GROUP BY journey_id) w
+LEFT JOIN (SELECT journey_id, count(*) AS trips, sum(distance_m) AS distance_m FROM trips GROUP BY journey_id) t
+  ON w.journey_id IS NOT DISTINCT FROM t.journey_id
+"""
+
+STOP_DWELLS_SQL = _walk_sql() + """
+SELECT journey_id, lon, lat, min(epoch_s) AS start_epoch_s, max(epoch_s) AS end_epoch_s, count(*) AS pings,
+       max(epoch_s) - min(epoch_s) AS dwell_s
+FROM (SELECT *, seq - row_number() OVER (PARTITION BY journey_id, lon, lat ORDER BY seq) AS island FROM walk)
+GROUP BY journey_id, lon, lat, island
+HAVING count(*) >= 2 AND max(epoch_s) - min(epoch_s) >= 300
 """
