@@ -39,6 +39,12 @@ def test_capture_time_ignores_session_zone(spark):
 
 def test_wkt_render_and_parse(spark):
     path = [(-122.0, 37.001), (0.0001, -0.5), (179.9995, 1e-7), (-121.700001, 37.123456)]
+    exact = [(0.00012345678901234567, -179.12345678901234), (123456789.5, 1e-20)]
+    df = spark.createDataFrame([(exact,)], "path array<struct<lon:double,lat:double>>")
+    text = df.select(linestring_wkt(F.col("path"))).first()[0]
+    assert "E" not in text[len("LINESTRING"):] and "e" not in text
+    back = spark.createDataFrame([(text,)], "t string").select(parse_path(F.col("t"))).first()[0]
+    assert [(v["lon"], v["lat"]) for v in back] == exact
     df = spark.createDataFrame([(path,)], "path array<struct<lon:double,lat:double>>")
     text = df.select(linestring_wkt(F.col("path"))).first()[0]
     assert text == "LINESTRING (-122 37.001, 0.0001 -0.5, 179.9995 0.0000001, -121.700001 37.123456)"

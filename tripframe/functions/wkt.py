@@ -28,8 +28,14 @@ PAIR_REGEX = rf"^\s*{NUMBER_REGEX}\s+{NUMBER_REGEX}\s*$"
 
 
 def plain_decimal(x: Column) -> Column:
-    """Shortest plain-decimal text of a double: -122, 37.001, 0.0001."""
-    text = x.try_cast("decimal(38,18)").cast("string")
+    """Shortest plain-decimal text of a double: -122, 37.001, 0.0001.
+
+    The double goes through its shortest decimal form into a decimal wide
+    enough to keep every digit (30 places below 1e8, 10 above), then trailing
+    zeros are cut, so parsing the text gives back the same double.
+    """
+    # Each branch becomes text on its own: a common decimal type would cap the scale.
+    text = F.coalesce(x.try_cast("decimal(38,30)").cast("string"), x.try_cast("decimal(38,10)").cast("string"))
     stripped = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", "")
     return F.when(stripped == "-0", F.lit("0")).otherwise(stripped)
 
