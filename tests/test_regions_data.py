@@ -79,3 +79,17 @@ def test_trips_intersecting(spark, data_dir):
         if path_meets([(v["lon"], v["lat"]) for v in t["path"]], polys))
     got = collections.Counter((r["journey_id"], r["distance_m"]) for r in q.trips_intersecting(spark, folder).collect())
     assert got == expected
+
+
+def test_stop_dwells_by_region(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    regions = {rid: p for rid, (_, p) in _regions(folder).items() if p is not None}
+    stops = q.stop_dwells(spark, folder).collect()
+    expected = {}
+    for rid, polys in regions.items():
+        inside = [s for s in stops if strictly_inside(s["lon"], s["lat"], polys)]
+        expected[rid] = (len(inside), len({s["journey_id"] for s in inside if s["journey_id"] is not None}),
+                         sum(s["dwell_s"] for s in inside))
+    got = {r["region_id"]: (r["stops"], r["journeys"], r["dwell_s"])
+           for r in q.stop_dwells_by_region(spark, folder).collect()}
+    assert got == expected

@@ -384,3 +384,21 @@ def stored_trips_in_regions(spark: SparkSession, folder: str) -> DataFrame:
     decoded = st.decode_trip_paths(_stored(spark, folder)).where(F.col("path").isNotNull())
     pairs = rg.paths_meeting_regions(decoded, _usable(spark, folder))
     return pairs.select("region_id", "_1", "_2", "_3", "_4")
+
+
+def stop_dwells_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Long stops per usable region: how many, over how many journeys, and total dwell.
+
+    Depots, yards and ranks show up as regions where vehicles stand still for
+    long; a stop counts in every region that strictly contains its position.
+    """
+    usable = _usable(spark, folder)
+    stops = an.stop_dwells(_segmented(spark, folder))
+    inside = rg.points_in_regions(stops, usable)
+    per_region = inside.groupBy("region_id").agg(
+        F.count(F.lit(1)).alias("stops"), F.countDistinct("journey_id").alias("journeys"),
+        F.sum("dwell_s").alias("dwell_s"))
+    return (usable.select("region_id", "name").join(per_region, on="region_id", how="left")
+            .select("region_id", "name", F.coalesce("stops", F.lit(0)).alias("stops"),
+                    F.coalesce("journeys", F.lit(0)).alias("journeys"),
+                    F.coalesce("dwell_s", F.lit(0)).cast("long").alias("dwell_s")))
