@@ -11,11 +11,13 @@ id replaces its folder, which makes a repeated merge idempotent.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripframe.functions.timestamps import utc_text
+from tripframe.functions.timestamps import utc_day, utc_text
 from tripframe.functions.wkt import linestring_wkt
 from tripframe.operators.pings import track_points
 from tripframe.operators.segments import DEFAULT_SPLIT, HotKeySplit
@@ -90,13 +92,50 @@ POINT_STORE_SCHEMA = T.StructType([
 ])
 
 
+POINT_STORE_READ_SCHEMA = T.StructType(POINT_STORE_SCHEMA.fields + [
+    T.StructField("day", T.StringType()), T.StructField("batch", T.StringType())])
+JOURNEY_INDEX_SCHEMA = T.StructType([
+    T.StructField("journey_id", T.StringType()),
+    T.StructField("first_epoch_s", T.LongType()),
+])
+
+
 def store_ping_batch(pings: DataFrame, store: str, batch_id: str) -> None:
-    """Keep the valid points of a batch of raw pings; rewriting a batch id replaces it."""
-    track_points(pings).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+    """Keep the valid points of a batch of raw pings under ``day=<capture day>/batch=<id>``.
+
+    Dynamic partition overwrite replaces exactly this batch's folders, so
+    storing the same batch again changes nothing; the capture-day level lets
+    a merge read only the days it needs.  A small journey index (first capture
+    time per journey) is republished alongside.
+    """
+    points = track_points(pings)
+    (points.withColumn("day", utc_day(F.col("epoch_s"))).withColumn("batch", F.lit(str(batch_id)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch").parquet(store))
+    firsts = points.groupBy("journey_id").agg(F.min("epoch_s").alias("first_epoch_s"))
+    index_root = f"{store.rstrip('/')}_index"
+    old = read_versioned(points.sparkSession, index_root, JOURNEY_INDEX_SCHEMA)
+    if old is not None:
+        firsts = (old.unionByName(firsts).groupBy(F.struct("journey_id").alias("_gk"))
+                  .agg(F.min("first_epoch_s").alias("first_epoch_s"))
+                  .select(F.col("_gk.journey_id").alias("journey_id"), "first_epoch_s"))
+    publish_versioned(points.sparkSession, index_root, firsts, JOURNEY_INDEX_SCHEMA)
+
+
+def read_ping_store(spark: SparkSession, store: str, from_day: str | None = None) -> DataFrame:
+    """Stored points, optionally only from capture day ``from_day`` on (partition pruned)."""
+    points = spark.read.schema(POINT_STORE_READ_SCHEMA).parquet(store)
+    if from_day is not None:
+        points = points.where(F.col("day") >= F.lit(from_day))
+    return points.select(*[f.name for f in POINT_STORE_SCHEMA.fields])
+
+
+def read_journey_index(spark: SparkSession, store: str) -> DataFrame | None:
+    return read_versioned(spark, f"{store.rstrip('/')}_index", JOURNEY_INDEX_SCHEMA)
 
 
-def read_ping_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(POINT_STORE_SCHEMA).parquet(f"{store}/batch=*")
+def _day_text(epoch_s: int) -> str:
+    return datetime.datetime.fromtimestamp(epoch_s, tz=datetime.timezone.utc).strftime("%Y-%m-%d")
 
 
 def _trips_with_starts(points: DataFrame, split: HotKeySplit | None) -> DataFrame:
@@ -137,7 +176,13 @@ def merge_trip_batch(spark: SparkSession, table_root: str, store: str, batch: Da
         starts = current.select(F.struct("journey_id").alias("_gk"), "start_key")
         restart = (earliest.join(starts, on="_gk", how="left")
                    .groupBy("_gk").agg(F.max(F.when(F.col("start_key") < F.col("_t0"), F.col("start_key"))).alias("_r")))
-    points = (read_ping_store(spark, store).withColumn("_gk", F.struct("journey_id"))
+    # Lower time bound of what each touched journey needs: its restart point, else
+    # its first stored ping.  Only capture days from the smallest bound are read.
+    index = read_journey_index(spark, store).select(F.struct("journey_id").alias("_gk"), "first_epoch_s")
+    bound = (restart.join(index, on="_gk", how="left")
+             .agg(F.min(F.coalesce(F.col("_r.epoch_s"), F.col("first_epoch_s")))).collect()[0][0])
+    from_day = None if bound is None else _day_text(bound)
+    points = (read_ping_store(spark, store, from_day).withColumn("_gk", F.struct("journey_id"))
               .join(restart, on="_gk", how="inner")
               .where(F.col("_r").isNull() | (key >= F.col("_r")))
               .drop("_gk", "_r"))
