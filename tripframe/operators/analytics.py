@@ -119,6 +119,7 @@ def stop_dwells(segmented: DataFrame, min_dwell_s: int = 300) -> DataFrame:
 # --- trips -------------------------------------------------------------------
 
 def trip_durations(trips: DataFrame) -> DataFrame:
+    """Each trip's opening and end time, duration (possibly 0) and length."""
     return trips.select("journey_id", "start_epoch_s", "end_epoch_s",
                         (F.col("end_epoch_s") - F.col("start_epoch_s")).alias("duration_s"), "distance_m")
 
@@ -133,6 +134,7 @@ def trip_speed(trips: DataFrame) -> DataFrame:
 
 
 def trip_endpoints(report_cols: DataFrame) -> DataFrame:
+    """Position of each trip's first and last vertex."""
     return report_cols.select(
         "journey_id", "end_time",
         F.get(F.col("path"), 0)["lon"].alias("start_lon"), F.get(F.col("path"), 0)["lat"].alias("start_lat"),
@@ -140,6 +142,7 @@ def trip_endpoints(report_cols: DataFrame) -> DataFrame:
 
 
 def trip_envelopes(report_cols: DataFrame) -> DataFrame:
+    """Each trip's bounding box, with no wrap at the antimeridian."""
     lons = F.transform("path", lambda p: p["lon"])
     lats = F.transform("path", lambda p: p["lat"])
     return report_cols.select("journey_id", "end_time",
@@ -173,6 +176,7 @@ def longest_trips(report: DataFrame, n: int = 100) -> DataFrame:
 
 
 def top_journeys_by_distance(trips: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` journeys with the greatest total trip length; a distributed top-k."""
     per = (trips.where(F.col("journey_id").isNotNull()).groupBy("journey_id")
            .agg(F.count(F.lit(1)).alias("trips"), F.sum("distance_m").alias("distance_m")))
     order = [F.col("distance_m").desc(), F.col("journey_id").asc()]
@@ -182,6 +186,7 @@ def top_journeys_by_distance(trips: DataFrame, n: int = 20) -> DataFrame:
 
 
 def daily_trip_totals(report: DataFrame) -> DataFrame:
+    """Trips, length and distinct journeys per UTC day of trip end."""
     return (report.groupBy(F.substring("end_time", 1, 10).alias("end_day"))
             .agg(F.count(F.lit(1)).alias("trips"), F.sum("distance_m").alias("distance_m"),
                  F.countDistinct("journey_id").alias("journeys")))
@@ -203,6 +208,7 @@ def decimal_cell(v: Column, per_degree: int) -> Column:
 
 
 def grid_ping_density(pings: DataFrame, per_degree: int = 100) -> DataFrame:
+    """Distinct pings and journeys per grid cell of 1/per_degree degree."""
     rows = pings.where(is_valid_position(F.col("location")))
     return (rows.groupBy(decimal_cell(F.col("location.longitude"), per_degree).alias("cell_x"),
                          decimal_cell(F.col("location.latitude"), per_degree).alias("cell_y"))
@@ -241,6 +247,7 @@ def approx_journeys_per_cell(pings: DataFrame, per_degree: int = 100, rsd: float
 
 
 def approx_distinct_journeys_per_day(pings: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog estimate of distinct active journeys per UTC capture day."""
     valid = valid_raw_pings(pings).where(F.col("journeyId").isNotNull())
     day = utc_day(epoch_seconds(F.col("capturedTimestamp")))
     return (valid.groupBy(day.alias("day"))
@@ -248,6 +255,7 @@ def approx_distinct_journeys_per_day(pings: DataFrame, rsd: float = 0.005) -> Da
 
 
 def approx_trip_length_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Median, 90th and 99th percentile of trip length from a mergeable quantile sketch."""
     qs = [0.5, 0.9, 0.99]
     est = trips.agg(F.percentile_approx("distance_m", qs, accuracy).alias("_v"))
     return est.select(F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"),
