@@ -35,3 +35,17 @@ def test_trips_match_walk(spark, data_dir, scale, split):
     got = collections.Counter((r["journey_id"], r["vertices"], r["end_epoch_s"], r["distance_m"])
                               for r in trips.collect())
     assert got == _walk_trips(path)
+
+
+def test_threshold_sweep_matches_separate_runs(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tripframe.plans import queries as q
+    folder = f"{data_dir}/sf0.001"
+    got = sorted(tuple(r) for r in q.threshold_sweep_trips(spark, folder).collect())
+    want = []
+    for gap, hop in q.SWEEP_LIMITS:
+        r = build_trips(q._points(spark, folder), max_gap_s=gap, max_hop_m=float(hop)).agg(
+            F.count(F.lit(1)), F.sum("distance_m"), F.sum("vertices")).first()
+        want.append((gap, hop, r[0], r[1] or 0, r[2] or 0))
+    assert got == sorted(want)

@@ -227,19 +227,28 @@ def stop_place_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def threshold_sweep_trips(spark: SparkSession, folder: str) -> DataFrame:
-    points = _points(spark, folder)
-    parts = []
-    for gap, hop in SWEEP_LIMITS:
-        trips = tr.build_trips(points, max_gap_s=gap, max_hop_m=float(hop))
-        parts.append(trips.agg(F.count(F.lit(1)).alias("trips"),
-                               F.coalesce(F.sum("distance_m"), F.lit(0)).cast("long").alias("distance_m"),
-                               F.coalesce(F.sum("vertices"), F.lit(0)).cast("long").alias("vertices"))
-                     .select(F.lit(gap).cast("long").alias("max_gap_s"), F.lit(hop).cast("long").alias("max_hop_m"),
-                             "trips", "distance_m", "vertices"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Trips under several gap and distance limits, in one pass.
+
+    Each point is fanned out once per limit pair and the pair index becomes part
+    of the journey key, so one scan and one shuffle serve every pair; the limits
+    are column expressions chosen by that index.
+    """
+    points = _points(spark, folder).withColumn("_limits", F.explode(F.array(*[F.lit(i) for i in
+                                                                                range(len(SWEEP_LIMITS))])))
+    which = F.col("_gk._limits")
+    gap, hop = F.lit(SWEEP_LIMITS[0][0]), F.lit(float(SWEEP_LIMITS[0][1]))
+    for i, (g, h) in enumerate(SWEEP_LIMITS[1:], start=1):
+        gap = F.when(which == i, F.lit(g)).otherwise(gap)
+        hop = F.when(which == i, F.lit(float(h))).otherwise(hop)
+    trips = tr.build_trips(points, keys=("_limits", "journey_id"), max_gap_s=gap, max_hop_m=hop)
+    limits = spark.createDataFrame([(i, g, h) for i, (g, h) in enumerate(SWEEP_LIMITS)],
+                                   "_limits int, max_gap_s bigint, max_hop_m bigint")
+    per = trips.groupBy("_limits").agg(F.count(F.lit(1)).alias("trips"),
+                                       F.sum("distance_m").alias("distance_m"), F.sum("vertices").alias("vertices"))
+    return (F.broadcast(limits).join(per, on="_limits", how="left")
+            .select("max_gap_s", "max_hop_m", F.coalesce("trips", F.lit(0)).cast("long").alias("trips"),
+                    F.coalesce("distance_m", F.lit(0)).cast("long").alias("distance_m"),
+                    F.coalesce("vertices", F.lit(0)).cast("long").alias("vertices")))
 
 
 # --- trips -------------------------------------------------------------------
