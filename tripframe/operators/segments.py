@@ -87,7 +87,7 @@ def _is_candidate(lon, lat, e, p_lon, p_lat, p_e, max_gap_s, max_hop_m) -> Colum
 
 
 def segment_trips(points: DataFrame, keys: list[str] | tuple[str, ...] = ("journey_id",),
-                  max_gap_s: int = MAX_GAP_S, max_hop_m: float = MAX_HOP_M,
+                  max_gap_s: int | Column = MAX_GAP_S, max_hop_m: float | Column = MAX_HOP_M,
                   split: HotKeySplit | None = DEFAULT_SPLIT) -> DataFrame:
     """Give every valid ping its order, hop and role, and its trip number.
 
@@ -100,6 +100,10 @@ def segment_trips(points: DataFrame, keys: list[str] | tuple[str, ...] = ("journ
     ``segment_no`` (1 + drops before the ping, so a drop carries the number of
     the trip it closes).  The internal ``_gk``/``_b`` columns stay on the
     result so that trip assembly can reuse the partitioning.
+
+    The limits may be numbers or column expressions over the group key
+    ``_gk`` (a struct of ``keys``), so one pass can apply different limits to
+    different key groups.
     """
     keys = list(keys)
     pts = points.withColumn("_gk", _group_key(keys))
@@ -118,7 +122,7 @@ def segment_trips(points: DataFrame, keys: list[str] | tuple[str, ...] = ("journ
                       "segment_no", "_gk", "_b")
 
 
-def _local_pass(x: DataFrame, max_gap_s: int, max_hop_m: float) -> DataFrame:
+def _local_pass(x: DataFrame, max_gap_s, max_hop_m) -> DataFrame:
     """One window pass per (group, chunk): order, previous ping, candidates and
     drop flags for both parities of the candidate run a chunk may inherit."""
     w = Window.partitionBy("_gk", "_b").orderBy(*ORDER_COLUMNS)
@@ -149,7 +153,7 @@ def _noncandidate_l() -> Column:
     return F.when((F.col("_l") >= 2) & ~F.col("_cand"), F.col("_l"))
 
 
-def _chunk_summary(local: DataFrame, max_gap_s: int, max_hop_m: float) -> DataFrame:
+def _chunk_summary(local: DataFrame, max_gap_s, max_hop_m) -> DataFrame:
     """Per chunk: row offset, previous ping, inherited parity and drops before it."""
     order_struct = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
     chunks = local.groupBy("_gk", "_b").agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripframe.functions.geodesy import flat_length_m
@@ -75,7 +75,7 @@ def trips_longer_than(trips: DataFrame, metres: int) -> DataFrame:
 
 
 def build_trips(points: DataFrame, keys: list[str] | tuple[str, ...] = ("journey_id",),
-                max_gap_s: int = MAX_GAP_S, max_hop_m: float = MAX_HOP_M,
+                max_gap_s: int | Column = MAX_GAP_S, max_hop_m: float | Column = MAX_HOP_M,
                 split: HotKeySplit | None = DEFAULT_SPLIT) -> DataFrame:
     """Valid trips from sequenced points: segment, assemble, measure, filter.
 
