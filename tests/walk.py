@@ -86,3 +86,34 @@ def walk(points, max_gap=300, max_hop=1000.0):
         if len(path) >= 2 and d > 0:
             out.append((path, end, d))
     return roles, out
+
+
+def vincenty(lat1, lon1, lat2, lon2, iterations=200):
+    """Vincenty's inverse formula on WGS84 in plain Python (metres)."""
+    if (lat1, lon1) == (lat2, lon2):
+        return 0.0
+    b = A * (1 - F_)
+    big_l = math.radians(lon2 - lon1)
+    big_l = math.atan2(math.sin(big_l), math.cos(big_l))
+    u1 = math.atan((1 - F_) * math.tan(math.radians(lat1)))
+    u2 = math.atan((1 - F_) * math.tan(math.radians(lat2)))
+    su1, cu1, su2, cu2 = math.sin(u1), math.cos(u1), math.sin(u2), math.cos(u2)
+    lam = big_l
+    for _ in range(iterations):
+        sl, cl = math.sin(lam), math.cos(lam)
+        ss = math.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
+        cs = su1 * su2 + cu1 * cu2 * cl
+        sigma = math.atan2(ss, cs)
+        sa = cu1 * cu2 * sl / ss if ss else 0.0
+        c2a = 1 - sa * sa
+        c2sm = cs - 2 * su1 * su2 / c2a if c2a else 0.0
+        c = F_ / 16 * c2a * (4 + F_ * (4 - 3 * c2a))
+        prev = lam
+        lam = big_l + (1 - c) * F_ * sa * (sigma + c * ss * (c2sm + c * cs * (-1 + 2 * c2sm * c2sm)))
+        if abs(lam - prev) < 1e-14:
+            break
+    u_sq = c2a * (A * A - b * b) / (b * b)
+    ka = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+    kb = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+    ds = kb * ss * (c2sm + kb / 4 * (cs * (-1 + 2 * c2sm * c2sm) - kb / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
+    return b * ka * (sigma - ds)
