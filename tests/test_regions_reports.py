@@ -122,3 +122,62 @@ def test_stored_trip_quarantine(spark, folder):
         want[(a, b, c, d, reason)] += 1
     got = collections.Counter(tuple(r) for r in q.stored_trip_quarantine(spark, folder).collect())
     assert got == want
+
+
+_NUM = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+
+def _py_parse(text):
+    if text is None:
+        return None
+    m = re.fullmatch(r"\s*([A-Za-z]+)\s*(.*?)\s*", text, flags=re.S)
+    if not m:
+        return None
+    kind, body = m.group(1).upper(), m.group(2)
+    if kind not in ("LINESTRING", "POINT"):
+        return None
+    if body.upper() == "EMPTY":
+        return []
+    if not (body.startswith("(") and body.endswith(")")) or "(" in body[1:-1] or ")" in body[1:-1]:
+        return None
+    pts = []
+    for pair in body[1:-1].split(","):
+        if not re.fullmatch(rf"\s*{_NUM}\s+{_NUM}\s*", pair):
+            return None
+        x, y = pair.split()
+        pts.append((float(x), float(y)))
+    if kind == "POINT" and len(pts) != 1:
+        return None
+    return pts
+
+
+def test_decode_trip_paths(spark, folder):
+    got = collections.Counter(
+        (r["_1"], None if r["path"] is None else tuple((v["lon"], v["lat"]) for v in r["path"]))
+        for r in q.decode_trip_paths(spark, folder).collect())
+    rows = duckdb.sql(f"SELECT _1 FROM '{folder}/stored_trips.parquet'").fetchall()
+    want = collections.Counter((a, None if _py_parse(a) is None else tuple(_py_parse(a))) for (a,) in rows)
+    assert got == want
+
+
+def test_stored_distance_mismatch(spark, folder):
+    from tests.walk import flat_m
+    rows = set(duckdb.sql(f"SELECT DISTINCT _1, _2, _3, _4 FROM '{folder}/stored_trips.parquet'").fetchall())
+    want = collections.Counter()
+    for a, b, c, d in rows:
+        path = _py_parse(a)
+        if path is None or len(path) < 2 or not re.match(r"\s*linestring", a, re.I):
+            continue
+        if d is None or not re.fullmatch(r"[+-]?[0-9]+", d) or not (-2**63 <= int(d) < 2**63):
+            continue
+        if int(d) != flat_m(path):
+            want[(a, b, c, int(d), flat_m(path))] += 1
+    got = collections.Counter(tuple(r) for r in q.stored_distance_mismatch(spark, folder).collect())
+    assert got == want
+
+
+def test_long_trips_in_region(spark, folder, trips):
+    polys = polygons(q.region_wkt(spark, folder))
+    want = collections.Counter((j, dist) for j, path, end, dist in trips if dist > 1000 and path_meets(path, polys))
+    got = collections.Counter((r["journey_id"], r["distance_m"]) for r in q.long_trips_in_region(spark, folder).collect())
+    assert got == want
