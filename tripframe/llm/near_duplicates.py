@@ -16,7 +16,6 @@ from tripframe.llm.words import chunks, find_words, mix, shingles
 #: A signature has so many bands of so many slots.  Texts at the least similarity
 #: of 0.8 share a band with a probability of 0.99994, at 0.85 of 0.9999997.
 BANDS, ROWS = 32, 6
-LEADERS = 4
 
 
 def super_minhash(text: np.ndarray, hashes: np.ndarray, n_texts: int, slots: int = BANDS * ROWS) -> np.ndarray:
@@ -140,11 +139,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Texts with equal sets become one node first, so copies cost nothing later.
     Nodes that share a band are candidates.  First each bucket's members are compared
-    with the bucket's leader, and groups are formed; bands choose leaders in
-    ``LEADERS`` ways, so that a member far from one leader meets others.  Then only
-    the pairs are compared that still lie in one bucket but in different groups.  A
-    large group of copies so costs a few comparisons for each member, and yet no
-    link is lost.
+    with the bucket's leader, and groups are formed.  The leader is the member that
+    shares its buckets with the most others: among edited copies, the one nearest to
+    all.  Then only the pairs are compared that still lie in one bucket but in different
+    groups, each in the first band that both share.  A large group of copies so costs
+    a few comparisons for each member, and yet no link is lost.
 
     Null and blank texts have no shingles and link with nothing.  A text of fewer
     words than ``size`` has its whole sequence as its one shingle.  Rows that repeat
@@ -157,8 +156,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     full = rows.where("n_shingles > 0")
     nodes = full.groupBy("set_key").agg(F.first("text_key").alias("text_key"), F.first("n_shingles").alias("n"),
                                         F.first("bands").alias("bands"))
-    banded = nodes.select("set_key", "n", F.posexplode("bands").alias("band", "key"))
-    shared = banded.groupBy("band", "key").agg(F.count("*").alias("c")).where("c > 1").select("band", "key")
+    banded = nodes.select("set_key", "n", "bands", F.posexplode("bands").alias("band", "key"))
+    shared = banded.groupBy("band", "key").agg(F.count("*").alias("c")).where("c > 1")
     members = saved(banded.join(shared, ["band", "key"]), "buckets")
     wanted = members.select("set_key").distinct().join(full.select("set_key", "text_key"), "set_key").groupBy(
         "set_key").agg(F.min("text_key").alias("text_key"))
@@ -166,9 +165,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.first("text").alias("text")), "candidates")
 
     alike = f"100 * least(n, n_b) >= {int(percent)} * greatest(n, n_b)"
-    leaders = members.groupBy("band", "key").agg(F.min_by(
+    central = members.groupBy("set_key").agg(F.sum("c").alias("neighbours"))
+    leaders = members.select("set_key", "n", "band", "key").join(central, "set_key").groupBy("band", "key").agg(F.max_by(
         F.struct(F.col("set_key").alias("y"), F.col("n").alias("n_b")),
-        F.xxhash64(F.col("band") % LEADERS, "set_key")).alias("leader")).select("band", "key", "leader.*")
+        F.struct("neighbours", "set_key")).alias("leader")).select("band", "key", "leader.*")
     links = saved(_links(_pairs(members.join(leaders, ["band", "key"]).where(alike)), texts, size, percent), "links")
     groups = components(links)
 
@@ -176,8 +176,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     mixed = current.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
         "low <> high").select("band", "key")
     left = current.join(mixed, ["band", "key"])
-    right = left.select("band", "key", F.col("set_key").alias("y"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    rest = left.join(right, ["band", "key"]).where("root < root_b").where(alike)
+    right = left.select("band", "key", F.col("set_key").alias("y"), F.col("n").alias("n_b"), F.col("root").alias("root_b"),
+                        F.col("bands").alias("bands_b"))
+    first = F.array_position(F.zip_with("bands", "bands_b", lambda a, b: a == b), True) == F.col("band") + 1
+    rest = left.join(right, ["band", "key"]).where("root < root_b").where(alike).where(first)
     more = saved(_links(_pairs(rest), texts, size, percent), "links")
     if not more.isEmpty():
         groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
