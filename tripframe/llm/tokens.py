@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripframe.llm.words import NOT_SPACE, buffers, find_words, hash_spans
 
 #: Texts encoded together; only the distinct fragments of a group are encoded.
-GROUP_BYTES = 1 << 25
+GROUP_BYTES = 1 << 24
 _SAME = np.arange(256, dtype=np.uint8)
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -150,7 +150,7 @@ class PrefixCounts:
     unchanged, so one scan over a word finds the counts of all its prefixes."""
 
     #: Pairs are kept between words; the table starts anew when it holds so many.
-    PAIRS = 1_000_000
+    PAIRS = 400_000
     #: Words of up to so many bytes are scanned together, longer ones one by one.
     SHORT = 48
 
@@ -250,7 +250,7 @@ class PrefixCounts:
 
 
 #: Counts of fragments that a worker keeps between groups of texts.
-KEPT = 1_000_000
+KEPT = 300_000
 
 
 def _count(path: str, budget: int):
