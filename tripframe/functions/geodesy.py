@@ -35,6 +35,7 @@ FLAT_LENGTH_RADIUS_M = 6371393
 # Hops whose chord is longer than this use Vincenty's iteration.
 CHORD_LIMIT_M = 20000.0
 VINCENTY_ITERATIONS = 60
+BISECTIONS = 60
 
 
 def _ecef(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
@@ -122,8 +123,51 @@ def vincenty_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column
                                               - k_b / 6 * c2 * (F.lit(-3.0) + F.lit(4.0) * ss * ss) * (F.lit(-3.0) + F.lit(4.0) * c2 * c2)))
         return F.lit(WGS84_B) * k_a * (t["sigma"] - d_sigma)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), init, step,
-                       lambda acc: bind(_terms_struct(acc), distance))
+    def finish(acc: Column) -> Column:
+        settled = acc["done"] & (F.abs(acc["lam"]) <= math.pi)
+        terms = F.when(settled, _terms_struct(acc)).otherwise(_bisected_terms(acc))
+        return bind(terms, distance)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), init, step, finish)
+
+
+def _arc(azimuth: Column, su1: Column, su2: Column) -> Column:
+    """Terms of the geodesic that leaves the southern point with an azimuth and
+    reaches the other latitude northbound, with the longitude difference it makes."""
+    f, cu1, cu2 = WGS84_F, F.sqrt(F.lit(1.0) - su1 * su1), F.sqrt(F.lit(1.0) - su2 * su2)
+    sin_alpha, cos_1 = F.sin(azimuth) * cu1, F.cos(azimuth) * cu1
+    cos_2 = F.sqrt(F.greatest(F.lit(0.0), cos_1 * cos_1 + su1 * su1 - su2 * su2))
+    sigma_1, sigma_2 = F.atan2(su1, cos_1), F.atan2(su2, cos_2)
+    omega = F.atan2(sin_alpha * F.sin(sigma_2), F.cos(sigma_2)) - F.atan2(sin_alpha * F.sin(sigma_1), F.cos(sigma_1))
+    sigma, c2 = sigma_2 - sigma_1, F.cos(sigma_1 + sigma_2)
+    cos2_alpha = F.lit(1.0) - sin_alpha * sin_alpha
+    c = F.lit(f / 16) * cos2_alpha * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * cos2_alpha))
+    bent = sigma + c * F.sin(sigma) * (c2 + c * F.cos(sigma) * (F.lit(-1.0) + F.lit(2.0) * c2 * c2))
+    return F.struct(F.sin(sigma).alias("sin_sigma"), F.cos(sigma).alias("cos_sigma"), sigma.alias("sigma"),
+                    sin_alpha.alias("sin_alpha"), cos2_alpha.alias("cos2_alpha"), c2.alias("cos_2sm"),
+                    (omega - (F.lit(1.0) - c) * F.lit(f) * sin_alpha * bent).alias("lam"))
+
+
+def _bisected_terms(acc: Column) -> Column:
+    """Terms for nearly antipodal points, where Vincenty's iteration doesn't settle.
+
+    Taken from the point further from the equator, mirrored to the south, the
+    longitude difference grows with the azimuth from 0 to half a turn.  Halving that
+    range ``BISECTIONS`` times leaves no room between two doubles, for any pair."""
+    swap = F.abs(acc["su1"]) < F.abs(acc["su2"])
+    far, near = F.when(swap, acc["su2"]).otherwise(acc["su1"]), F.when(swap, acc["su1"]).otherwise(acc["su2"])
+    start = F.struct(F.least(-F.abs(far), F.lit(-1e-150)).alias("s"), F.when(far > 0, -near).otherwise(near).alias("n"),
+                     F.abs(acc["big_l"]).alias("l"), F.lit(0.0).alias("low"), F.lit(math.pi).alias("high"))
+
+    def halve(x: Column, _i: Column) -> Column:
+        middle = (x["low"] + x["high"]) / 2
+        return bind(_arc(middle, x["s"], x["n"])["lam"] < x["l"], lambda more: F.struct(
+            x["s"].alias("s"), x["n"].alias("n"), x["l"].alias("l"), F.when(more, middle).otherwise(x["low"]).alias("low"),
+            F.when(more, x["high"]).otherwise(middle).alias("high")))
+
+    names = ("sin_sigma", "cos_sigma", "sigma", "sin_alpha", "cos2_alpha", "cos_2sm")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(BISECTIONS)), start, halve, lambda x: bind(
+        _arc((x["low"] + x["high"]) / 2, x["s"], x["n"]), lambda t: F.struct(*[t[n].alias(n) for n in names])))
 
 
 def geodesic_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -16,6 +16,7 @@ table stay columns and run through higher-order functions.
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 
@@ -159,39 +160,20 @@ def region_envelope(polygons: list[Polygon]) -> tuple[float, float, float, float
             max(p.max_x for p in polygons), max(p.max_y for p in polygons))
 
 
-def _sum_bool(terms: list[Column]) -> Column:
-    total = F.lit(0)
-    for t in terms:
-        total = total + t.cast("int")
-    return total
+def literal_region(polygons: list[Polygon]) -> Column:
+    """A region as one constant in the layout of ``parse_region_column``'s polygons.
 
-
-def _any(terms: list[Column]) -> Column:
-    out = F.lit(False)
-    for t in terms:
-        out = out | t
-    return out
+    It is given as JSON text, which Spark reads once while planning, so a region of
+    thousands of edges adds no expressions to the plan."""
+    text = json.dumps([{"edges": [dict(zip(("x1", "y1", "x2", "y2"), e)) for e in p.edges], "min_x": p.min_x,
+                        "min_y": p.min_y, "max_x": p.max_x, "max_y": p.max_y} for p in polygons])
+    return F.from_json(F.lit(text), "array<struct<edges:array<struct<x1:double,y1:double,x2:double,y2:double>>,"
+                                    "min_x:double,min_y:double,max_x:double,max_y:double>>")
 
 
 def point_strictly_inside(lon: Column, lat: Column, polygons: list[Polygon]) -> Column:
     """Strict interior test of a point against a literal region; null positions are out."""
-    tests = []
-    for poly in polygons:
-        box = (lon >= poly.min_x) & (lon <= poly.max_x) & (lat >= poly.min_y) & (lat <= poly.max_y)
-        odd = (_sum_bool([ray_crosses(lon, lat, *e) for e in poly.edges]) % 2) == 1
-        edge = _any([on_edge(lon, lat, *e) for e in poly.edges])
-        tests.append(box & odd & ~edge)
-    return F.coalesce(_any(tests) & ~F.isnan(lon) & ~F.isnan(lat), F.lit(False))
-
-
-def point_in_closed(lon: Column, lat: Column, polygons: list[Polygon]) -> Column:
-    """Point inside or on the boundary of a literal region."""
-    tests = []
-    for poly in polygons:
-        odd = (_sum_bool([ray_crosses(lon, lat, *e) for e in poly.edges]) % 2) == 1
-        edge = _any([on_edge(lon, lat, *e) for e in poly.edges])
-        tests.append(odd | edge)
-    return _any(tests)
+    return point_strictly_inside_col(lon, lat, literal_region(polygons))
 
 
 def path_segments(path: Column) -> Column:
@@ -206,21 +188,7 @@ def path_segments(path: Column) -> Column:
 
 def path_meets(path: Column, polygons: list[Polygon]) -> Column:
     """Whether a path shares a point with the closed literal region."""
-    return bind(path, lambda p: _path_meets(p, polygons))
-
-
-def _path_meets(path: Column, polygons: list[Polygon]) -> Column:
-    min_x, min_y, max_x, max_y = region_envelope(polygons)
-    lons = F.transform(path, lambda p: p["lon"])
-    lats = F.transform(path, lambda p: p["lat"])
-    overlaps = ((F.array_max(lons) >= min_x) & (F.array_min(lons) <= max_x)
-                & (F.array_max(lats) >= min_y) & (F.array_min(lats) <= max_y))
-    first = F.get(path, 0)
-    first_in = point_in_closed(first["lon"], first["lat"], polygons)
-    edges = [e for p in polygons for e in p.edges]
-    crossing = F.exists(path_segments(path), lambda s: _any([
-        segments_meet(s["a"]["lon"], s["a"]["lat"], s["b"]["lon"], s["b"]["lat"], *e) for e in edges]))
-    return F.coalesce((F.size(path) >= 1) & overlaps & (first_in | crossing), F.lit(False))
+    return path_meets_col(path, literal_region(polygons))
 
 
 # ---------------------------------------------------------------------------
@@ -261,8 +229,11 @@ def parse_region_column(wkt: Column) -> Column:
     parsed_ok = poly_groups.isNotNull() & F.forall(rings, lambda rs: rs.isNotNull() & F.forall(rs, lambda r: r.isNotNull()))
     closed = F.forall(rings, lambda rs: F.forall(rs, lambda r: (F.size(r) >= 4) & (
         (F.get(r, 0)["x"] == F.get(r, F.size(r) - 1)["x"]) & (F.get(r, 0)["y"] == F.get(r, F.size(r) - 1)["y"]))))
+    point = rf"{NUMBER_REGEX}(?:\s++{NUMBER_REGEX})++"
+    points = rf"\(++{point}(?:\)*+,\(*+{point})*+\)++"
+    parts = rf"\((?:,?[A-Za-z]++\s*+(?:EMPTY|{points}))++\)?"
     generic_ok = (F.coalesce(kind.isin(*_WKT_TYPES), F.lit(False))
-                  & (is_empty | (norm.startswith("(") & norm.endswith(")") & norm.rlike(r"^[-+0-9eE.,() ]+$"))))
+                  & (is_empty | norm.rlike(rf"\A(?:{points}|{parts})\z")))
     reason = (F.when(wkt.isNull(), F.lit("null_wkt"))
               .when(~generic_ok, F.lit("bad_text"))
               .when(~kind.isin("POLYGON", "MULTIPOLYGON"), F.lit("not_polygon"))

@@ -8,7 +8,7 @@ distributed top-k.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe.functions.geodesy import path_geodesic_m
@@ -238,12 +238,14 @@ def ping_quality_counts(pings: DataFrame) -> DataFrame:
     return both.select(F.expr(f"stack({len(QUALITY_CHECKS)}, {stack}) AS (check, rows)"))
 
 
-def approx_journeys_per_cell(pings: DataFrame, per_degree: int = 100, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct journeys per grid cell."""
+def approx_journeys_per_cell(pings: DataFrame, per_degree: int = 100, precision: int = 14) -> DataFrame:
+    """HyperLogLog sketch of distinct journeys per grid cell, with 2^precision slots.
+
+    The sketch lists small sets one by one, so cells with few journeys are exact."""
     rows = pings.where(is_valid_position(F.col("location")))
     return (rows.groupBy(decimal_cell(F.col("location.longitude"), per_degree).alias("cell_x"),
                          decimal_cell(F.col("location.latitude"), per_degree).alias("cell_y"))
-            .agg(F.approx_count_distinct("journeyId", rsd).cast("double").alias("est_journeys")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("journeyId", precision)), F.lit(0)).cast("double").alias("est_journeys")))
 
 
 def approx_distinct_journeys_per_day(pings: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -287,7 +289,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stop_place_clusters(stops: DataFrame, per_degree: int = 1000, max_rounds: int = 10_000) -> DataFrame:
+def stop_place_clusters(stops: DataFrame, per_degree: int = 1000) -> DataFrame:
     """Connected places of stop cells under the 8-neighbourhood.
 
     Cells carry a label, initially themselves; each round a cell takes the
@@ -306,7 +308,7 @@ def stop_place_clusters(stops: DataFrame, per_degree: int = 1000, max_rounds: in
     targets = cells.select(F.col("cell_x").alias("n_x"), F.col("cell_y").alias("n_y"))
     edges = _checkpointed(probes.join(targets, on=["n_x", "n_y"]))
     labels = _checkpointed(cells.select("cell_x", "cell_y", F.struct("cell_x", "cell_y").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         via = (edges.join(labels.select(F.col("cell_x").alias("n_x"), F.col("cell_y").alias("n_y"),
                                         F.col("label").alias("_nl")), on=["n_x", "n_y"])
                .groupBy("cell_x", "cell_y").agg(F.min("_nl").alias("_nl")))
@@ -327,12 +329,6 @@ def stop_place_clusters(stops: DataFrame, per_degree: int = 1000, max_rounds: in
                     F.col("label.cell_y").alias("place_y")))
 
 
-def set_default_checkpoint_dir(spark: SparkSession, folder: str) -> None:
-    """Use ``folder`` for checkpoints only when the session names none."""
-    if spark.sparkContext.getCheckpointDir() is None and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 # --- Reference SQL (DuckDB) over ``gps_pings`` ------------------------------------
 
 PING_QUALITY_COUNTS_SQL = f"""

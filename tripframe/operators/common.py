@@ -1,54 +1,41 @@
-"""Small building blocks shared by the operators: sized broadcasts and global order."""
+"""Small building blocks shared by the operators: numbering rows in a global order."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows above which a side is not broadcast; the join then shuffles and AQE
-# may still split skewed partitions.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-_LOW_BITS = (1 << 33) - 1
+def global_seq(df: DataFrame, order: list[str], name: str = "seq") -> DataFrame:
+    """Number all rows 1..n by the columns in ``order`` (ascending, nulls first, NaN
+    last), without gathering them in one task.
 
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the side: small sides skip the shuffle,
-    larger ones go through an ordinary shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def global_seq(df: DataFrame, order: list[Column], name: str = "seq") -> DataFrame:
-    """Number all rows 1..n in a total order, without gathering them in one task.
-
-    Rows are range-partitioned and sorted on ``order``; within a partition the
-    position comes from ``monotonically_increasing_id`` (partition index in the
-    high bits, row index in the low bits).  Per-partition counts (one row per
-    partition) give each partition its offset.  Rows tied on every order
-    column are interchangeable, so ties may be numbered either way.
+    The sort keys of the rows with the lowest hashes cut the order into ranges.
+    They are values, found anew with the same result wherever they are needed, so
+    a row's range never depends on how Spark samples or merges partitions.  Rows are
+    numbered within their range, and the counts of the ranges before it (one row for
+    each range) give the offset.  Rows tied on every order column are
+    interchangeable, so ties may be numbered either way.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = (ranged.withColumn("_m", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright(F.col("_m"), 33))
-              .withColumn("_r", F.col("_m").bitwiseAND(F.lit(_LOW_BITS))))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    # One row per partition: the offsets are bounded by the partition count.
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0))).select("_pid", "_off")
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_off") + F.col("_r") + 1).cast("long"))
-            .drop("_m", "_pid", "_r", "_off"))
-
-
-def grouped_seq(df: DataFrame, group: str, order: list[Column], name: str = "seq") -> DataFrame:
+    ranges = 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.struct(*order)
+    cuts = (df.select(key.alias("_key")).orderBy(F.xxhash64("_key")).limit(ranges)
+            .agg(F.collect_list("_key")).scalar())
+    ranged = df.withColumn("_cuts", cuts).withColumn("_range", F.size(F.filter("_cuts", lambda cut: cut <= key))).drop("_cuts")
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return (ranged.withColumn("_r", F.row_number().over(within)).join(F.broadcast(offsets), "_range")
+            .withColumn(name, F.col("_off") + F.col("_r")).drop("_range", "_r", "_off"))
+
+
+def grouped_seq(df: DataFrame, group: str, order: list[str], name: str = "seq") -> DataFrame:
     """Number rows 1..n within each ``group`` value in the given order.
 
     Uses ``global_seq`` over (group, order) and subtracts each group's first
     position, so one very large group is still spread over many tasks.
     """
-    numbered = global_seq(df, [F.col(group).asc_nulls_first(), *order], name="_g")
+    numbered = global_seq(df, [group, *order], name="_g")
     firsts = numbered.groupBy(group).agg(F.min("_g").alias("_g0"))
-    return (numbered.join(firsts, on=group)
-            .withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("long"))
-            .drop("_g", "_g0"))
+    return numbered.join(firsts, on=group).withColumn(name, F.col("_g") - F.col("_g0") + 1).drop("_g", "_g0")

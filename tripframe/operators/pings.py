@@ -98,6 +98,7 @@ def dedup_pings(pings: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct(
         F.col("day"), F.col("hr"), F.col("capturedTimestamp"), F.col("journeyId"),
+        F.col("location.latitude"), F.col("location.longitude"), F.col("metrics.speed"), F.col("metrics.heading"),
         F.col("location"), F.col("metrics"))).alias("_first")
     return pings.groupBy("dataPointId").agg(first).select(
         "dataPointId", F.col("_first.journeyId").alias("journeyId"),

@@ -23,7 +23,6 @@ from tripframe.functions.planar import (
     point_strictly_inside_col,
     region_envelope,
 )
-from tripframe.operators.common import sized_broadcast
 
 # Grid cell size (degrees) for matching rows against region envelopes.
 CELL_DEG = 1.0
@@ -86,8 +85,8 @@ def points_in_regions(df: DataFrame, usable: DataFrame, lon: str = "lon", lat: s
     Adds ``region_id``; a row inside no region gives no output, one inside
     several gives one row per region.
     """
-    cells = sized_broadcast(region_cells(usable).select("cell_x", "cell_y", "region_id"))
-    geometry = sized_broadcast(usable.select("region_id", "polygons"))
+    cells = region_cells(usable).select("cell_x", "cell_y", "region_id")
+    geometry = usable.select("region_id", "polygons")
     valid = F.col(lon).isNotNull() & F.col(lat).isNotNull() & ~F.isnan(lon) & ~F.isnan(lat)
     located = df.where(valid).withColumn("cell_x", _cell(F.col(lon))).withColumn("cell_y", _cell(F.col(lat)))
     paired = located.join(cells, on=["cell_x", "cell_y"]).join(geometry, on="region_id")
@@ -110,8 +109,8 @@ def paths_meeting_regions(df: DataFrame, usable: DataFrame, path_col: str = "pat
     de-duplication shuffle is needed.  Rows whose path is null or empty give
     no pairs.
     """
-    cells = sized_broadcast(region_cells(usable))
-    geometry = sized_broadcast(usable.select("region_id", "polygons"))
+    cells = region_cells(usable)
+    geometry = usable.select("region_id", "polygons")
     env = path_envelope(F.col(path_col))
     with_env = (df.where(F.size(path_col) >= 1)
                 .withColumn("_tcx0", _cell(env["min_lon"])).withColumn("_tcy0", _cell(env["min_lat"]))

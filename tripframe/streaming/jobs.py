@@ -163,7 +163,7 @@ def stream_hourly_counts(spark: SparkSession, source_root: str, work_root: str,
     _run(ping_stream(spark, source_root, files_per_trigger).writeStream.foreachBatch(handle),
          f"{work_root}/_checkpoint")
     counts = read_versioned(spark, counts_root, HOURLY_SCHEMA)
-    late = (spark.read.parquet(late_root).groupBy(F.timestamp_seconds("hour_s").alias("hour_start"))
+    late = (spark.read.schema("hour_s long").parquet(late_root).groupBy(F.timestamp_seconds("hour_s").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("late_rows")))
     counts = counts.select("hour_start", "pings") if counts is not None else spark.createDataFrame([], "hour_start timestamp, pings long")
     return (counts.join(late, on="hour_start", how="full")
