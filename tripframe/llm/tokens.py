@@ -202,7 +202,7 @@ class PrefixCounts:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(-sizes, kind="stable")
         sizes, width = sizes[order], int(sizes.max(initial=0))
-        text = np.frombuffer(b"".join(words[i].ljust(width, b"\0") for i in order.tolist()), np.uint8).reshape(-1, width)
+        text = np.frombuffer(b"".join(words[i].ljust(width, b"\0") for i in order.tolist()), np.uint8).reshape(len(words), width)
         counts, last = np.zeros((len(words), width + 1), np.int64), np.full((len(words), width + 1), -1)
         for end in range(1, width + 1):
             open_words = np.arange(np.searchsorted(-sizes, -end, "right"))
