@@ -1,4 +1,4 @@
-"""Log-probabilities of whole texts under a probabilistic suffix tree."""
+"""Log-probabilities of whole texts under a probabilistic suffix tree of words."""
 
 from __future__ import annotations
 
@@ -7,35 +7,48 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripframe.llm.quality import held_out
 from tripframe.llm.storage import saved
-from tripframe.llm.words import LOWER, buffers, find_words
+from tripframe.llm.words import buffers, find_words, mix
 
-#: Longest context in bytes; a context occurs before this share of all symbols at
-#: least, which bounds the tree at DEPTH / LEAST_SHARE contexts for any corpus.
-DEPTH, LEAST_SHARE = 6, 1e-5
+#: A token enters a context's distribution once it has followed so often; each such
+#: count is lowered by DISCOUNT, which leaves weight for the shorter context.
+LEAST_COUNT, DISCOUNT = 2, 0.75
 #: Least gain in nats, over all its occurrences, for which a context is kept.
 LEAST_GAIN = 4.0
 #: Texts of one block are counted together.
-BLOCK_BYTES, BLOCK_TEXTS = 1 << 25, 60_000
-_SPACE, _END = 0x20, 0x0A
-
-
-def _take(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
-    """The given spans of UTF-8 bytes as binary values."""
-    sizes = end - start
-    ends = np.cumsum(sizes)
-    flat = data[np.repeat(start - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-    return pa.Array.from_buffers(pa.binary(), len(start), [
-        None, pa.py_buffer(np.concatenate(([0], ends)).astype(np.int32)), pa.py_buffer(flat)])
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word of a block of texts: its count in training texts, and the texts
-    it stands in, one entry for each occurrence.  One row without a word has the ids."""
+BLOCK_BYTES, BLOCK_TEXTS = 1 << 26, 60_000
+#: Keys of the empty context and of the end of a text.
+_EMPTY, _END = 0, 1
+
+
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, key and preceding token's key of each word and each text's end; the
+    first token of a text follows an end."""
+    words = find_words(data, offsets)
+    n = len(offsets) - 1
+    text = np.concatenate((words.text, np.arange(n)))
+    order = np.argsort(text, kind="stable")
+    keys = np.concatenate((words.hash.view(np.int64), np.full(n, _END)))[order]
+    return text[order], keys, np.concatenate(([_END], keys[:-1]))
+
+
+def _runs(keys: np.ndarray, text: np.ndarray, learned: np.ndarray):
+    """For each distinct key: one of its positions, its count in training texts, and
+    the texts it stands in, one entry of two bytes for each occurrence."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    places = pa.Array.from_buffers(pa.binary(), len(first), [
+        None, pa.py_buffer((2 * np.append(first, len(keys))).astype(np.int32)), pa.py_buffer(text[order].astype("<u2"))])
+    return order[first], np.add.reduceat(learned[text[order]].astype(np.int64), first), places
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tokens and pairs of a block of texts.  One row without a word has the ids."""
     for batch in batches:
         all_data, all_offsets = buffers(batch.column("text"))
         row = 0
@@ -43,130 +56,54 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stop = int(np.searchsorted(all_offsets, all_offsets[row] + BLOCK_BYTES, "right")) - 1
             stop = min(max(stop, row + 1), row + BLOCK_TEXTS, len(batch))
             part = batch.slice(row, stop - row)
-            data, offsets = all_data[all_offsets[row]:all_offsets[stop]], all_offsets[row:stop + 1] - all_offsets[row]
+            text, keys, before = _tokens(all_data[all_offsets[row]:all_offsets[stop]], all_offsets[row:stop + 1] - all_offsets[row])
             row = stop
-            words = find_words(data, offsets)
-            order = np.argsort(words.hash, kind="stable")
-            hashes, texts = words.hash[order], words.text[order]
-            first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
             learned = ~part.column("held_out").to_numpy(zero_copy_only=False)
-            sums = np.concatenate(([0], np.cumsum(learned[texts])))
-            ends = np.append(first[1:], len(hashes))[:len(first)]
-            places = texts.astype("<u2").view(np.uint8)
-            block = pa.scalar(part.column("row")[0].as_py(), pa.int64())
-            n = len(first)
+            block = part.column("row")[0].as_py()
+            pairs = mix(before.view(np.uint64)) + keys.view(np.uint64)
+            for grams, context in ((keys, np.full(len(keys), _EMPTY)), (pairs, before)):
+                at, counts, places = _runs(grams, text, learned)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(pa.scalar(block, pa.int64()), len(at)), pa.array(context[at]), pa.array(keys[at]), pa.array(counts),
+                     places, pa.nulls(len(at), pa.list_(pa.int64()))], ["block", "context", "word", "learned", "places", "ids"])
             yield pa.RecordBatch.from_arrays(
-                [pa.repeat(block, n + 1), pa.concat_arrays([_take(LOWER[data], words.start[order[first]], words.end[order[first]]),
-                                                            pa.nulls(1, pa.binary())]),
-                 pa.array(np.append(sums[ends] - sums[first], learned.sum())),
-                 pa.concat_arrays([_take(places, 2 * first, 2 * ends), pa.nulls(1, pa.binary())]),
-                 pa.concat_arrays([pa.nulls(n, pa.list_(pa.int64())), pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64()))])],
-                ["block", "word", "learned", "places", "ids"])
-
-
-def _symbols(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the words and the space after each: the word's row, and the
-    byte after up to DEPTH earlier ones, the space before the word included."""
-    sizes = np.diff(np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1]).astype(np.int64)
-    offsets = np.concatenate(([0], np.cumsum(sizes)))
-    flat = np.frombuffer(words.buffers()[2] or b"", np.uint8)[np.frombuffer(words.buffers()[1], np.int32)[words.offset]:]
-    at = np.arange(offsets[-1]) + np.repeat(2 * np.arange(len(words)) + 1, sizes)
-    line = np.full(offsets[-1] + 2 * len(words), _SPACE, np.int64)
-    line[at] = np.maximum(flat[:offsets[-1]], 1)
-    owner = np.repeat(np.arange(len(words)), sizes + 2)
-    place = np.arange(len(line)) - np.repeat(offsets[:-1] + 2 * np.arange(len(words)), sizes + 2)
-    keys = line.copy()
-    for back in range(1, DEPTH + 1):
-        earlier = np.concatenate((np.zeros(back, np.int64), line))[:len(line)]
-        keys += np.where(place >= back, earlier, 0) << 8 * back
-    return owner[place > 0], keys[place > 0]
-
-
-def _count_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        owner, keys = _symbols(batch.column("word"))
-        distinct, which = np.unique(keys, return_inverse=True)
-        counts = np.bincount(which, weights=batch.column("c").to_numpy()[owner], minlength=len(distinct))
-        yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(counts.astype(np.int64))], ["key", "n"])
-
-
-class SuffixTree:
-    """Contexts with the counts of the symbols that follow them.
-
-    A symbol's probability starts as uniform; each kept context, from the shortest
-    to the longest that precedes the symbol, moves it towards its own counts, by
-    Witten and Bell's weights."""
-
-    def __init__(self, context: np.ndarray, symbol: np.ndarray, n: np.ndarray):
-        keys = context << 8 | symbol
-        order = np.argsort(keys)
-        self.keys, self.n = np.append(keys[order], np.iinfo(np.int64).max), np.append(n[order], 0)
-        self.contexts, which = np.unique(context, return_inverse=True)
-        self.totals, self.kinds = np.bincount(which, weights=n), np.bincount(which)
-
-    def log10(self, keys: np.ndarray) -> np.ndarray:
-        """Log-probability of the last byte of each key after the others."""
-        p, seen = np.full(len(keys), 1 / 256), np.full(len(keys), -1)
-        for depth in range(DEPTH + 1) if len(self.contexts) else ():
-            context = keys >> 8 & (1 << 8 * depth) - 1
-            at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
-            use = (self.contexts[at] == context) & (context != seen)
-            pair = context << 8 | keys & 255
-            there = np.searchsorted(self.keys, pair)
-            n = np.where(self.keys[there] == pair, self.n[there], 0)
-            p = np.where(use, (n + self.kinds[at] * p) / (self.totals[at] + self.kinds[at]), p)
-            seen = context
-        return np.log10(p)
-
-
-def fit_tree(words: DataFrame, texts: int) -> SuffixTree:
-    """Learn a tree from words (``word`` binary, ``c`` long) and the number of texts.
-
-    A context is kept if it is frequent enough and what follows it diverges enough
-    from what follows the context without its first byte."""
-    keys = words.where("c > 0").mapInArrow(_count_symbols, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    end = words.sparkSession.range(1).select(F.lit(_SPACE << 8 | _END).cast("long").alias("key"), F.lit(texts).cast("long").alias("n"))
-    masks = F.array(*[F.struct(F.lit((1 << 8 * d) - 1).alias("mask"), F.lit(1 << 8 * (d - 1) if d else 0).alias("least"))
-                      for d in range(DEPTH + 1)])
-    counts = saved(keys.union(end).where("n > 0").select("key", "n", F.inline(masks)).select(
-        F.shiftright("key", 8).bitwiseAND(F.col("mask")).alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("symbol"),
-        "n", "least").where("context >= least").groupBy("context", "symbol").agg(F.sum("n").alias("n")), "symbols")
-    total = counts.where("context = 0").agg(F.sum("n")).first()[0] or 0
-    frequent = counts.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_SHARE * total)
-    counts = counts.join(frequent, "context")
-    shorter = F.lit(0).cast("long")
-    for depth in range(2, DEPTH + 1):
-        shorter = F.when(F.col("context") >= 1 << 8 * (depth - 1), F.col("context").bitwiseAND(F.lit((1 << 8 * (depth - 1)) - 1))).otherwise(shorter)
-    parents = counts.select(F.col("context").alias("shorter"), "symbol", (F.col("n") / F.col("total")).alias("q"))
-    kept = counts.withColumn("shorter", shorter).join(parents, ["shorter", "symbol"]).groupBy("context").agg(
-        F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("q"))).alias("gain")).where(
-        (F.col("gain") >= LEAST_GAIN) | (F.col("context") == 0)).select("context")
-    rows = counts.join(kept, "context").select("context", "symbol", "n").toPandas()
-    return SuffixTree(*(rows[c].to_numpy(np.int64) for c in ("context", "symbol", "n")))
-
-
-def _word_log10(c: np.ndarray, spelled: np.ndarray, tokens: int, kinds: int) -> np.ndarray:
-    """A token's log-probability: by its own count, moved towards its spelling's
-    probability with the weight of ``kinds`` tokens, by Witten and Bell."""
-    with np.errstate(divide="ignore"):
-        own = np.log(c.astype(float))
-    both = np.logaddexp(own, np.log(max(kinds, 1)) + spelled * np.log(10))
-    return (both - np.log(tokens + max(kinds, 1))) / np.log(10)
-
-
-def _score_words(tree, tokens: int, kinds: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owner, keys = _symbols(batch.column("word"))
-            distinct, which = np.unique(keys, return_inverse=True)
-            scores = np.bincount(owner, weights=tree.value.log10(distinct)[which], minlength=len(batch))
-            scores = _word_log10(batch.column("c").to_numpy(), scores, tokens, kinds)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("c"), pa.array(scores)], ["word", "c", "p"])
-    return run
+                [pa.array([block]), pa.array([block]), pa.nulls(1, pa.int64()), pa.array([0]), pa.nulls(1, pa.binary()),
+                 pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64()))],
+                ["block", "context", "word", "learned", "places", "ids"])
+
+
+def suffix_tree(grams: DataFrame, tokens: int, kinds: int) -> DataFrame:
+    """Values whose sums over a text's tokens and pairs are its log10 probability.
+
+    ``grams`` has the distinct (context, word) with their count ``n``: all tokens in
+    the empty context, and pairs seen ``LEAST_COUNT`` times or more.  The root has
+    add-one frequencies.  A context is kept if what follows it diverges so far from the
+    root that its occurrences gain ``LEAST_GAIN`` nats; the weight that discounts leave
+    in it goes to the root's distribution.  So a token's probability after a kept
+    context is rest * root + own share: ``rest`` counts once for each token as a
+    context, and a pair adds what its own share changes."""
+    root = grams.where(F.col("context") == _EMPTY).select("word", F.col("n").alias("c")).withColumn(
+        "base", F.log10((F.col("c") + 1) / F.lit(float(tokens + kinds + 1))))
+    pairs = grams.where(F.col("context") != _EMPTY).join(root, "word").select("context", "word", "n", "base")
+    total = root.select(F.col("word").alias("context"), F.col("c").alias("total"))
+    own = F.col("n") - DISCOUNT
+    rests = pairs.groupBy("context").agg(F.sum("n").alias("often"), F.sum(own).alias("own"), F.sum(
+        F.col("n") * (F.log(own) - F.col("base") * float(np.log(10)))).alias("gain")).join(total, "context").select(
+        "context", "total", ((F.col("total") - F.col("own")) / F.col("total")).alias("rest"),
+        (F.col("gain") - F.col("often") * F.log("total")).alias("gain"), (F.col("total") - F.col("often")).alias("rare"))
+    kept = rests.where(F.col("gain") + F.col("rare") * F.log("rest") >= LEAST_GAIN).select("context", "total", "rest")
+    kept = saved(kept, "contexts")
+    nodes = root.join(kept.select(F.col("context").alias("word"), "rest"), "word", "left").select(
+        F.lit(_EMPTY).cast("long").alias("context"), "word", (F.col("c") > 0).cast("double").alias("known"), "base",
+        (F.col("base") + F.coalesce(F.log10("rest"), F.lit(0.0))).alias("p"))
+    more = pairs.join(kept, "context").select(
+        "context", "word", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"),
+        F.log10(1 + own / F.col("total") / (F.col("rest") * F.pow(F.lit(10.0), "base"))).alias("p"))
+    return nodes.union(more)
 
 
 def _add_up(block: pa.Table) -> pa.Table:
-    """Token counts and sums over the words of each text of a block."""
+    """Token counts and sums over the tokens and pairs of each text of a block."""
     ids = next(x for x in block.column("ids").to_pylist() if x is not None)
     totals = np.zeros((4, len(ids)))
     for batch in block.filter(pc.is_valid(block.column("places"))).combine_chunks().to_batches():
@@ -174,11 +111,10 @@ def _add_up(block: pa.Table) -> pa.Table:
         offsets = np.frombuffer(places.buffers()[1], np.int32)[places.offset:places.offset + len(places) + 1]
         texts = np.frombuffer(places.buffers()[2], "<u2")[offsets[0] // 2:offsets[-1] // 2].astype(np.int64)
         counts = np.diff(offsets) // 2
-        values = [np.ones(len(counts))] + [batch.column(c).to_numpy() for c in ("known", "base", "p")]
-        for total, value in zip(totals, values):
-            total += np.bincount(texts, weights=np.repeat(value, counts), minlength=len(ids))
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "words": totals[0].astype(np.int64),
-                     "known": totals[1].astype(np.int64), "base": totals[2], "p": totals[3]})
+        for total, name in zip(totals, ("tokens", "known", "base", "p")):
+            total += np.bincount(texts, weights=np.repeat(batch.column(name).to_numpy(), counts), minlength=len(ids))
+    return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_tokens": totals[0].astype(np.int64),
+                     "n_known": totals[1].astype(np.int64), "base_score": totals[2], "score": totals[3]})
 
 
 def text_scores(docs: DataFrame) -> DataFrame:
@@ -188,38 +124,30 @@ def text_scores(docs: DataFrame) -> DataFrame:
     A text's tokens are its words, with A-Z lower-cased, and one end.  Returns a row
     for each text: doc_id, n_tokens, n_known (tokens seen in learning),
     train_tokens, base_score (log10 probability by add-one token frequencies) and
-    score (that of the suffix tree: words by frequency, and by their bytes in the
-    longest kept contexts as far as frequencies don't tell).
-
-    Words are counted by block of texts, and counts meet the texts again as sums for
-    each word of a block, so neither texts nor single occurrences are shuffled and no
-    word, however common, has more than one row for each block.  The tree has a
-    bounded size and is sent to all tasks.  Null and blank texts have the end only.
+    score (that of the suffix tree: each token after the longest kept context, which is
+    the token before it or the empty context).
+
+    Tokens and pairs are counted by block of texts, and values meet the texts again as
+    sums for each of them in a block.  So neither texts nor single occurrences are
+    shuffled, and no word, however common, has more than one row for each block.
+    The tree grows with the corpus and stays a distributed table.  Null and blank texts
+    have the end only.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                        F.coalesce("held_out", F.lit(False)).alias("held_out"), F.monotonically_increasing_id().alias("row"))
-    rows = saved(docs.mapInArrow(_count_words, "block long, word binary, learned long, places binary, ids array<long>"), "words")
-    words = saved(rows.where("word is not null").groupBy("word").agg(F.sum("learned").alias("c")), "vocabulary")
-    seen, kinds = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    texts = rows.where("word is null").agg(F.coalesce(F.sum("learned"), F.lit(0))).first()[0]
-    tokens, kinds = seen + texts, kinds + (texts > 0)
-    tree = fit_tree(words, texts)
-    spread = docs.sparkSession.sparkContext.broadcast(tree)
-    scored = words.mapInArrow(_score_words(spread, tokens, kinds), "word binary, c long, p double")
-
-    def base(c):
-        return F.log10((c + 1) / F.lit(float(tokens + kinds + 1)))
-
-    valued = rows.where("word is not null").join(scored, "word").select(
-        "block", "places", (F.col("c") > 0).cast("double").alias("known"), base(F.col("c")).alias("base"), "p",
-        F.lit(None).cast("array<long>").alias("ids"))
-    heads = rows.where("word is null").select("block", "places", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"),
-                                              F.lit(0.0).alias("p"), "ids")
-    sums = valued.union(heads).groupBy("block").applyInArrow(_add_up, "doc_id long, words long, known long, base double, p double")
-    end = float(_word_log10(np.array([texts]), tree.log10(np.array([_SPACE << 8 | _END])), tokens, kinds)[0])
-    return sums.select("doc_id", (F.col("words") + 1).alias("n_tokens"), (F.col("known") + int(texts > 0)).alias("n_known"),
-                       F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + base(F.lit(texts))).alias("base_score"),
-                       (F.col("p") + end).alias("score"))
+    counted = docs.mapInArrow(_count, "block long, context long, word long, learned long, places binary, ids array<long>")
+    rows = saved(counted.withColumn("n", F.sum("learned").over(Window.partitionBy("context", "word"))).where(
+        (F.col("n") >= LEAST_COUNT) | (F.col("context") == _EMPTY) | F.col("word").isNull()).drop("learned"), "grams")
+    grams = saved(rows.where("word is not null").groupBy("context", "word").agg(F.first("n").alias("n")), "counts")
+    tokens, kinds = grams.where(F.col("context") == _EMPTY).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    valued = rows.where("word is not null").join(suffix_tree(grams, tokens, kinds), ["context", "word"]).select(
+        "block", "places", "ids", (F.col("context") == _EMPTY).cast("double").alias("tokens"), "known", "base", "p")
+    none = F.lit(0.0)
+    heads = rows.where("word is null").select("block", "places", "ids", none.alias("tokens"), none.alias("known"),
+                                              none.alias("base"), none.alias("p"))
+    sums = valued.union(heads).groupBy("block").applyInArrow(
+        _add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return sums.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
