@@ -14,6 +14,9 @@ from tripframe.llm.quality import held_out
 from tripframe.llm.storage import saved
 from tripframe.llm.words import buffers, find_words, mix
 
+#: Contexts are the empty one, tokens and pairs of tokens that are at least this share of
+#: all tokens, so there are at most 2 / LEAST_SHARE of them for any corpus.
+LEAST_SHARE = 1e-4
 #: A token enters a context's distribution once it has followed so often; each such
 #: count is lowered by DISCOUNT, which leaves weight for the shorter context.
 LEAST_COUNT, DISCOUNT = 2, 0.75
@@ -21,19 +24,17 @@ LEAST_COUNT, DISCOUNT = 2, 0.75
 LEAST_GAIN = 4.0
 #: Texts of one block are counted together.
 BLOCK_BYTES, BLOCK_TEXTS = 1 << 26, 60_000
-#: Keys of the empty context and of the end of a text.
+#: Number of the empty context, and key of the end of a text.
 _EMPTY, _END = 0, 1
 
 
-def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, key and preceding token's key of each word and each text's end; the
-    first token of a text follows an end."""
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and key of each word and each text's end, in order."""
     words = find_words(data, offsets)
     n = len(offsets) - 1
     text = np.concatenate((words.text, np.arange(n)))
     order = np.argsort(text, kind="stable")
-    keys = np.concatenate((words.hash.view(np.int64), np.full(n, _END)))[order]
-    return text[order], keys, np.concatenate(([_END], keys[:-1]))
+    return text[order], np.concatenate((words.hash.view(np.int64), np.full(n, _END)))[order]
 
 
 def _runs(keys: np.ndarray, text: np.ndarray, learned: np.ndarray):
@@ -47,63 +48,135 @@ def _runs(keys: np.ndarray, text: np.ndarray, learned: np.ndarray):
     return order[first], np.add.reduceat(learned[text[order]].astype(np.int64), first), places
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens and pairs of a block of texts.  One row without a word has the ids."""
+def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Places of the keys in a sorted table, -1 for those it lacks."""
+    at = np.searchsorted(table, keys)
+    return np.where(np.append(table, 0)[at] == keys, at, -1) if len(table) else np.full(len(keys), -1)
+
+
+class Contexts:
+    """Numbers of the frequent tokens and, once they are known, pairs as contexts.
+
+    Context 1 + i is the i-th token; those of the pairs follow."""
+
+    def __init__(self, tokens: np.ndarray, pairs: np.ndarray):
+        self.tokens, self.pairs = np.sort(tokens), np.sort(pairs)
+
+    def pair_keys(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """A number for each two tokens in a row, -1 where one isn't frequent or a
+        text ends between them."""
+        return np.where((first >= 0) & (second >= 0), first * len(self.tokens) + second, -1)
+
+    def before(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The contexts of one and of two tokens before each token; 0 for none."""
+        places = _find(self.tokens, keys)
+        last = np.concatenate((_find(self.tokens, np.array([_END])), places[:-1]))
+        pairs = self.pair_keys(np.concatenate(([-1], last[:-1])), last)
+        pairs[np.concatenate(([True], keys[:-1] == _END))] = -1
+        found = _find(self.pairs, pairs)
+        return last + 1, np.where((pairs >= 0) & (found >= 0), found + 1 + len(self.tokens), _EMPTY)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of texts, with the text and key of each token and whether each text is learned."""
     for batch in batches:
-        all_data, all_offsets = buffers(batch.column("text"))
+        data, offsets = buffers(batch.column("text"))
         row = 0
         while row < len(batch):
-            stop = int(np.searchsorted(all_offsets, all_offsets[row] + BLOCK_BYTES, "right")) - 1
+            stop = int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1
             stop = min(max(stop, row + 1), row + BLOCK_TEXTS, len(batch))
             part = batch.slice(row, stop - row)
-            text, keys, before = _tokens(all_data[all_offsets[row]:all_offsets[stop]], all_offsets[row:stop + 1] - all_offsets[row])
+            yield (part, *_tokens(data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row]),
+                   ~part.column("held_out").to_numpy(zero_copy_only=False))
             row = stop
-            learned = ~part.column("held_out").to_numpy(zero_copy_only=False)
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, text, keys, learned in _blocks(batches):
+        distinct, counts = np.unique(keys[learned[text]], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(counts)], ["key", "n"])
+
+
+def _count_pairs(contexts):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, text, keys, learned in _blocks(batches):
+            last = contexts.value.before(keys)[0] - 1
+            second = np.where(keys == _END, -1, _find(contexts.value.tokens, keys))
+            pairs = contexts.value.pair_keys(last, second)
+            distinct, counts = np.unique(pairs[(pairs >= 0) & learned[text]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(counts)], ["key", "n"])
+    return run
+
+
+def _count(contexts):
+    names = ["block", "context", "word", "learned", "places", "ids"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Tokens of a block by context.  One row without a word has the ids."""
+        for part, text, keys, learned in _blocks(batches):
             block = part.column("row")[0].as_py()
-            pairs = mix(before.view(np.uint64)) + keys.view(np.uint64)
-            for grams, context in ((keys, np.full(len(keys), _EMPTY)), (pairs, before)):
-                at, counts, places = _runs(grams, text, learned)
+            one, two = contexts.value.before(keys)
+            for context in (np.zeros_like(one), one, two):
+                use = slice(None) if context is not one and context is not two else np.flatnonzero(context)
+                word, inside = keys[use], context[use]
+                if not len(word):
+                    continue
+                at, counts, places = _runs((mix(inside.astype(np.uint64)) + word.view(np.uint64)), text[use], learned)
+                order = np.argsort(inside[at], kind="stable")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(pa.scalar(block, pa.int64()), len(at)), pa.array(context[at]), pa.array(keys[at]), pa.array(counts),
-                     places, pa.nulls(len(at), pa.list_(pa.int64()))], ["block", "context", "word", "learned", "places", "ids"])
+                    [pa.repeat(pa.scalar(block, pa.int64()), len(at)), pa.array(inside[at][order]), pa.array(word[at][order]),
+                     pa.array(counts[order]), places.take(pa.array(order)), pa.nulls(len(at), pa.list_(pa.int64()))], names)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block]), pa.array([block]), pa.nulls(1, pa.int64()), pa.array([0]), pa.nulls(1, pa.binary()),
-                 pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64()))],
-                ["block", "context", "word", "learned", "places", "ids"])
-
-
-def suffix_tree(grams: DataFrame, tokens: int, kinds: int) -> DataFrame:
-    """Values whose sums over a text's tokens and pairs are its log10 probability.
-
-    ``grams`` has the distinct (context, word) with their count ``n``: all tokens in
-    the empty context, and pairs seen ``LEAST_COUNT`` times or more.  The root has
-    add-one frequencies.  A context is kept if what follows it diverges so far from the
-    root that its occurrences gain ``LEAST_GAIN`` nats; the weight that discounts leave
-    in it goes to the root's distribution.  So a token's probability after a kept
-    context is rest * root + own share: ``rest`` counts once for each token as a
-    context, and a pair adds what its own share changes."""
-    root = grams.where(F.col("context") == _EMPTY).select("word", F.col("n").alias("c")).withColumn(
-        "base", F.log10((F.col("c") + 1) / F.lit(float(tokens + kinds + 1))))
-    pairs = grams.where(F.col("context") != _EMPTY).join(root, "word").select("context", "word", "n", "base")
-    total = root.select(F.col("word").alias("context"), F.col("c").alias("total"))
-    own = F.col("n") - DISCOUNT
-    rests = pairs.groupBy("context").agg(F.sum("n").alias("often"), F.sum(own).alias("own"), F.sum(
-        F.col("n") * (F.log(own) - F.col("base") * float(np.log(10)))).alias("gain")).join(total, "context").select(
-        "context", "total", ((F.col("total") - F.col("own")) / F.col("total")).alias("rest"),
-        (F.col("gain") - F.col("often") * F.log("total")).alias("gain"), (F.col("total") - F.col("often")).alias("rare"))
-    kept = rests.where(F.col("gain") + F.col("rare") * F.log("rest") >= LEAST_GAIN).select("context", "total", "rest")
-    kept = saved(kept, "contexts")
-    nodes = root.join(kept.select(F.col("context").alias("word"), "rest"), "word", "left").select(
-        F.lit(_EMPTY).cast("long").alias("context"), "word", (F.col("c") > 0).cast("double").alias("known"), "base",
-        (F.col("base") + F.coalesce(F.log10("rest"), F.lit(0.0))).alias("p"))
-    more = pairs.join(kept, "context").select(
-        "context", "word", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"),
-        F.log10(1 + own / F.col("total") / (F.col("rest") * F.pow(F.lit(10.0), "base"))).alias("p"))
-    return nodes.union(more)
+                 pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64()))], names)
+    return run
+
+
+def _frequent(counts: DataFrame, tokens: int) -> dict[int, int]:
+    """Keys that are at least LEAST_SHARE of all tokens: 1 / LEAST_SHARE at most."""
+    return {r.key: r.n for r in counts.where((F.col("n") >= LEAST_SHARE * tokens) & (F.col("n") >= LEAST_COUNT)).collect()}
+
+
+def _after(grams: DataFrame, shorter: DataFrame, contexts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distributions of the contexts of one length: the share ``p`` of each token and how
+    much that ``adds`` to its log10 probability, and the weight left to others, ``rest``.
+
+    ``shorter`` has the tokens' shares after the contexts without their first token."""
+    own = (F.col("n") - DISCOUNT) / F.col("total")
+    rows = grams.join(contexts, "context").join(shorter, ["shorter", "word"]).withColumn("own", own)
+    rests = rows.groupBy("context").agg((1 - F.sum("own")).alias("rest"), F.first("total").alias("total"), F.sum("n").alias("often"),
+                                        F.sum(F.col("n") * F.log(F.col("own") / F.col("q"))).alias("gain"))
+    kept = saved(rests.where(F.col("gain") + (F.col("total") - F.col("often")) * F.log("rest") >= LEAST_GAIN).select("context", "rest"), "contexts")
+    p = F.coalesce(F.col("own") + F.col("rest") * F.col("q"), F.col("q"))
+    shares = rows.join(kept, "context", "left").select(
+        "context", "word", p.alias("p"), F.coalesce(F.log10(p / F.col("rest") / F.col("q")), F.lit(0.0)).alias("adds"))
+    return shares, kept.join(contexts, "context").select(
+        F.col("at_context").alias("context"), F.col("at_word").alias("word"), F.log10("rest").alias("left"))
+
+
+def suffix_tree(grams: DataFrame, contexts: DataFrame, tokens: int, kinds: int) -> DataFrame:
+    """Values whose sums over a text's tokens by context are its log10 probability.
+
+    ``grams`` has the distinct (context, word) with their count ``n``: all tokens in the
+    empty context, and those seen ``LEAST_COUNT`` times or more in others.  The root has
+    add-one frequencies.  A context is kept if what follows it diverges so far from what
+    follows the shorter one that its occurrences gain ``LEAST_GAIN`` nats.  The weight that
+    discounts leave in it goes to the shorter context's distribution: it counts with the
+    token that completes the context, and a token's own share adds what it changes."""
+    root = grams.where(F.col("context") == _EMPTY).withColumn("q", (F.col("n") + 1) / F.lit(float(tokens + kinds + 1)))
+    lengths = [grams.join(contexts.where(F.col("length") == k).select("context"), "context") for k in (1, 2)]
+    one, rest_one = _after(lengths[0], root.select(F.col("context").alias("shorter"), "word", "q"), contexts)
+    one = saved(one, "shares")
+    two, rest_two = _after(lengths[1], one.select(F.col("context").alias("shorter"), "word", F.col("p").alias("q")), contexts)
+    none = F.lit(0.0)
+    base = root.select("context", "word", (F.col("n") > 0).cast("double").alias("known"), F.log10("q").alias("base"), F.log10("q").alias("adds"))
+    more = one.union(two).select("context", "word", none.alias("known"), none.alias("base"), "adds")
+    return base.union(more).join(rest_one.union(rest_two), ["context", "word"], "left").select(
+        "context", "word", "known", "base", (F.col("adds") + F.coalesce("left", none)).alias("p"))
 
 
 def _add_up(block: pa.Table) -> pa.Table:
-    """Token counts and sums over the tokens and pairs of each text of a block."""
+    """Token counts and sums over the tokens of each text of a block."""
     ids = next(x for x in block.column("ids").to_pylist() if x is not None)
     totals = np.zeros((4, len(ids)))
     for batch in block.filter(pc.is_valid(block.column("places"))).combine_chunks().to_batches():
@@ -124,23 +197,36 @@ def text_scores(docs: DataFrame) -> DataFrame:
     A text's tokens are its words, with A-Z lower-cased, and one end.  Returns a row
     for each text: doc_id, n_tokens, n_known (tokens seen in learning),
     train_tokens, base_score (log10 probability by add-one token frequencies) and
-    score (that of the suffix tree: each token after the longest kept context, which is
-    the token before it or the empty context).
+    score (that of the suffix tree: each token after the longest kept context of up to two
+    tokens).
 
-    Tokens and pairs are counted by block of texts, and values meet the texts again as
+    The frequent contexts are found first, by length, and are few for any corpus; all
+    tokens that follow them are a table that grows with the corpus.  Tokens are counted by block of texts, and values meet the texts again as
     sums for each of them in a block.  So neither texts nor single occurrences are
     shuffled, and no word, however common, has more than one row for each block.
-    The tree grows with the corpus and stays a distributed table.  Null and blank texts
+    Null and blank texts
     have the end only.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                        F.coalesce("held_out", F.lit(False)).alias("held_out"), F.monotonically_increasing_id().alias("row"))
-    counted = docs.mapInArrow(_count, "block long, context long, word long, learned long, places binary, ids array<long>")
+    spark = docs.sparkSession
+    spread = spark.sparkContext.broadcast
+    vocabulary = saved(docs.mapInArrow(_count_tokens, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "vocabulary")
+    tokens, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    single = _frequent(vocabulary, tokens)
+    known = Contexts(np.array(list(single), np.int64), np.zeros(0, np.int64))
+    double = _frequent(docs.mapInArrow(_count_pairs(spread(known)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), tokens)
+    known = Contexts(known.tokens, np.array(list(double), np.int64))
+    size = len(known.tokens)
+    contexts = spark.createDataFrame(
+        [(1 + i, 1, _EMPTY, single[k], _EMPTY, k) for i, k in enumerate(known.tokens.tolist())]
+        + [(1 + size + i, 2, 1 + k % size, double[k], 1 + k // size, int(known.tokens[k % size])) for i, k in enumerate(known.pairs.tolist())],
+        "context long, length int, shorter long, total long, at_context long, at_word long")
+    counted = docs.mapInArrow(_count(spread(known)), "block long, context long, word long, learned long, places binary, ids array<long>")
     rows = saved(counted.withColumn("n", F.sum("learned").over(Window.partitionBy("context", "word"))).where(
         (F.col("n") >= LEAST_COUNT) | (F.col("context") == _EMPTY) | F.col("word").isNull()).drop("learned"), "grams")
     grams = saved(rows.where("word is not null").groupBy("context", "word").agg(F.first("n").alias("n")), "counts")
-    tokens, kinds = grams.where(F.col("context") == _EMPTY).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    valued = rows.where("word is not null").join(suffix_tree(grams, tokens, kinds), ["context", "word"]).select(
+    valued = rows.where("word is not null").join(suffix_tree(grams, contexts, tokens, kinds), ["context", "word"]).select(
         "block", "places", "ids", (F.col("context") == _EMPTY).cast("double").alias("tokens"), "known", "base", "p")
     none = F.lit(0.0)
     heads = rows.where("word is null").select("block", "places", "ids", none.alias("tokens"), none.alias("known"),
