@@ -148,6 +148,50 @@ def test_base_scores_and_blank_texts(spark):
         assert math.isfinite(rows[i].score) and rows[i].score < 0
 
 
+def test_scores_equal_a_plain_suffix_tree(spark):
+    rng = np.random.default_rng(11)
+    phrases = ["a b c", "a b d", "e b f", "g", "c a b c"]
+    texts = [" ".join(phrases[k] for k in rng.integers(0, 5, rng.integers(1, 12))) for _ in range(80)] + ["a b new", "", "b"]
+    held = {i for i in range(len(texts)) if i % 5 == 0 or i == 80}
+    lines = [t.split() + ["."] for t in texts]
+    counts = Counter()
+    for i, line in enumerate(lines):
+        if i not in held:
+            for at, word in enumerate(line):
+                before = [".", *line[:at]][-2:]
+                counts[(), word] += 1
+                counts[(before[-1],), word] += 1
+                if at:
+                    counts[tuple(before), word] += 1
+    n = sum(c for (context, _), c in counts.items() if not context)
+    kinds = sum(not context for context, _ in counts)
+    own, rest = {}, {}
+
+    def share(context, word):
+        if not context:
+            return (counts[(), word] + 1) / (n + kinds + 1)
+        if context not in rest:
+            return share(context[1:], word)
+        return own[context].get(word, 0) + rest[context] * share(context[1:], word)
+
+    for context in sorted({c for c, _ in counts if c}, key=len):
+        after = {w: c for (of, w), c in counts.items() if of == context}
+        total, often = sum(after.values()), {w: c for w, c in after.items() if c >= 2}
+        if total < 2 or not often:
+            continue
+        shares = {w: (c - 0.75) / total for w, c in often.items()}
+        left = 1 - sum(shares.values())
+        gain = sum(c * math.log(shares[w] / share(context[1:], w)) for w, c in often.items())
+        if gain + (total - sum(often.values())) * math.log(left) >= 4:
+            own[context], rest[context] = shares, left
+    assert {len(c) for c in rest} == {1, 2}
+    docs = _docs(spark, texts).withColumn("held_out", F.col("doc_id").isin(*held))
+    for row in language_model.text_scores(docs).collect():
+        line = lines[row.doc_id]
+        want = sum(math.log10(share(tuple([".", *line[:at]][-2:]), w)) for at, w in enumerate(line))
+        assert row.score == pytest.approx(want)
+
+
 def test_quality_is_learned_from_pairs(spark):
     good = [f"Plain words number {i} in a sentence." for i in range(40)]
     bad = [f"JUNK!! {i}### WORDS*** AGAIN%%%" for i in range(40)]

@@ -168,26 +168,28 @@ def suffix_tree(grams: DataFrame, contexts: DataFrame, tokens: int, kinds: int)
     one, rest_one = _after(lengths[0], root.select(F.col("context").alias("shorter"), "word", "q"), contexts)
     one = saved(one, "shares")
     two, rest_two = _after(lengths[1], one.select(F.col("context").alias("shorter"), "word", F.col("p").alias("q")), contexts)
-    none = F.lit(0.0)
-    base = root.select("context", "word", (F.col("n") > 0).cast("double").alias("known"), F.log10("q").alias("base"), F.log10("q").alias("adds"))
-    more = one.union(two).select("context", "word", none.alias("known"), none.alias("base"), "adds")
-    return base.union(more).join(rest_one.union(rest_two), ["context", "word"], "left").select(
-        "context", "word", "known", "base", (F.col("adds") + F.coalesce("left", none)).alias("p"))
+    tokens_alone = root.select("context", "word", F.log10("q").alias("adds"))
+    more = one.union(two).select("context", "word", "adds")
+    return tokens_alone.union(more).join(rest_one.union(rest_two), ["context", "word"], "left").select(
+        "context", "word", (F.col("adds") + F.coalesce("left", F.lit(0.0))).alias("p")).where("p <> 0")
 
 
-def _add_up(block: pa.Table) -> pa.Table:
+def _add_up(size: float):
     """Token counts and sums over the tokens of each text of a block."""
-    ids = next(x for x in block.column("ids").to_pylist() if x is not None)
-    totals = np.zeros((4, len(ids)))
-    for batch in block.filter(pc.is_valid(block.column("places"))).combine_chunks().to_batches():
-        places = batch.column("places")
-        offsets = np.frombuffer(places.buffers()[1], np.int32)[places.offset:places.offset + len(places) + 1]
-        texts = np.frombuffer(places.buffers()[2], "<u2")[offsets[0] // 2:offsets[-1] // 2].astype(np.int64)
-        counts = np.diff(offsets) // 2
-        for total, name in zip(totals, ("tokens", "known", "base", "p")):
-            total += np.bincount(texts, weights=np.repeat(batch.column(name).to_numpy(), counts), minlength=len(ids))
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_tokens": totals[0].astype(np.int64),
-                     "n_known": totals[1].astype(np.int64), "base_score": totals[2], "score": totals[3]})
+    def run(block: pa.Table) -> pa.Table:
+        ids = block.column("ids").drop_null()[0].as_py()
+        totals = np.zeros((4, len(ids)))
+        for batch in block.filter(pc.is_valid(block.column("places"))).to_batches():
+            places = batch.column("places")
+            offsets = np.frombuffer(places.buffers()[1], np.int32)[places.offset:places.offset + len(places) + 1]
+            texts = np.frombuffer(places.buffers()[2], "<u2")[offsets[0] // 2:offsets[-1] // 2].astype(np.int64)
+            c = batch.column("c").fill_null(-1).to_numpy()  # null after a context; such a token also has a row without one
+            values = c >= 0, c > 0, np.log10(np.maximum(c + 1, 1) / size) * (c >= 0), batch.column("p").to_numpy()
+            for total, value in zip(totals, values):
+                total += np.bincount(texts, weights=np.repeat(value, np.diff(offsets) // 2), minlength=len(ids))
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_tokens": totals[0].astype(np.int64),
+                         "n_known": totals[1].astype(np.int64), "base_score": totals[2], "score": totals[3]})
+    return run
 
 
 def text_scores(docs: DataFrame) -> DataFrame:
@@ -227,12 +229,10 @@ def text_scores(docs: DataFrame) -> DataFrame:
         (F.col("n") >= LEAST_COUNT) | (F.col("context") == _EMPTY) | F.col("word").isNull()).drop("learned"), "grams")
     grams = saved(rows.where("word is not null").groupBy("context", "word").agg(F.first("n").alias("n")), "counts")
     valued = rows.where("word is not null").join(suffix_tree(grams, contexts, tokens, kinds), ["context", "word"]).select(
-        "block", "places", "ids", (F.col("context") == _EMPTY).cast("double").alias("tokens"), "known", "base", "p")
-    none = F.lit(0.0)
-    heads = rows.where("word is null").select("block", "places", "ids", none.alias("tokens"), none.alias("known"),
-                                              none.alias("base"), none.alias("p"))
+        "block", "places", "ids", F.when(F.col("context") == _EMPTY, F.col("n")).alias("c"), "p")
+    heads = rows.where("word is null").select("block", "places", "ids", F.lit(None).cast("long").alias("c"), F.lit(0.0).alias("p"))
     sums = valued.union(heads).groupBy("block").applyInArrow(
-        _add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        _add_up(float(tokens + kinds + 1)), "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return sums.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
