@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripframe.plans import queries as q
-from tripframe.plans.jobs import run_target
-from tripframe.sources.trips import read_trips
+from tripframe.plans.jobs import ping_quarantine_job, requested_traces_job, run_target, stored_trip_quarantine_job
+from tripframe.sources.trips import read_trips, write_trips
 
 
 def _csv_parts(folder):
@@ -59,3 +59,32 @@ def test_unknown_target_and_bad_length(spark, tmp_path):
         run_target(spark, "nope", "x", str(tmp_path / "o"))
     with pytest.raises(ValueError):
         run_target(spark, "filter_distance", "x", str(tmp_path / "o"), "12.5")
+
+
+def _rows(df):
+    return collections.Counter(map(str, df.collect()))
+
+
+def test_quarantined_rows_are_written(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    bad_pings, stored, bad_trips = (str(tmp_path / n) for n in ("pings", "stored", "trips"))
+    result = ping_quarantine_job(spark, f"{folder}/gps_pings.parquet", bad_pings)
+    want = q.ping_quarantine(spark, folder)
+    assert _rows(spark.read.parquet(bad_pings).select(want.columns)) == _rows(want) and result["invalid_rows"] == want.count() > 0
+
+    trips = [("LINESTRING (1 2, 3 4)", "j", "2026-03-02T00:00:00Z", "5"), ("POINT (1 2)", "j", "2026-03-02T00:00:00Z", "5"),
+             ("LINESTRING (1 2, 3 4)", "j", "2026-03-02T00:00:00Z", "5.0")]
+    write_trips(spark.createDataFrame(trips, "_1 string, _2 string, _3 string, _4 string"), stored)
+    assert stored_trip_quarantine_job(spark, stored, bad_trips) == {"invalid_rows": 2}
+
+
+def test_each_requested_trace_is_one_file(spark, data_dir, tmp_path):
+    folder, out = f"{data_dir}/sf0.001", str(tmp_path / "traces")
+    requests = spark.read.parquet(f"{folder}/trace_requests.parquet")
+    requested_traces_job(spark, f"{folder}/gps_pings.parquet", requests, out)
+    want = collections.Counter(r.request_id for r in q.journey_traces_for_requests(spark, folder).select("request_id").collect())
+    assert want and len(os.listdir(out)) >= len(want)
+    for request, n in want.items():
+        (part,) = _csv_parts(os.path.join(out, f"request_id={request}"))
+        rows = spark.read.option("header", True).csv(part).select("seq").collect()
+        assert [int(r.seq) for r in rows] == list(range(1, n + 1))

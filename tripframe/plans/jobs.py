@@ -10,19 +10,22 @@ Five targets, chosen by name (case and outer spaces ignored):
 * ``filter_jouney``: one journey's raw pings, sorted by time text -> one CSV
   file (the target name keeps its historical spelling)
 
+Three more jobs are called directly: ``ping_quarantine_job``,
+``stored_trip_quarantine_job`` and ``requested_traces_job``.
+
 Each job returns a small dict of counts for monitoring.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.functions.wkt import parse_path
-from tripframe.operators.extracts import journey_trace
+from tripframe.operators.extracts import journey_trace, journey_traces_for_requests
 from tripframe.operators.pings import ping_quarantine
 from tripframe.operators.regions import pings_within
-from tripframe.operators.stored import integer_text_value, long_trip_rows, stored_trips_meeting
+from tripframe.operators.stored import integer_text_value, long_trip_rows, stored_trip_quarantine, stored_trips_meeting
 from tripframe.operators.trips import make_trips
 from tripframe.sources.pings import read_pings
 from tripframe.sources.trips import export_extract, read_trips, write_trips
@@ -37,6 +40,28 @@ def make_trips_job(spark: SparkSession, input_path: str, output_path: str, base_
     return {"invalid_rows": ping_quarantine(pings).count()}
 
 
+def ping_quarantine_job(spark: SparkSession, input_path: str, output_path: str, base_path: str | None = None) -> dict:
+    """Write the pings that trip building can't use, with the reason, to a new Parquet table."""
+    ping_quarantine(read_pings(spark, input_path, base_path=base_path)).write.parquet(output_path)
+    return {"invalid_rows": spark.read.parquet(output_path).count()}
+
+
+def stored_trip_quarantine_job(spark: SparkSession, input_path: str, output_path: str) -> dict:
+    """Write the stored trips that fail a check, with the reason, to a new Parquet table."""
+    stored_trip_quarantine(read_trips(spark, input_path)).write.parquet(output_path)
+    return {"invalid_rows": spark.read.parquet(output_path).count()}
+
+
+def requested_traces_job(spark: SparkSession, input_path: str, requests: DataFrame, output_path: str,
+                         base_path: str | None = None) -> dict:
+    """Write the trace of each request as one CSV file with a header, sorted by ``seq``, in
+    a new folder with a subfolder ``request_id=N`` for each request that has rows."""
+    traces = journey_traces_for_requests(read_pings(spark, input_path, base_path=base_path), requests)
+    (traces.repartition("request_id").sortWithinPartitions("request_id", "seq")
+     .write.partitionBy("request_id").option("header", True).csv(output_path))
+    return {}
+
+
 def make_trips_in_region_job(spark: SparkSession, input_path: str, output_path: str, region_wkt: str,
                              base_path: str | None = None, parts: int | None = None) -> dict:
     pings = read_pings(spark, input_path, base_path=base_path)
