@@ -148,7 +148,8 @@ def test_base_scores_and_blank_texts(spark):
         assert math.isfinite(rows[i].score) and rows[i].score < 0
 
 
-def test_scores_equal_a_plain_suffix_tree(spark):
+@pytest.mark.parametrize("common_share", [language_model.COMMON_SHARE, 0.02, 2])
+def test_scores_equal_a_plain_suffix_tree(spark, common_share):
     rng = np.random.default_rng(11)
     phrases = ["a b c", "a b d", "e b f", "g", "c a b c"]
     texts = [" ".join(phrases[k] for k in rng.integers(0, 5, rng.integers(1, 12))) for _ in range(80)] + ["a b new", "", "b"]
@@ -186,7 +187,7 @@ def test_scores_equal_a_plain_suffix_tree(spark):
             own[context], rest[context] = shares, left
     assert {len(c) for c in rest} == {1, 2}
     docs = _docs(spark, texts).withColumn("held_out", F.col("doc_id").isin(*held))
-    for row in language_model.text_scores(docs).collect():
+    for row in language_model.text_scores(docs, common_share).collect():
         line = lines[row.doc_id]
         want = sum(math.log10(share(tuple([".", *line[:at]][-2:]), w)) for at, w in enumerate(line))
         assert row.score == pytest.approx(want)

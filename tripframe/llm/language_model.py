@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.llm.quality import held_out
@@ -22,10 +22,14 @@ LEAST_SHARE = 1e-4
 LEAST_COUNT, DISCOUNT = 2, 0.75
 #: Least gain in nats, over all its occurrences, for which a context is kept.
 LEAST_GAIN = 4.0
+#: Values of tokens, each after its context, that are at least this share of all tokens are
+#: sent to every task: 3 / COMMON_SHARE of them at most, for any corpus.  The rest are joined.
+COMMON_SHARE = 2e-6
 #: Texts of one block are counted together.
 BLOCK_BYTES, BLOCK_TEXTS = 1 << 26, 60_000
 #: Number of the empty context, and key of the end of a text.
 _EMPTY, _END = 0, 1
+_PLACED = ["block", "context", "word", "places", "ids", "sums"]
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,15 +41,17 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return text[order], np.concatenate((words.hash.view(np.int64), np.full(n, _END)))[order]
 
 
-def _runs(keys: np.ndarray, text: np.ndarray, learned: np.ndarray):
-    """For each distinct key: one of its positions, its count in training texts, and
-    the texts it stands in, one entry of two bytes for each occurrence."""
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that puts equal keys side by side, where each distinct key starts in it, and its count."""
     order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    places = pa.Array.from_buffers(pa.binary(), len(first), [
-        None, pa.py_buffer((2 * np.append(first, len(keys))).astype(np.int32)), pa.py_buffer(text[order].astype("<u2"))])
-    return order[first], np.add.reduceat(learned[text[order]].astype(np.int64), first), places
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
+    return order, first, np.diff(first, append=len(keys))
+
+
+def _gram_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A hash of each word after its context."""
+    return (mix(context.astype(np.uint64)) + word.view(np.uint64)).view(np.int64)
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -108,27 +114,63 @@ def _count_pairs(contexts):
     return run
 
 
-def _count(contexts):
-    names = ["block", "context", "word", "learned", "places", "ids"]
+def _count_grams(contexts):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Tokens of training texts after each context of one or two tokens."""
+        for _, text, keys, learned in _blocks(batches):
+            for context in contexts.value.before(keys):
+                use = np.flatnonzero((context != _EMPTY) & learned[text])
+                order, first, counts = _runs(_gram_keys(context[use], keys[use]))
+                at = use[order[first]]
+                yield pa.RecordBatch.from_arrays([pa.array(context[at]), pa.array(keys[at]), pa.array(counts)], ["context", "word", "n"])
+    return run
+
+
+class Common(NamedTuple):
+    """Sorted keys of common words after their contexts, with their values: whether the
+    word is known, and what it adds to the base score and to the score."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> Common:
+        keys = _gram_keys(table.column("context").to_numpy(), table.column("word").to_numpy())
+        order = np.argsort(keys)
+        values = np.array([table.column(c).to_numpy()[order] for c in ("known", "base", "p")], np.float64).reshape(3, -1)
+        return cls(keys[order], np.hstack((values, np.zeros((3, 1)))))  # the last column is for words that aren't common
+
 
+def _add_common(contexts, common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Tokens of a block by context.  One row without a word has the ids."""
-        for part, text, keys, learned in _blocks(batches):
-            block = part.column("row")[0].as_py()
-            one, two = contexts.value.before(keys)
-            for context in (np.zeros_like(one), one, two):
-                use = slice(None) if context is not one and context is not two else np.flatnonzero(context)
-                word, inside = keys[use], context[use]
-                if not len(word):
-                    continue
-                at, counts, places = _runs((mix(inside.astype(np.uint64)) + word.view(np.uint64)), text[use], learned)
-                order = np.argsort(inside[at], kind="stable")
+        """For each block one row with its ids and the sums over common words, and a row
+        for each other word after its context, with the texts it stands in: two bytes
+        for each occurrence."""
+        for part, text, keys, _ in _blocks(batches):
+            block, n = part.column("row")[0].as_py(), len(part)
+            sums = np.zeros((4, n))
+            sums[0] = np.bincount(text, minlength=n)
+            alone = np.full(len(keys), _EMPTY)
+            for context in (alone, *contexts.value.before(keys)):
+                use = np.flatnonzero((context != _EMPTY) | (context is alone))
+                order, first, counts = _runs(_gram_keys(context[use], keys[use]))
+                order = use[order]
+                at = order[first]
+                found = _find(common.value.keys, _gram_keys(context[at], keys[at]))
+                for total, value in zip(sums[1:], common.value.values[:, found]):
+                    if value.any():
+                        total += np.bincount(text[order], weights=np.repeat(value, counts), minlength=n)
+                rare = found < 0
+                places = text[order[np.repeat(rare, counts)]].astype("<u2")
+                ends = np.cumsum(np.append(0, 2 * counts[rare])).astype(np.int32)
+                m = len(ends) - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(pa.scalar(block, pa.int64()), len(at)), pa.array(inside[at][order]), pa.array(word[at][order]),
-                     pa.array(counts[order]), places.take(pa.array(order)), pa.nulls(len(at), pa.list_(pa.int64()))], names)
+                    [pa.repeat(pa.scalar(block, pa.int64()), m), pa.array(context[at][rare]), pa.array(keys[at][rare]),
+                     pa.Array.from_buffers(pa.binary(), m, [None, pa.py_buffer(ends), pa.py_buffer(places)]),
+                     pa.nulls(m, pa.list_(pa.int64())), pa.nulls(m, pa.list_(pa.float64()))], _PLACED)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.array([block]), pa.nulls(1, pa.int64()), pa.array([0]), pa.nulls(1, pa.binary()),
-                 pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64()))], names)
+                [pa.array([block]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
+                 pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())), pa.array([sums.ravel()], pa.list_(pa.float64()))], _PLACED)
     return run
 
 
@@ -149,13 +191,15 @@ def _after(grams: DataFrame, shorter: DataFrame, contexts: DataFrame) -> tuple[D
     kept = saved(rests.where(F.col("gain") + (F.col("total") - F.col("often")) * F.log("rest") >= LEAST_GAIN).select("context", "rest"), "contexts")
     p = F.coalesce(F.col("own") + F.col("rest") * F.col("q"), F.col("q"))
     shares = rows.join(kept, "context", "left").select(
-        "context", "word", p.alias("p"), F.coalesce(F.log10(p / F.col("rest") / F.col("q")), F.lit(0.0)).alias("adds"))
+        "context", "word", "n", p.alias("p"), F.coalesce(F.log10(p / F.col("rest") / F.col("q")), F.lit(0.0)).alias("adds"))
     return shares, kept.join(contexts, "context").select(
         F.col("at_context").alias("context"), F.col("at_word").alias("word"), F.log10("rest").alias("left"))
 
 
 def suffix_tree(grams: DataFrame, contexts: DataFrame, tokens: int, kinds: int) -> DataFrame:
-    """Values whose sums over a text's tokens by context are its log10 probability.
+    """Values whose sums over a text's tokens by context are its log10 probability, but
+    for log10(tokens + kinds + 1) that each token takes away: context, word, n, known, base
+    (the add-one frequency alone) and p.
 
     ``grams`` has the distinct (context, word) with their count ``n``: all tokens in the
     empty context, and those seen ``LEAST_COUNT`` times or more in others.  The root has
@@ -168,31 +212,32 @@ def suffix_tree(grams: DataFrame, contexts: DataFrame, tokens: int, kinds: int)
     one, rest_one = _after(lengths[0], root.select(F.col("context").alias("shorter"), "word", "q"), contexts)
     one = saved(one, "shares")
     two, rest_two = _after(lengths[1], one.select(F.col("context").alias("shorter"), "word", F.col("p").alias("q")), contexts)
-    tokens_alone = root.select("context", "word", F.log10("q").alias("adds"))
-    more = one.union(two).select("context", "word", "adds")
+    alone = F.log10(F.col("n") + 1.0)
+    tokens_alone = root.select("context", "word", "n", F.lit(1).alias("known"), alone.alias("base"), alone.alias("adds"))
+    more = one.union(two).select("context", "word", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "adds")
     return tokens_alone.union(more).join(rest_one.union(rest_two), ["context", "word"], "left").select(
-        "context", "word", (F.col("adds") + F.coalesce("left", F.lit(0.0))).alias("p")).where("p <> 0")
+        "context", "word", "n", "known", "base", (F.col("adds") + F.coalesce("left", F.lit(0.0))).alias("p")).where("known = 1 or p <> 0")
 
 
 def _add_up(size: float):
-    """Token counts and sums over the tokens of each text of a block."""
+    """Token counts and scores of each text of a block."""
     def run(block: pa.Table) -> pa.Table:
-        ids = block.column("ids").drop_null()[0].as_py()
-        totals = np.zeros((4, len(ids)))
-        for batch in block.filter(pc.is_valid(block.column("places"))).to_batches():
+        head = block.filter(block.column("ids").is_valid())
+        ids = head.column("ids")[0].as_py()
+        totals = np.array(head.column("sums")[0].as_py()).reshape(4, len(ids))
+        for batch in block.filter(block.column("places").is_valid()).to_batches():
             places = batch.column("places")
             offsets = np.frombuffer(places.buffers()[1], np.int32)[places.offset:places.offset + len(places) + 1]
             texts = np.frombuffer(places.buffers()[2], "<u2")[offsets[0] // 2:offsets[-1] // 2].astype(np.int64)
-            c = batch.column("c").fill_null(-1).to_numpy()  # null after a context; such a token also has a row without one
-            values = c >= 0, c > 0, np.log10(np.maximum(c + 1, 1) / size) * (c >= 0), batch.column("p").to_numpy()
-            for total, value in zip(totals, values):
-                total += np.bincount(texts, weights=np.repeat(value, np.diff(offsets) // 2), minlength=len(ids))
+            for total, name in zip(totals[1:], ("known", "base", "p")):
+                total += np.bincount(texts, weights=np.repeat(batch.column(name).to_numpy(), np.diff(offsets) // 2), minlength=len(ids))
+        base, score = totals[2:] - totals[0] * np.log10(size)
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_tokens": totals[0].astype(np.int64),
-                         "n_known": totals[1].astype(np.int64), "base_score": totals[2], "score": totals[3]})
+                         "n_known": totals[1].astype(np.int64), "base_score": base, "score": score})
     return run
 
 
-def text_scores(docs: DataFrame) -> DataFrame:
+def text_scores(docs: DataFrame, common_share: float = COMMON_SHARE) -> DataFrame:
     """Score every text by a model learned from the texts that aren't held out.
 
     ``docs`` needs doc_id (long), text and held_out (boolean, null counts as false).
@@ -203,9 +248,10 @@ def text_scores(docs: DataFrame) -> DataFrame:
     tokens).
 
     The frequent contexts are found first, by length, and are few for any corpus; all
-    tokens that follow them are a table that grows with the corpus.  Tokens are counted by block of texts, and values meet the texts again as
-    sums for each of them in a block.  So neither texts nor single occurrences are
-    shuffled, and no word, however common, has more than one row for each block.
+    tokens that follow them are a table that grows with the corpus.  Values of the common
+    ones, at least ``common_share`` of all tokens, go to every task and are summed where the
+    texts are.  The others meet the texts again by block, so neither texts nor common words
+    are shuffled, and no word has more than one row for each block and context.
     Null and blank texts
     have the end only.
     """
@@ -224,16 +270,21 @@ def text_scores(docs: DataFrame) -> DataFrame:
         [(1 + i, 1, _EMPTY, single[k], _EMPTY, k) for i, k in enumerate(known.tokens.tolist())]
         + [(1 + size + i, 2, 1 + k % size, double[k], 1 + k // size, int(known.tokens[k % size])) for i, k in enumerate(known.pairs.tolist())],
         "context long, length int, shorter long, total long, at_context long, at_word long")
-    counted = docs.mapInArrow(_count(spread(known)), "block long, context long, word long, learned long, places binary, ids array<long>")
-    rows = saved(counted.withColumn("n", F.sum("learned").over(Window.partitionBy("context", "word"))).where(
-        (F.col("n") >= LEAST_COUNT) | (F.col("context") == _EMPTY) | F.col("word").isNull()).drop("learned"), "grams")
-    grams = saved(rows.where("word is not null").groupBy("context", "word").agg(F.first("n").alias("n")), "counts")
-    valued = rows.where("word is not null").join(suffix_tree(grams, contexts, tokens, kinds), ["context", "word"]).select(
-        "block", "places", "ids", F.when(F.col("context") == _EMPTY, F.col("n")).alias("c"), "p")
-    heads = rows.where("word is null").select("block", "places", "ids", F.lit(None).cast("long").alias("c"), F.lit(0.0).alias("p"))
-    sums = valued.union(heads).groupBy("block").applyInArrow(
+    known = spread(known)
+    grams = docs.mapInArrow(_count_grams(known), "context long, word long, n long").groupBy("context", "word").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+    grams = saved(grams.union(vocabulary.select(F.lit(_EMPTY).cast("long"), "key", "n")), "counts")
+    values = saved(suffix_tree(grams, contexts, tokens, kinds), "values")
+    is_common = F.col("n") >= common_share * tokens
+    common = spread(Common.of(values.where(is_common).drop("n").toArrow()))
+    placed = saved(docs.mapInArrow(_add_common(known, common),
+                                   "block long, context long, word long, places binary, ids array<long>, sums array<double>"), "places")
+    found = placed.where("word is not null").join(values.where(~is_common), ["context", "word"]).select(
+        "block", "places", "ids", "sums", "known", "base", "p")
+    heads = placed.where("word is null").select("block", "places", "ids", "sums", *[F.lit(0).cast(t) for t in ("int", "double", "double")])
+    scores = found.union(heads).groupBy("block").applyInArrow(
         _add_up(float(tokens + kinds + 1)), "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return sums.withColumn("train_tokens", F.lit(tokens).cast("long"))
+    return scores.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
