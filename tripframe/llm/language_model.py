@@ -26,7 +26,7 @@ LEAST_GAIN = 4.0
 #: sent to every task: 3 / COMMON_SHARE of them at most, for any corpus.  The rest are joined.
 COMMON_SHARE = 2e-6
 #: Texts of one block are counted together.
-BLOCK_BYTES, BLOCK_TEXTS = 1 << 26, 60_000
+BLOCK_BYTES, BLOCK_TEXTS = 1 << 23, 60_000
 #: Number of the empty context, and key of the end of a text.
 _EMPTY, _END = 0, 1
 _PLACED = ["block", "context", "word", "places", "ids", "sums"]
@@ -185,7 +185,7 @@ def _after(grams: DataFrame, shorter: DataFrame, contexts: DataFrame) -> tuple[D
 
     ``shorter`` has the tokens' shares after the contexts without their first token."""
     own = (F.col("n") - DISCOUNT) / F.col("total")
-    rows = grams.join(contexts, "context").join(shorter, ["shorter", "word"]).withColumn("own", own)
+    rows = grams.join(contexts, "context").join(shorter, ["word", "shorter"]).withColumn("own", own)
     rests = rows.groupBy("context").agg((1 - F.sum("own")).alias("rest"), F.first("total").alias("total"), F.sum("n").alias("often"),
                                         F.sum(F.col("n") * F.log(F.col("own") / F.col("q"))).alias("gain"))
     kept = saved(rests.where(F.col("gain") + (F.col("total") - F.col("often")) * F.log("rest") >= LEAST_GAIN).select("context", "rest"), "contexts")
@@ -215,17 +215,16 @@ def suffix_tree(grams: DataFrame, contexts: DataFrame, tokens: int, kinds: int)
     alone = F.log10(F.col("n") + 1.0)
     tokens_alone = root.select("context", "word", "n", F.lit(1).alias("known"), alone.alias("base"), alone.alias("adds"))
     more = one.union(two).select("context", "word", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "adds")
-    return tokens_alone.union(more).join(rest_one.union(rest_two), ["context", "word"], "left").select(
+    return tokens_alone.union(more).join(rest_one.union(rest_two), ["word", "context"], "left").select(
         "context", "word", "n", "known", "base", (F.col("adds") + F.coalesce("left", F.lit(0.0))).alias("p")).where("known = 1 or p <> 0")
 
 
 def _add_up(size: float):
     """Token counts and scores of each text of a block."""
-    def run(block: pa.Table) -> pa.Table:
-        head = block.filter(block.column("ids").is_valid())
+    def run(head: pa.Table, others: pa.Table) -> pa.Table:
         ids = head.column("ids")[0].as_py()
         totals = np.array(head.column("sums")[0].as_py()).reshape(4, len(ids))
-        for batch in block.filter(block.column("places").is_valid()).to_batches():
+        for batch in others.to_batches():
             places = batch.column("places")
             offsets = np.frombuffer(places.buffers()[1], np.int32)[places.offset:places.offset + len(places) + 1]
             texts = np.frombuffer(places.buffers()[2], "<u2")[offsets[0] // 2:offsets[-1] // 2].astype(np.int64)
@@ -279,10 +278,10 @@ def text_scores(docs: DataFrame, common_share: float = COMMON_SHARE) -> DataFram
     common = spread(Common.of(values.where(is_common).drop("n").toArrow()))
     placed = saved(docs.mapInArrow(_add_common(known, common),
                                    "block long, context long, word long, places binary, ids array<long>, sums array<double>"), "places")
-    found = placed.where("word is not null").join(values.where(~is_common), ["context", "word"]).select(
-        "block", "places", "ids", "sums", "known", "base", "p")
-    heads = placed.where("word is null").select("block", "places", "ids", "sums", *[F.lit(0).cast(t) for t in ("int", "double", "double")])
-    scores = found.union(heads).groupBy("block").applyInArrow(
+    others = placed.where("word is not null").select("block", "context", "word", "places").join(
+        values.where(~is_common), ["word", "context"]).select("block", "places", "known", "base", "p")
+    heads = placed.where("word is null").select(F.col("block").alias("head"), "ids", "sums")
+    scores = heads.groupBy("head").cogroup(others.groupBy("block")).applyInArrow(
         _add_up(float(tokens + kinds + 1)), "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scores.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
