@@ -29,7 +29,9 @@ COMMON_SHARE = 2e-6
 BLOCK_BYTES, BLOCK_TEXTS = 1 << 23, 60_000
 #: Number of the empty context, and key of the end of a text.
 _EMPTY, _END = 0, 1
-_PLACED = ["block", "context", "word", "places", "ids", "sums"]
+_PLACED = ["block", "context", "word", "places"]
+#: Stands for the context in the row that has a block's ids and sums.
+_HEAD = -1
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,11 +168,10 @@ def _add_common(contexts, common):
                 m = len(ends) - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.repeat(pa.scalar(block, pa.int64()), m), pa.array(context[at][rare]), pa.array(keys[at][rare]),
-                     pa.Array.from_buffers(pa.binary(), m, [None, pa.py_buffer(ends), pa.py_buffer(places)]),
-                     pa.nulls(m, pa.list_(pa.int64())), pa.nulls(m, pa.list_(pa.float64()))], _PLACED)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
-                 pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())), pa.array([sums.ravel()], pa.list_(pa.float64()))], _PLACED)
+                     pa.Array.from_buffers(pa.binary(), m, [None, pa.py_buffer(ends), pa.py_buffer(places)])], _PLACED)
+            ids = part.column("doc_id")
+            head = np.vstack((ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False), sums.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([_HEAD]), pa.array([block]), pa.array([head.tobytes()])], _PLACED)
     return run
 
 
@@ -221,17 +222,18 @@ def suffix_tree(grams: DataFrame, contexts: DataFrame, tokens: int, kinds: int)
 
 def _add_up(size: float):
     """Token counts and scores of each text of a block."""
-    def run(head: pa.Table, others: pa.Table) -> pa.Table:
-        ids = head.column("ids")[0].as_py()
-        totals = np.array(head.column("sums")[0].as_py()).reshape(4, len(ids))
-        for batch in others.to_batches():
-            places = batch.column("places")
+    def run(block: pa.Table) -> pa.Table:
+        head = np.frombuffer(block.filter(block.column("n").is_null()).column("places")[0].as_py(), np.int64).reshape(6, -1)
+        totals = head[2:].view(np.float64).copy()
+        for batch in block.filter(block.column("n").is_valid()).to_batches():
+            places, n = batch.column("places"), batch.column("n").to_numpy()
             offsets = np.frombuffer(places.buffers()[1], np.int32)[places.offset:places.offset + len(places) + 1]
             texts = np.frombuffer(places.buffers()[2], "<u2")[offsets[0] // 2:offsets[-1] // 2].astype(np.int64)
-            for total, name in zip(totals[1:], ("known", "base", "p")):
-                total += np.bincount(texts, weights=np.repeat(batch.column(name).to_numpy(), np.diff(offsets) // 2), minlength=len(ids))
+            base = np.log10(n + 1.0)
+            for total, value in zip(totals[1:], (n > 0, base, base + batch.column("more").to_numpy())):
+                total += np.bincount(texts, weights=np.repeat(value, np.diff(offsets) // 2), minlength=len(total))
         base, score = totals[2:] - totals[0] * np.log10(size)
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_tokens": totals[0].astype(np.int64),
+        return pa.table({"doc_id": pa.array(head[0], mask=head[1].astype(bool)), "n_tokens": totals[0].astype(np.int64),
                          "n_known": totals[1].astype(np.int64), "base_score": base, "score": score})
     return run
 
@@ -276,12 +278,11 @@ def text_scores(docs: DataFrame, common_share: float = COMMON_SHARE) -> DataFram
     values = saved(suffix_tree(grams, contexts, tokens, kinds), "values")
     is_common = F.col("n") >= common_share * tokens
     common = spread(Common.of(values.where(is_common).drop("n").toArrow()))
-    placed = saved(docs.mapInArrow(_add_common(known, common),
-                                   "block long, context long, word long, places binary, ids array<long>, sums array<double>"), "places")
-    others = placed.where("word is not null").select("block", "context", "word", "places").join(
-        values.where(~is_common), ["word", "context"]).select("block", "places", "known", "base", "p")
-    heads = placed.where("word is null").select(F.col("block").alias("head"), "ids", "sums")
-    scores = heads.groupBy("head").cogroup(others.groupBy("block")).applyInArrow(
+    rare = values.where(~is_common).select("context", "word", (F.col("n") * F.col("known")).alias("n"),
+                                           (F.col("p") - F.col("base")).cast("float").alias("more"))
+    placed = docs.mapInArrow(_add_common(known, common), "block long, context long, word long, places binary").join(
+        rare, ["word", "context"], "left").where((F.col("context") == _HEAD) | F.col("n").isNotNull())
+    scores = placed.select("block", "places", "n", "more").groupBy("block").applyInArrow(
         _add_up(float(tokens + kinds + 1)), "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scores.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
