@@ -34,11 +34,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates (five-word shingles, 0.8),
-    the one with the smallest id.  Repeated rows of that document count once."""
+    the one with the smallest id.  Repeated rows of that document count once.
+
+    Groups are told apart by their root: an id may be null or stand for different texts."""
     groups = near_duplicates(docs)
     ids = F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("no_id"), "text_key")
     kept = groups.where("kept").withColumn("key", ids).groupBy(
-        "component_id", F.when(F.col("n_shingles") == 0, F.col("text_key")).alias("blank")).agg(F.min("key").alias("key")).select("key").distinct()
+        "root", F.when(F.col("root").isNull(), F.col("key")).alias("blank")).agg(F.min("key").alias("key")).select("key").distinct()
     return docs.withColumn("text_key", F.xxhash64("text")).withColumn("key", ids).join(kept, "key", "left_semi").dropDuplicates(
         ["key"]).select(*COLUMNS)
 

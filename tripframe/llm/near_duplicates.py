@@ -134,8 +134,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
     Returns a row for each input row: doc_id, text_key (a hash of the text),
-    n_shingles, component_id (the smallest doc_id of the group) and kept (whether
-    the row has that id).
+    n_shingles, component_id (the smallest doc_id of the group), kept (whether
+    the row has that id) and root (a key that only the group's rows have, as ids may
+    be null or shared by different texts; null without shingles).
 
     Texts with equal sets become one node first, so copies cost nothing later.
     Nodes that share a band are candidates.  First each bucket's members are compared
@@ -186,11 +187,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     names = _labelled(full.groupBy("set_key").agg(F.min("doc_id").alias("low_id")), groups)
     roots = names.groupBy("root").agg(F.min("low_id").alias("component_id"))
-    named = names.join(roots, "root").select("set_key", "component_id")
+    named = names.join(roots, "root").select("set_key", "component_id", "root")
     out = rows.drop("bands").join(named, "set_key", "left").withColumn(
         "component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
     return out.select("doc_id", "text_key", "n_shingles", "component_id",
-                      F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+                      F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "root")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
