@@ -136,6 +136,25 @@ def test_main_text_of_pages(spark):
     assert [texts[i] for i in (2, 3, 4)] == ["", "", ""] and texts[5] == "only text"
 
 
+@pytest.mark.parametrize("main", ["article", "main", "div"])
+@pytest.mark.parametrize("body, wrapper", [("", "page"), ("has-sidebar", "x"), ("", "with-sidebar comments-open"), ("ads", "site banner")])
+def test_names_around_the_whole_page_keep_its_text(spark, main, body, wrapper):
+    text = " ".join(f"word{i}" for i in range(60))
+    page = (f"<body class='{body}'><a>skip</a><div id='{wrapper}'><nav>menu one</nav><{main}><p>{text}</p></{main}>"
+            "<div class='sidebar'>other things</div></div><footer>foot</footer></body>")
+    weights = html_text.learn_weights(spark.createDataFrame([(page,)], "html string"))
+    assert html_text.main_text(page, weights).split("\n")[-1].endswith(text)
+    assert "other" not in html_text.main_text(page, weights)
+
+
+def test_learned_counts_outweigh_the_start_value_of_a_name(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    page = f"<body><article><div class='social'>{text}</div></article><div class='share'>{text}</div></body>"
+    weights = html_text.learn_weights(spark.createDataFrame([(page,)] * 50, "html string"))
+    assert weights[".social"] > 0 > html_text.START >= weights[".share"] and weights[".ads"] == html_text.START
+    assert html_text.main_text(page, weights) == text
+
+
 def test_base_scores_and_blank_texts(spark):
     docs = _docs(spark, ["a b a", "b c", *ODD]).withColumn("held_out", F.col("doc_id") == 1)
     words = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower()) + ["\n"] for r in docs.collect() if r.doc_id != 8}

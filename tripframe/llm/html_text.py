@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from math import tanh
 from zlib import crc32
 
 import numpy as np
@@ -24,41 +25,82 @@ HOLDERS = frozenset("article aside body button details dialog div dl fieldset fi
 #: Elements and names that mark other parts than the main text before anything is learned.
 AROUND = frozenset("aside button dialog footer form header menu nav select ad ads advert advertisement banner comment comments cookie "
                    "newsletter notice promo related respond share sidebar social sponsored".split())
-#: Class names and ids are told apart by so many numbers, which bounds the table of weights.
-BUCKETS = 4096
+#: Other class names and ids are told apart by so many numbers, which bounds the table of weights.
+BUCKETS = 1 << 18
+#: Names in AROUND start with this weight, as if it came from so many words.
+START, START_WORDS = -4.0, 100
 #: What a tag costs where holders speak for the main text, and elsewhere, against
 #: about 1 for a word in the main text.
 TAG_COSTS = 0.05, 1.0
 
 
-def _feature(name: str) -> str:
-    return f"#{crc32(name.encode()) % BUCKETS}"
+class Holder:
+    """An open element of ``HOLDERS`` with its class names and ids, and the one around it."""
 
+    __slots__ = ("outer", "tag", "names", "words", "value", "speaks", "vetoed")
+
+    def __init__(self, outer: Holder | None, tag: str, names: tuple[str, ...]):
+        self.outer, self.tag, self.names, self.words = outer, tag, names, 0
 
-def _holder(tag: str, attributes: str) -> tuple[str, ...]:
-    names = {n for m in _NAMES.finditer(attributes) for n in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if n}
-    return (tag, *sorted(map(_feature, names)))
+
+def _feature(name: str) -> str:
+    return f".{name}" if name in AROUND else f"#{crc32(name.encode()) % BUCKETS}"
 
 
-def read_pieces(page: str) -> Iterator[tuple[str, str, tuple]]:
-    """Tags and texts of a page in order: tag name ("" for text), text, and the
-    enclosing holders, each with the numbers of its class names and ids."""
-    open_holders: list[tuple[str, ...]] = []
-    around: tuple = ()
+def _names(attributes: str) -> tuple[str, ...]:
+    names = {n for m in _NAMES.finditer(attributes) for n in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if n}
+    return tuple(sorted(set(map(_feature, names))))
+
+
+def _drop_frame_names(holders: list[Holder], loose: int) -> None:
+    """Forget the names of holders that frame the main text: they tell what else is
+    there, as in ``<body class="has-sidebar">``.
+
+    These are ``body``, and the main element with all around it: ``main``, or an
+    ``article`` with over half of the words.  Without one, all that hold over nine tenths
+    of the words count.  Words in elements such as ``nav`` are left out; ``loose`` words
+    are in no holder."""
+    for holder in reversed(holders):
+        if holder.outer and holder.tag not in AROUND:
+            holder.outer.words += holder.words
+    total = loose + sum(h.words for h in holders if not h.outer and h.tag not in AROUND)
+    named = [h for h in holders if h.tag == "main" or h.tag == "article" and 2 * h.words > total]
+    frame = max(named, key=lambda h: h.words, default=None)
+    for holder in holders:
+        if holder.tag == "body" or frame is None and 10 * holder.words > 9 * total:
+            holder.names = ()
+    while frame:
+        frame.names, frame = (), frame.outer
+
+
+def read_pieces(page: str) -> tuple[list[tuple[str, str, int, Holder | None]], list[Holder]]:
+    """Tags and texts of a page in order: tag name ("" for text), text, its number of
+    words, and the innermost holder; and all holders, outer ones first."""
+    pieces, holders = [], []
+    inner: Holder | None = None
+    loose = 0
     for piece in _PIECE.finditer(page):
         if piece[5]:
-            yield "", piece[5], around
+            n = len(piece[5].split())
+            if inner:
+                inner.words += n
+            else:
+                loose += n
+            pieces.append(("", piece[5], n, inner))
         elif piece[3]:
             tag = piece[3].lower()
             if tag in HOLDERS:
                 if piece[2]:
-                    at = next((i for i in reversed(range(len(open_holders))) if open_holders[i][0] == tag), None)
-                    if at is not None:
-                        del open_holders[at:]
+                    closed = inner
+                    while closed and closed.tag != tag:
+                        closed = closed.outer
+                    inner = closed.outer if closed else inner
                 else:
-                    open_holders.append(_holder(tag, piece[4]))
-                around = tuple(open_holders)
-            yield tag, "", around
+                    inner = Holder(inner, tag, _names(piece[4]))
+                    holders.append(inner)
+            pieces.append((tag, "", 0, inner))
+    _drop_frame_names(holders, loose)
+    return pieces, holders
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,12 +110,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in batch.column("html").to_pylist():
             if not page or not re.search(r"<(?:article|main)\b", page, re.I):
                 continue
-            for tag, text, around in read_pieces(page):
-                if tag or not around:
+            for tag, _, n, inner in read_pieces(page)[0]:
+                if tag or not n or not inner:
                     continue
-                inside = any(h[0] in ("article", "main") for h in around) and not any(h[0] in AROUND for h in around)
-                for feature in {f for holder in around for f in holder}:
-                    counts.setdefault(feature, [0, 0])[inside] += len(text.split())
+                tags, features = set(), set()
+                while inner:
+                    tags.add(inner.tag)
+                    features.update(inner.names)
+                    inner = inner.outer
+                inside = not tags.isdisjoint(("article", "main")) and tags.isdisjoint(AROUND)
+                for feature in tags | features:
+                    counts.setdefault(feature, [0, 0])[inside] += n
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array([c[1] for c in counts.values()], pa.int64()),
                                           pa.array([c[0] for c in counts.values()], pa.int64())], ["feature", "inside", "outside"])
 
@@ -81,15 +128,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_weights(pages: DataFrame) -> dict[str, float]:
     """Log-odds of the main text for each kind of holder, from all pages whose
     markup names the main element (``article`` or ``main``); these are the labelled
-    pages.  Names known to mark other parts start with a low value."""
+    pages.  Elements known to mark other parts never weigh more than ``START``; such
+    class names and ids start there, and what is learned can outweigh it."""
     rows = pages.select(F.col("html").cast("string").alias("html")).mapInArrow(
         _count, "feature string, inside long, outside long").groupBy("feature").agg(
         F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()
     total = {r.feature: (r.inside, r.outside) for r in rows}
     inside, outside = total.get("body", (1, 1))
-    weights = {f: -4.0 for f in [*(HOLDERS & AROUND), *map(_feature, AROUND)]}
+    weights = {f: START for f in [*(HOLDERS & AROUND), *map(_feature, AROUND)]}
+    share = (inside + 1) / (inside + outside + 2)
     for feature, (a, b) in total.items():
-        if feature != "body":
+        if feature.startswith("."):
+            a, b = a + START_WORDS * share * np.exp(START), b + START_WORDS * (1 - share)
+            weights[feature] = float(np.clip(np.log(a / b) - np.log(share / (1 - share)), -6, 6))
+        elif feature != "body":
             learned = float(np.clip(np.log((a + 1) / (inside + 2)) - np.log((b + 1) / (outside + 2)), -6, 6))
             weights[feature] = min(learned, weights[feature]) if feature in weights else learned
     return weights
@@ -102,16 +154,19 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     they speak against it; each tag costs ``TAG_COSTS``.  One scan finds the region of
     the largest sum.  Texts of negative score within it are left out."""
     pieces, best, start, total, top = [], (0, 0), 0, 0.0, 0.0
-    cache: dict[tuple, float] = {}
-    for tag, text, around in read_pieces(page or ""):
-        value = cache.get(around)
-        if value is None:
-            speaks = [sum(weights.get(f, 0.0) for f in holder) for holder in around]
-            value = cache[around] = float(np.tanh(1 + sum(speaks))) if min(speaks, default=0) > -2 else -1.0
+    found, holders = read_pieces(page or "")
+    for holder in holders:
+        own = weights.get(holder.tag, 0.0) + sum(weights.get(f, 0.0) for f in holder.names)
+        outer = holder.outer
+        holder.speaks = own + (outer.speaks if outer else 0.0)
+        holder.vetoed = own <= -2 or bool(outer and outer.vetoed)
+        holder.value = -1.0 if holder.vetoed else tanh(1 + holder.speaks)
+    for tag, text, n, inner in found:
+        value = inner.value if inner else tanh(1)
         if tag:
             score = -TAG_COSTS[value <= 0]
         else:
-            score = value * len(text.split())
+            score = value * n
             text = text if value > 0 else ""
         pieces.append((tag, text))
         if total <= 0:
