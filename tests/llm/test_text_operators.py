@@ -212,6 +212,13 @@ def test_scores_equal_a_plain_suffix_tree(spark, common_share):
         assert row.score == pytest.approx(want)
 
 
+def test_rare_contexts_of_a_large_corpus_are_kept(spark):
+    texts = ["a b c d e " * 8000, "rare pair", "rare pair", "rare pair"]
+    docs = _docs(spark, texts).withColumn("held_out", F.col("doc_id") == 3)
+    row = language_model.text_scores(docs).where("doc_id = 3").first()
+    assert row.train_tokens > 40_000 and row.score > row.base_score + 6
+
+
 def test_quality_is_learned_from_pairs(spark):
     good = [f"Plain words number {i} in a sentence." for i in range(40)]
     bad = [f"JUNK!! {i}### WORDS*** AGAIN%%%" for i in range(40)]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,9 @@ from tripframe.llm.quality import held_out
 from tripframe.llm.storage import saved
 from tripframe.llm.words import buffers, find_words, mix
 
-#: Contexts are the empty one, tokens and pairs of tokens that are at least this share of
-#: all tokens, so there are at most 2 / LEAST_SHARE of them for any corpus.
-LEAST_SHARE = 1e-4
 #: A token enters a context's distribution once it has followed so often; each such
-#: count is lowered by DISCOUNT, which leaves weight for the shorter context.
+#: count is lowered by DISCOUNT, which leaves weight for the shorter context.  A context
+#: seen less often has no such token, so all others are tested.
 LEAST_COUNT, DISCOUNT = 2, 0.75
 #: Least gain in nats, over all its occurrences, for which a context is kept.
 LEAST_GAIN = 4.0
@@ -27,11 +27,12 @@ LEAST_GAIN = 4.0
 COMMON_SHARE = 2e-6
 #: Texts of one block are counted together.
 BLOCK_BYTES, BLOCK_TEXTS = 1 << 23, 60_000
-#: Number of the empty context, and key of the end of a text.
+#: Bits of a filter and of each of its slices.
+FILTER_BITS, SLICE_BITS = 1 << 28, 1 << 20
+#: Key of the empty context, and of the end of a text.
 _EMPTY, _END = 0, 1
-_PLACED = ["block", "context", "word", "places"]
-#: Stands for the context in the row that has a block's ids and sums.
-_HEAD = -1
+#: ``head`` marks the row that has a block's ids and sums.
+_PLACED = ["block", "key", "head", "places"]
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +53,7 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _gram_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """A hash of each word after its context."""
+    """A hash of each word after its context, which is also the key of both as a context."""
     return (mix(context.astype(np.uint64)) + word.view(np.uint64)).view(np.int64)
 
 
@@ -62,27 +63,46 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(np.append(table, 0)[at] == keys, at, -1) if len(table) else np.full(len(keys), -1)
 
 
-class Contexts:
-    """Numbers of the frequent tokens and, once they are known, pairs as contexts.
+def _contexts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts of no, one and two tokens before each token; an end only stands
+    first in them, and ``_EMPTY`` is where there is no such context."""
+    last = np.concatenate(([_END], keys[:-1]))
+    none = np.full(len(keys), _EMPTY)
+    one = _gram_keys(none, last)
+    return none, one, np.where(last == _END, _EMPTY, _gram_keys(np.concatenate(([_EMPTY], one[:-1])), last))
 
-    Context 1 + i is the i-th token; those of the pairs follow."""
 
-    def __init__(self, tokens: np.ndarray, pairs: np.ndarray):
-        self.tokens, self.pairs = np.sort(tokens), np.sort(pairs)
+def _may_have(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether a filter may have the keys: true for all it has and a few others."""
+    at = keys & (FILTER_BITS - 1)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
-    def pair_keys(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """A number for each two tokens in a row, -1 where one isn't frequent or a
-        text ends between them."""
-        return np.where((first >= 0) & (second >= 0), first * len(self.tokens) + second, -1)
 
-    def before(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The contexts of one and of two tokens before each token; 0 for none."""
-        places = _find(self.tokens, keys)
-        last = np.concatenate((_find(self.tokens, np.array([_END])), places[:-1]))
-        pairs = self.pair_keys(np.concatenate(([-1], last[:-1])), last)
-        pairs[np.concatenate(([True], keys[:-1] == _END))] = -1
-        found = _find(self.pairs, pairs)
-        return last + 1, np.where((pairs >= 0) & (found >= 0), found + 1 + len(self.tokens), _EMPTY)
+def _set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for batch in batches:
+        at = batch.column("key").to_numpy() & (FILTER_BITS - 1)
+        np.bitwise_or.at(bits, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
+    for i, part in enumerate(bits.reshape(-1, SLICE_BITS // 8)):
+        if part.any():
+            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([zlib.compress(part, 1)])], ["slice", "bits"])
+
+
+def _merge_bits(parts: pa.Table) -> pa.Table:
+    bits = np.zeros(SLICE_BITS // 8, np.uint8)
+    for part in parts.column("bits"):
+        bits |= np.frombuffer(zlib.decompress(part.as_py()), np.uint8)
+    return pa.table({"slice": parts.column("slice")[:1], "bits": pa.array([bits.tobytes()])})
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A filter of the column ``key``, of one size for any corpus.  It only spares rows that
+    a later count or join would drop; as it fills up, it spares fewer."""
+    bits = np.zeros((FILTER_BITS // SLICE_BITS, SLICE_BITS // 8), np.uint8)
+    schema = "slice long, bits binary"
+    for row in keys.select("key").mapInArrow(_set_bits, schema).groupBy("slice").applyInArrow(_merge_bits, schema).collect():
+        bits[row.slice] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
@@ -105,27 +125,31 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(counts)], ["key", "n"])
 
 
-def _count_pairs(contexts):
+def _count_grams(length: int, often):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Tokens of training texts after each context of ``length`` tokens, where the context
+        and the token after the shorter context may both have been seen ``LEAST_COUNT`` times."""
         for _, text, keys, learned in _blocks(batches):
-            last = contexts.value.before(keys)[0] - 1
-            second = np.where(keys == _END, -1, _find(contexts.value.tokens, keys))
-            pairs = contexts.value.pair_keys(last, second)
-            distinct, counts = np.unique(pairs[(pairs >= 0) & learned[text]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(counts)], ["key", "n"])
+            contexts = _contexts(keys)
+            context = contexts[length]
+            use = np.flatnonzero((context != _EMPTY) & learned[text] & _may_have(often.value, context)
+                                 & _may_have(often.value, _gram_keys(contexts[length - 1], keys)))
+            order, first, counts = _runs(_gram_keys(context[use], keys[use]))
+            at = use[order[first]]
+            yield pa.RecordBatch.from_arrays([pa.array(context[at]), pa.array(keys[at]), pa.array(counts)], ["context", "word", "n"])
     return run
 
 
-def _count_grams(contexts):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Tokens of training texts after each context of one or two tokens."""
-        for _, text, keys, learned in _blocks(batches):
-            for context in contexts.value.before(keys):
-                use = np.flatnonzero((context != _EMPTY) & learned[text])
-                order, first, counts = _runs(_gram_keys(context[use], keys[use]))
-                at = use[order[first]]
-                yield pa.RecordBatch.from_arrays([pa.array(context[at]), pa.array(keys[at]), pa.array(counts)], ["context", "word", "n"])
-    return run
+def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of each word after its context, and alone."""
+    for batch in batches:
+        context, word = (batch.column(c).to_numpy() for c in ("context", "word"))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_gram_keys(context, word)), pa.array(_gram_keys(np.full(len(word), _EMPTY), word))],
+                                         ["context", "word", "n", "key", "alone"])
+
+
+def _keyed(grams: DataFrame, name: str) -> DataFrame:
+    return saved(grams.select("context", "word", "n").mapInArrow(_add_keys, "context long, word long, n long, key long, alone long"), name)
 
 
 class Common(NamedTuple):
@@ -137,95 +161,92 @@ class Common(NamedTuple):
 
     @classmethod
     def of(cls, table: pa.Table) -> Common:
-        keys = _gram_keys(table.column("context").to_numpy(), table.column("word").to_numpy())
+        keys = table.column("key").to_numpy()
         order = np.argsort(keys)
         values = np.array([table.column(c).to_numpy()[order] for c in ("known", "base", "p")], np.float64).reshape(3, -1)
         return cls(keys[order], np.hstack((values, np.zeros((3, 1)))))  # the last column is for words that aren't common
 
 
-def _add_common(contexts, common):
+def _add_common(common, others):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each block one row with its ids and the sums over common words, and a row
-        for each other word after its context, with the texts it stands in: two bytes
-        for each occurrence."""
+        for each other word after its context that may have a value, with the texts it
+        stands in: two bytes for each occurrence."""
         for part, text, keys, _ in _blocks(batches):
             block, n = part.column("row")[0].as_py(), len(part)
             sums = np.zeros((4, n))
             sums[0] = np.bincount(text, minlength=n)
-            alone = np.full(len(keys), _EMPTY)
-            for context in (alone, *contexts.value.before(keys)):
-                use = np.flatnonzero((context != _EMPTY) | (context is alone))
-                order, first, counts = _runs(_gram_keys(context[use], keys[use]))
+            for length, context in enumerate(_contexts(keys)):
+                use = np.flatnonzero((context != _EMPTY) | (length == 0))
+                grams = _gram_keys(context[use], keys[use])
+                order, first, counts = _runs(grams)
+                distinct = grams[order[first]]
                 order = use[order]
-                at = order[first]
-                found = _find(common.value.keys, _gram_keys(context[at], keys[at]))
+                found = _find(common.value.keys, distinct)
                 for total, value in zip(sums[1:], common.value.values[:, found]):
                     if value.any():
                         total += np.bincount(text[order], weights=np.repeat(value, counts), minlength=n)
-                rare = found < 0
+                rare = (found < 0) & _may_have(others.value, distinct)
                 places = text[order[np.repeat(rare, counts)]].astype("<u2")
                 ends = np.cumsum(np.append(0, 2 * counts[rare])).astype(np.int32)
                 m = len(ends) - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(pa.scalar(block, pa.int64()), m), pa.array(context[at][rare]), pa.array(keys[at][rare]),
+                    [pa.repeat(pa.scalar(block, pa.int64()), m), pa.array(distinct[rare]), pa.repeat(False, m),
                      pa.Array.from_buffers(pa.binary(), m, [None, pa.py_buffer(ends), pa.py_buffer(places)])], _PLACED)
             ids = part.column("doc_id")
             head = np.vstack((ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False), sums.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([_HEAD]), pa.array([block]), pa.array([head.tobytes()])], _PLACED)
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([block]), pa.array([True]), pa.array([head.tobytes()])], _PLACED)
     return run
 
 
-def _frequent(counts: DataFrame, tokens: int) -> dict[int, int]:
-    """Keys that are at least LEAST_SHARE of all tokens: 1 / LEAST_SHARE at most."""
-    return {r.key: r.n for r in counts.where((F.col("n") >= LEAST_SHARE * tokens) & (F.col("n") >= LEAST_COUNT)).collect()}
-
-
 def _after(grams: DataFrame, shorter: DataFrame, contexts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distributions of the contexts of one length: the share ``p`` of each token and how
-    much that ``adds`` to its log10 probability, and the weight left to others, ``rest``.
+    much that ``adds`` to its log10 probability, and the weight ``left`` to others.
 
     ``shorter`` has the tokens' shares after the contexts without their first token."""
     own = (F.col("n") - DISCOUNT) / F.col("total")
-    rows = grams.join(contexts, "context").join(shorter, ["word", "shorter"]).withColumn("own", own)
+    rows = saved(grams.join(contexts, "context").join(shorter, ["word", "shorter"]).select("key", "context", "word", "n", "total", "q", own.alias("own")), "followers")
     rests = rows.groupBy("context").agg((1 - F.sum("own")).alias("rest"), F.first("total").alias("total"), F.sum("n").alias("often"),
                                         F.sum(F.col("n") * F.log(F.col("own") / F.col("q"))).alias("gain"))
     kept = saved(rests.where(F.col("gain") + (F.col("total") - F.col("often")) * F.log("rest") >= LEAST_GAIN).select("context", "rest"), "contexts")
     p = F.coalesce(F.col("own") + F.col("rest") * F.col("q"), F.col("q"))
     shares = rows.join(kept, "context", "left").select(
-        "context", "word", "n", p.alias("p"), F.coalesce(F.log10(p / F.col("rest") / F.col("q")), F.lit(0.0)).alias("adds"))
-    return shares, kept.join(contexts, "context").select(
-        F.col("at_context").alias("context"), F.col("at_word").alias("word"), F.log10("rest").alias("left"))
+        "key", "context", "word", "n", p.alias("p"), F.coalesce(F.log10(p / F.col("rest") / F.col("q")), F.lit(0.0)).alias("adds"))
+    return shares, kept.select(F.col("context").alias("key"), F.log10("rest").alias("left"))
 
 
-def suffix_tree(grams: DataFrame, contexts: DataFrame, tokens: int, kinds: int) -> DataFrame:
+def suffix_tree(root: DataFrame, pairs: DataFrame, triples: DataFrame, tokens: int, kinds: int) -> DataFrame:
     """Values whose sums over a text's tokens by context are its log10 probability, but
-    for log10(tokens + kinds + 1) that each token takes away: context, word, n, known, base
+    for log10(tokens + kinds + 1) that each token takes away: key, n, known, base
     (the add-one frequency alone) and p.
 
-    ``grams`` has the distinct (context, word) with their count ``n``: all tokens in the
-    empty context, and those seen ``LEAST_COUNT`` times or more in others.  The root has
-    add-one frequencies.  A context is kept if what follows it diverges so far from what
-    follows the shorter one that its occurrences gain ``LEAST_GAIN`` nats.  The weight that
-    discounts leave in it goes to the shorter context's distribution: it counts with the
-    token that completes the context, and a token's own share adds what it changes."""
-    root = grams.where(F.col("context") == _EMPTY).withColumn("q", (F.col("n") + 1) / F.lit(float(tokens + kinds + 1)))
-    lengths = [grams.join(contexts.where(F.col("length") == k).select("context"), "context") for k in (1, 2)]
-    one, rest_one = _after(lengths[0], root.select(F.col("context").alias("shorter"), "word", "q"), contexts)
+    The tables have the distinct (context, word) with their count ``n`` and keys: all tokens
+    in the empty context, and those seen ``LEAST_COUNT`` times or more after one and two
+    tokens.  The root has add-one frequencies.  A context is kept if what follows it
+    diverges so far from what follows the shorter one that its occurrences gain
+    ``LEAST_GAIN`` nats.  The weight that discounts leave in it goes to the shorter context's
+    distribution: it counts with the token that completes the context, and a token's own
+    share adds what it changes."""
+    q = (F.col("n") + 1) / F.lit(float(tokens + kinds + 1))
+    total = F.col("n").alias("total")
+    often = root.where(F.col("n") >= LEAST_COUNT).select(F.col("key").alias("context"), total, F.lit(_EMPTY).cast("long").alias("shorter"))
+    one, rest_one = _after(pairs, root.select(F.col("context").alias("shorter"), "word", q.alias("q")), often)
     one = saved(one, "shares")
-    two, rest_two = _after(lengths[1], one.select(F.col("context").alias("shorter"), "word", F.col("p").alias("q")), contexts)
+    often = pairs.where(F.col("word") != _END).select(F.col("key").alias("context"), total, F.col("alone").alias("shorter"))
+    two, rest_two = _after(triples, one.select(F.col("context").alias("shorter"), "word", F.col("p").alias("q")), often)
     alone = F.log10(F.col("n") + 1.0)
-    tokens_alone = root.select("context", "word", "n", F.lit(1).alias("known"), alone.alias("base"), alone.alias("adds"))
-    more = one.union(two).select("context", "word", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "adds")
-    return tokens_alone.union(more).join(rest_one.union(rest_two), ["word", "context"], "left").select(
-        "context", "word", "n", "known", "base", (F.col("adds") + F.coalesce("left", F.lit(0.0))).alias("p")).where("known = 1 or p <> 0")
+    tokens_alone = root.select("key", "n", F.lit(1).alias("known"), alone.alias("base"), alone.alias("adds"))
+    more = one.union(two).select("key", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "adds")
+    return tokens_alone.union(more).join(rest_one.union(rest_two), "key", "left").select(
+        "key", "n", "known", "base", (F.col("adds") + F.coalesce("left", F.lit(0.0))).alias("p")).where("known = 1 or p <> 0")
 
 
 def _add_up(size: float):
     """Token counts and scores of each text of a block."""
     def run(block: pa.Table) -> pa.Table:
-        head = np.frombuffer(block.filter(block.column("n").is_null()).column("places")[0].as_py(), np.int64).reshape(6, -1)
+        head = np.frombuffer(block.filter(block.column("head")).column("places")[0].as_py(), np.int64).reshape(6, -1)
         totals = head[2:].view(np.float64).copy()
-        for batch in block.filter(block.column("n").is_valid()).to_batches():
+        for batch in block.filter(pc.invert(block.column("head"))).to_batches():
             places, n = batch.column("places"), batch.column("n").to_numpy()
             offsets = np.frombuffer(places.buffers()[1], np.int32)[places.offset:places.offset + len(places) + 1]
             texts = np.frombuffer(places.buffers()[2], "<u2")[offsets[0] // 2:offsets[-1] // 2].astype(np.int64)
@@ -248,8 +269,8 @@ def text_scores(docs: DataFrame, common_share: float = COMMON_SHARE) -> DataFram
     score (that of the suffix tree: each token after the longest kept context of up to two
     tokens).
 
-    The frequent contexts are found first, by length, and are few for any corpus; all
-    tokens that follow them are a table that grows with the corpus.  Values of the common
+    Tokens are counted after contexts of no, one and two tokens, in tables that grow with
+    the corpus; only the divergence test drops contexts.  Values of the common
     ones, at least ``common_share`` of all tokens, go to every task and are summed where the
     texts are.  The others meet the texts again by block, so neither texts nor common words
     are shuffled, and no word has more than one row for each block and context.
@@ -262,27 +283,21 @@ def text_scores(docs: DataFrame, common_share: float = COMMON_SHARE) -> DataFram
     spread = spark.sparkContext.broadcast
     vocabulary = saved(docs.mapInArrow(_count_tokens, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "vocabulary")
     tokens, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    single = _frequent(vocabulary, tokens)
-    known = Contexts(np.array(list(single), np.int64), np.zeros(0, np.int64))
-    double = _frequent(docs.mapInArrow(_count_pairs(spread(known)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), tokens)
-    known = Contexts(known.tokens, np.array(list(double), np.int64))
-    size = len(known.tokens)
-    contexts = spark.createDataFrame(
-        [(1 + i, 1, _EMPTY, single[k], _EMPTY, k) for i, k in enumerate(known.tokens.tolist())]
-        + [(1 + size + i, 2, 1 + k % size, double[k], 1 + k // size, int(known.tokens[k % size])) for i, k in enumerate(known.pairs.tolist())],
-        "context long, length int, shorter long, total long, at_context long, at_word long")
-    known = spread(known)
-    grams = docs.mapInArrow(_count_grams(known), "context long, word long, n long").groupBy("context", "word").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
-    grams = saved(grams.union(vocabulary.select(F.lit(_EMPTY).cast("long"), "key", "n")), "counts")
-    values = saved(suffix_tree(grams, contexts, tokens, kinds), "values")
+    root = _keyed(vocabulary.withColumnsRenamed({"key": "word"}).withColumn("context", F.lit(_EMPTY).cast("long")), "counts")
+    counts = [root]
+    for length in (1, 2):
+        often = spread(_filter(counts[-1].where(F.col("n") >= LEAST_COUNT)))
+        grams = docs.mapInArrow(_count_grams(length, often), "context long, word long, n long").groupBy("context", "word").agg(
+            F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+        counts.append(_keyed(grams, "counts"))
+    values = saved(suffix_tree(*counts, tokens, kinds), "values")
     is_common = F.col("n") >= common_share * tokens
     common = spread(Common.of(values.where(is_common).drop("n").toArrow()))
-    rare = values.where(~is_common).select("context", "word", (F.col("n") * F.col("known")).alias("n"),
-                                           (F.col("p") - F.col("base")).cast("float").alias("more"))
-    placed = docs.mapInArrow(_add_common(known, common), "block long, context long, word long, places binary").join(
-        rare, ["word", "context"], "left").where((F.col("context") == _HEAD) | F.col("n").isNotNull())
-    scores = placed.select("block", "places", "n", "more").groupBy("block").applyInArrow(
+    others = values.where(~is_common)
+    rare = others.select("key", (F.col("n") * F.col("known")).alias("n"), (F.col("p") - F.col("base")).cast("float").alias("more"))
+    placed = docs.mapInArrow(_add_common(common, spread(_filter(others))), "block long, key long, head boolean, places binary").join(
+        rare, "key", "left").where(F.col("head") | F.col("n").isNotNull())
+    scores = placed.select("block", "head", "places", "n", "more").groupBy("block").applyInArrow(
         _add_up(float(tokens + kinds + 1)), "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scores.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
