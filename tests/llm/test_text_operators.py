@@ -94,6 +94,21 @@ def test_exact_spans_of_personal_data(spark):
     assert clean.text == "é [phone]."
 
 
+@pytest.mark.parametrize("every", [2, 40])
+def test_other_spellings_of_personal_data_are_added(spark, every):
+    # Addresses and numbers are made up for this test.
+    texts = []
+    for i in range(600):
+        other = i % every == 0
+        texts.append(f"Write to name{i} (at) host{i} (dot) org or call (030) 555-{i:04} today, order 2024/{i:04}/{7 * i:04} is done." if other else
+                     f"Write to name{i}@host{i}.org or call +1 555 010 {i:04} today, order 2024/{i:04}/{7 * i:04} is done.")
+    for row in personal_data.personal_data(_docs(spark, texts)).collect():
+        got = [(s.kind, texts[row.doc_id][s.start:s.end], s.base) for s in row.spans]
+        i = row.doc_id
+        assert got == ([("email", f"name{i} (at) host{i} (dot) org", False), ("phone", f"(030) 555-{i:04}", False)] if i % every == 0 else
+                       [("email", f"name{i}@host{i}.org", True), ("phone", f"+1 555 010 {i:04}", True)])
+
+
 def test_fingerprints(spark):
     texts = ["the quick brown fox and the lazy dog of the old house", "the quick brown fox and the lazy dog of the old house", *ODD]
     rows = {r.doc_id: r for r in fingerprints.edited_fingerprints(_docs(spark, texts)).collect()}
