@@ -171,9 +171,11 @@ def _bisected_terms(acc: Column) -> Column:
 
 
 def geodesic_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """WGS84 geodesic distance (m); the chord form for short hops, Vincenty beyond."""
+    """WGS84 geodesic distance (m); the chord form for short hops, Vincenty beyond.
+    Null when any coordinate is null."""
     short = chord_arc_m(lat1, lon1, lat2, lon2)
-    return (F.when((lat1 == lat2) & (lon1 == lon2), F.lit(0.0))
+    return (F.when(lat1.isNull() | lon1.isNull() | lat2.isNull() | lon2.isNull(), F.lit(None).cast("double"))
+            .when((lat1 == lat2) & (lon1 == lon2), F.lit(0.0))
             .when(short <= CHORD_LIMIT_M, short)
             .otherwise(vincenty_m(lat1, lon1, lat2, lon2)))
 

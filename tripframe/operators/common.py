@@ -5,29 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripframe.sources.intermediate import saved
+
 
 def global_seq(df: DataFrame, order: list[str], name: str = "seq") -> DataFrame:
     """Number all rows 1..n by the columns in ``order`` (ascending, nulls first, NaN
     last), without gathering them in one task.
 
-    The sort keys of the rows with the lowest hashes cut the order into ranges.
-    They are values, found anew with the same result wherever they are needed, so
-    a row's range never depends on how Spark samples or merges partitions.  Rows are
-    numbered within their range, and the counts of the ranges before it (one row for
-    each range) give the offset.  Rows tied on every order column are
-    interchangeable, so ties may be numbered either way.
+    Rows are dealt once into sorted ranges and stored in the shared folder, each with
+    its range and its place there.  The stored places never change, so a lost task
+    can't renumber rows.  The counts of the ranges before it (one row for each range)
+    then give a row's number.  Rows tied on every order column are interchangeable, so
+    ties may be numbered either way.  This function starts the sorting job itself.
     """
-    ranges = 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.struct(*order)
-    cuts = (df.select(key.alias("_key")).orderBy(F.xxhash64("_key")).limit(ranges)
-            .agg(F.collect_list("_key")).scalar())
-    ranged = df.withColumn("_cuts", cuts).withColumn("_range", F.size(F.filter("_cuts", lambda cut: cut <= key))).drop("_cuts")
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by = [F.col(c).asc_nulls_first() for c in order]
+    # Spark's increasing ids hold the partition above bit 33 and the place in it below.
+    placed = df.repartitionByRange(ranges, *by).sortWithinPartitions(*by).withColumn("_id", F.monotonically_increasing_id())
+    stored = saved(placed, "numbered").withColumn("_range", F.shiftright("_id", 33))
+    counts = stored.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_range", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return (ranged.withColumn("_r", F.row_number().over(within)).join(F.broadcast(offsets), "_range")
-            .withColumn(name, F.col("_off") + F.col("_r")).drop("_range", "_r", "_off"))
+    offsets = counts.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return (stored.join(F.broadcast(offsets), "_range").withColumn(name, F.col("_before") + place)
+            .drop("_range", "_id", "_before"))
 
 
 def grouped_seq(df: DataFrame, group: str, order: list[str], name: str = "seq") -> DataFrame:
