@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tripframe.llm.words import NOT_SPACE, buffers, find_words, hash_spans
 
-#: Texts encoded together; only the distinct fragments of a group are encoded.
-GROUP_BYTES = 1 << 24
+#: Texts handled together.
+GROUP_BYTES = 1 << 22
+#: Encoded fragments that a worker keeps from one group of texts to the next.
+KEPT_FRAGMENTS = 1_000_000
 _SAME = np.arange(256, dtype=np.uint8)
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -95,19 +97,54 @@ def _encode_all(tokenizer, fragments: list[str]) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(flat), np.concatenate(sizes)
 
 
-def _encode(path: str, decode: bool):
+class EncodedFragments:
+    """Ids of the fragments met so far, found by hash, so that each is encoded once.
+
+    When the table is full, it starts anew with the fragments of the current texts."""
+
+    def __init__(self, path: str):
+        self.tokenizer = _tokenizer(path)
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.begin, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def of(self, hashes: np.ndarray, raw: bytes, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of some fragments, sorted by hash, stand in ``ids``, and how many each has."""
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != hashes[inside]
+        if new.any():
+            flat, sizes = _encode_all(self.tokenizer, [raw[s:e].decode() for s, e in zip(start[new].tolist(), end[new].tolist())])
+            begin = len(self.ids) + np.cumsum(sizes) - sizes
+            self.ids = np.concatenate((self.ids, flat))
+            self.begin, self.sizes = np.insert(self.begin, at[new], begin), np.insert(self.sizes, at[new], sizes)
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            at = np.searchsorted(self.hashes, hashes)
+        begin, sizes = self.begin[at], self.sizes[at]
+        if len(self.hashes) > KEPT_FRAGMENTS:
+            self.ids = self.ids[ranges(begin, sizes)]
+            begin = np.cumsum(sizes, dtype=np.int64) - sizes
+            self.hashes, self.begin, self.sizes = hashes, begin, sizes
+        return begin, sizes
+
+
+def ranges(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers begin, begin + 1, ... of each range, one range after the other."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    return np.repeat(begin - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def encode_batches(path: str, decode: bool = False):
+    """A function that replaces the texts of Arrow batches by their ids; see ``encode``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, cuts = _tokenizer(path), forced_cuts(path)
+        tokenizer, cuts, known = _tokenizer(path), forced_cuts(path), EncodedFragments(path)
         for batch in batches:
             for part, data, offsets in _groups(batch):
                 words = find_words(data, offsets, NOT_SPACE, cuts, _SAME)
-                _, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
-                raw = data.tobytes()
-                fragments = [raw[s:e].decode() for s, e in zip(words.start[first].tolist(), words.end[first].tolist())]
-                flat, sizes = _encode_all(tokenizer, fragments)
-                begin, counts = (np.cumsum(sizes) - sizes)[which], sizes[which]
-                ends = np.cumsum(counts)
-                tokens = flat[np.repeat(begin - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
+                hashes, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
+                begin, sizes = known.of(hashes, data.tobytes(), words.start[first], words.end[first])
+                begin, counts = begin[which], sizes[which]
+                tokens = known.ids[ranges(begin, counts)]
                 per_text = np.bincount(words.text, weights=counts, minlength=len(part)).astype(np.int64)
                 borders = np.concatenate(([0], np.cumsum(per_text))).astype(np.int32)
                 columns = [part.column(c) for c in part.schema.names if c != "text"]
@@ -139,7 +176,7 @@ def encode(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFr
     docs = docs.drop("token_ids", "decoded").withColumn("text", F.col("text").cast("string"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
     schema = (fields + ", " if fields else "") + "token_ids array<int>" + (", decoded string" if decode else "")
-    return docs.mapInArrow(_encode(tokenizer_path, decode), schema)
+    return docs.mapInArrow(encode_batches(tokenizer_path, decode), schema)
 
 
 class PrefixCounts:
