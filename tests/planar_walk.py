@@ -42,6 +42,19 @@ def polygons(wkt):
     return out
 
 
+def coordinates(wkt):
+    """Vertices of LINESTRING or POINT text, or None when it is neither."""
+    m = re.fullmatch(r"\s*([A-Za-z]+)\s*(EMPTY|\(([^()]*)\))\s*", wkt or "", flags=re.S | re.I)
+    if not m or m.group(1).upper() not in ("LINESTRING", "POINT"):
+        return None
+    if m.group(3) is None:
+        return []
+    pairs = m.group(3).split(",")
+    if not all(re.fullmatch(rf"\s*{NUM}\s+{NUM}\s*", p) for p in pairs) or (m.group(1).upper() == "POINT" and len(pairs) > 1):
+        return None
+    return [tuple(float(v) for v in p.split()) for p in pairs]
+
+
 def _cross(ax, ay, bx, by, cx, cy):
     return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
 

@@ -180,6 +180,11 @@ def geodesic_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column
             .otherwise(vincenty_m(lat1, lon1, lat2, lon2)))
 
 
+def flat_metres(degrees: Column) -> Column:
+    """Whole metres of a flat length in degrees, rounded half up."""
+    return F.floor(degrees / F.lit(180.0) * F.lit(math.pi) * F.lit(float(FLAT_LENGTH_RADIUS_M)) + F.lit(0.5)).cast("long")
+
+
 def flat_length_m(path: Column) -> Column:
     """Reported length (whole metres) of a path of ``struct<lon, lat>``.
 
@@ -192,9 +197,7 @@ def flat_length_m(path: Column) -> Column:
         segs = F.zip_with(F.slice(p, 1, F.greatest(n - 1, F.lit(0))), F.slice(p, 2, F.greatest(n - 1, F.lit(0))),
                           lambda a, b: F.sqrt((b["lon"] - a["lon"]) * (b["lon"] - a["lon"])
                                               + (b["lat"] - a["lat"]) * (b["lat"] - a["lat"])))
-        degrees = F.aggregate(segs, F.lit(0.0), lambda acc, x: acc + x)
-        scaled = degrees / F.lit(180.0) * F.lit(math.pi) * F.lit(float(FLAT_LENGTH_RADIUS_M))
-        return F.floor(scaled + F.lit(0.5)).cast("long")
+        return flat_metres(F.aggregate(segs, F.lit(0.0), lambda acc, x: acc + x))
     return bind(path, length)
 
 

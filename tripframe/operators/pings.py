@@ -38,8 +38,10 @@ def ping_quarantine(pings: DataFrame) -> DataFrame:
     return pings.withColumn("reason", ping_reason(pings)).where(F.col("reason").isNotNull())
 
 
-def flatten_pings(pings: DataFrame) -> DataFrame:
-    """Valid raw pings as flat columns: ids, time text, position, speed, heading."""
+def flatten_pings(pings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid raw pings as flat columns: ids, time text, position, speed, heading.
+
+    ``keep`` names raw columns to carry along as they are."""
     return valid_raw_pings(pings).select(
         F.col("journeyId").alias("journey_id"),
         F.col("dataPointId").alias("data_point_id"),
@@ -48,6 +50,7 @@ def flatten_pings(pings: DataFrame) -> DataFrame:
         F.col("location.latitude").alias("lat"),
         F.col("metrics.speed").alias("speed"),
         F.col("metrics.heading").alias("heading"),
+        *keep,
     )
 
 

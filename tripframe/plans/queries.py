@@ -14,20 +14,28 @@ from pyspark.sql import functions as F
 from tripframe.functions.timestamps import epoch_seconds, utc_text
 from tripframe.operators import analytics as an
 from tripframe.operators import extracts as ex
+from tripframe.operators import companions as co
+from tripframe.operators import devices as dv
 from tripframe.operators import pings as pg
+from tripframe.operators import positions as po
 from tripframe.operators import regions as rg
+from tripframe.operators import simplify as si
 from tripframe.operators import stored as st
+from tripframe.operators import traffic as tf
 from tripframe.operators import trips as tr
 from tripframe.operators.segments import segment_trips
+from tripframe.plans import drive_time as dt
 from tripframe.sources.pings import read_pings
 from tripframe.sources.regions import read_regions, region_wkt_by_name
 
 # Report parameters.
 REGION_NAME = "Bay South with lake"
-PLACEHOLDER_JOURNEY = "0" * 40
+PLACEHOLDER_JOURNEY = dv.PLACEHOLDER_JOURNEY
 LONG_TRIP_M = 100
 KILOMETRE_M = 1000
 SWEEP_LIMITS = [(120, 500), (300, 1000), (600, 2000)]
+# The drive-time report learns from trips that ended before 2026-03-07T00:00:00Z.
+LEARN_BEFORE_S = 1772841600
 
 
 def _pings(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +51,10 @@ def _regions(spark: SparkSession, folder: str) -> DataFrame:
     return read_regions(spark, f"{folder}/regions.parquet")
 
 
+def _devices(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/ping_devices.parquet")
+
+
 def region_wkt(spark: SparkSession, folder: str) -> str:
     return region_wkt_by_name(_regions(spark, folder), REGION_NAME)
 
@@ -251,8 +263,33 @@ def threshold_sweep_trips(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("vertices", F.lit(0)).cast("long").alias("vertices")))
 
 
+def companion_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    return co.companion_journeys(_pings(spark, folder))
+
+
+def traffic_slowdowns(spark: SparkSession, folder: str) -> DataFrame:
+    return tf.traffic_slowdowns(_pings(spark, folder))
+
+
 # --- trips -------------------------------------------------------------------
 
+def placeholder_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return dv.placeholder_trips(_pings(spark, folder), _devices(spark, folder))
+
+
+def placeholder_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return dv.placeholder_coverage(_pings(spark, folder), _devices(spark, folder))
+
+
+def drive_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    predicted = dt.held_out_predictions(_points(spark, folder), LEARN_BEFORE_S)
+    return predicted.select("journey_id", "segment_no", "start_epoch_s", "distance_m", "drive_s", "predicted_s")
+
+
+def trip_positions_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    return po.trip_positions(_segmented(spark, folder))
+
+
 def trip_report(spark: SparkSession, folder: str) -> DataFrame:
     return tr.trip_report(_trips(spark, folder))
 
@@ -328,6 +365,10 @@ def stored_distance_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return st.stored_distance_mismatch(_stored(spark, folder))
 
 
+def simplify_stored_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return si.simplify_stored_trips(_stored(spark, folder))
+
+
 # --- regions -------------------------------------------------------------------
 
 def region_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,3 +452,11 @@ def stop_dwells_by_region(spark: SparkSession, folder: str) -> DataFrame:
             .select("region_id", "name", F.coalesce("stops", F.lit(0)).alias("stops"),
                     F.coalesce("journeys", F.lit(0)).alias("journeys"),
                     F.coalesce("dwell_s", F.lit(0)).cast("long").alias("dwell_s")))
+
+
+def trip_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps between consecutive pings of a vehicle per usable region, by their length in
+    time and distance; a gap counts where its earlier ping lies."""
+    gaps = dv.vehicle_gaps(_pings(spark, folder), _devices(spark, folder))
+    return (rg.points_in_regions(gaps, _usable(spark, folder)).groupBy("region_id", "gap_from_s", "hop_from_m")
+            .agg(F.count(F.lit(1)).alias("gaps"), F.count_if("moved").alias("moves")))

@@ -38,6 +38,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark can read."""
+    fs, jpath, _ = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions of a table folder whose write has committed."""
     fs, jpath, jvm = _fs(spark, root)
