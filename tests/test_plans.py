@@ -30,10 +30,11 @@ def test_trip_building_reads_only_needed_columns(spark, data_dir):
     assert scans and all("metrics" not in s and "day#" not in s for s in scans)
 
 
-def test_one_exchange_orders_journeys_without_hot_keys(spark, data_dir):
+def test_pings_are_read_and_shuffled_once_for_both_passes(spark, data_dir):
     from tripframe.operators.pings import track_points
     from tripframe.operators.segments import segment_trips
     from tripframe.sources.pings import read_pings
     seg = segment_trips(track_points(read_pings(spark, f"{data_dir}/sf0.001/gps_pings.parquet")))
-    plan = _plan(seg)
-    assert plan.count("Exchange hashpartitioning") == 1
+    seg.collect()
+    plan = _plan(seg).split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1

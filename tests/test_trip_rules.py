@@ -6,16 +6,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.walk import walk
-from tripframe.operators.segments import HotKeySplit, segment_trips
+from tripframe.operators.segments import segment_trips
 from tripframe.operators.trips import build_trips
 
 BASE = 1630540800
-SPLITS = {
-    "whole": None,
-    "default": HotKeySplit(),
-    "chunked": HotKeySplit(min_rows=0, max_hot_keys=1_000_000, bucket_s=7),
-    "mixed": HotKeySplit(min_rows=3, max_hot_keys=1_000_000, bucket_s=7),
-}
+CHUNKS_S = [1, 7, 900, 10**9]
 SCHEMA = "journey_id string, data_point_id string, epoch_s long, lon double, lat double, speed double"
 
 
@@ -57,10 +52,10 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("split", list(SPLITS), ids=list(SPLITS))
-def test_hand_cases(spark, split):
+@pytest.mark.parametrize("chunk_s", CHUNKS_S)
+def test_hand_cases(spark, chunk_s):
     journeys = {name: pings for name, pings, _ in CASES}
-    trips = build_trips(_points(spark, journeys), split=SPLITS[split])
+    trips = build_trips(_points(spark, journeys), chunk_s=chunk_s)
     got = {}
     for r in trips.select("journey_id", "vertices", "end_epoch_s", "distance_m").collect():
         got.setdefault(r["journey_id"], []).append((r["vertices"], r["end_epoch_s"] - BASE, r["distance_m"]))
@@ -110,9 +105,9 @@ def test_matches_walk(spark, journeys_steps):
             pings.append((t, lat, -122.0))
         journeys[f"j{n}"] = pings
     expected = _walk_trips(journeys)
-    for split in (None, SPLITS["chunked"]):
+    for chunk_s in CHUNKS_S[1:3]:
         got = sorted((r["journey_id"], r["vertices"], r["end_epoch_s"], r["distance_m"]) for r in
-                     build_trips(_points(spark, journeys), split=split).collect())
+                     build_trips(_points(spark, journeys), chunk_s=chunk_s).collect())
         assert got == expected
 
 

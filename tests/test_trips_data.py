@@ -7,7 +7,6 @@ import pytest
 
 from tests.walk import epoch, valid_pos, walk
 from tripframe.operators.pings import track_points
-from tripframe.operators.segments import HotKeySplit
 from tripframe.operators.trips import build_trips
 from tripframe.sources.pings import read_pings
 
@@ -27,11 +26,10 @@ def _walk_trips(path):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("split", [None, HotKeySplit(min_rows=300, max_hot_keys=1000, bucket_s=600)],
-                         ids=["whole", "hot-chunks"])
-def test_trips_match_walk(spark, data_dir, scale, split):
+@pytest.mark.parametrize("chunk_s", [60, 900])
+def test_trips_match_walk(spark, data_dir, scale, chunk_s):
     path = f"{data_dir}/{scale}/gps_pings.parquet"
-    trips = build_trips(track_points(read_pings(spark, path)), split=split)
+    trips = build_trips(track_points(read_pings(spark, path)), chunk_s=chunk_s)
     got = collections.Counter((r["journey_id"], r["vertices"], r["end_epoch_s"], r["distance_m"])
                               for r in trips.collect())
     assert got == _walk_trips(path)

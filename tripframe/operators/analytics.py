@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripframe.functions.geodesy import path_geodesic_m
+from tripframe.functions.geodesy import flat_length_m, path_geodesic_m
 from tripframe.functions.timestamps import epoch_seconds, is_valid_capture_time, utc_day, utc_text
 from tripframe.operators.pings import (
     CAPTURE_TIME_OK_SQL,
@@ -31,19 +31,19 @@ QUALITY_CHECKS = ["bad_time", "bad_position", "null_journey", "padded_journey",
 
 # --- journeys -------------------------------------------------------------------
 
-def journey_summary(segmented: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per journey group: valid pings, time span, trips, total length, dropped pings."""
-    per_ping = segmented.groupBy("_gk").agg(
-        F.count(F.lit(1)).alias("pings"),
-        F.min("epoch_s").alias("first_epoch_s"),
-        F.max("epoch_s").alias("last_epoch_s"),
-        F.sum(F.when(F.col("role") == "drop", 1).otherwise(0)).cast("long").alias("dropped"))
-    per_trip = (trips.withColumn("_gk", F.struct("journey_id")).groupBy("_gk")
-                .agg(F.count(F.lit(1)).alias("trips"), F.sum("distance_m").alias("_dist")))
-    return (per_ping.join(per_trip, on="_gk", how="left")
-            .select(F.col("_gk.journey_id").alias("journey_id"), "pings", "first_epoch_s", "last_epoch_s",
-                    F.coalesce("trips", F.lit(0)).cast("long").alias("trips"),
-                    F.coalesce("_dist", F.lit(0)).cast("long").alias("distance_m"), "dropped"))
+def journey_summary(segmented: DataFrame) -> DataFrame:
+    """Per journey group: valid pings, time span, trips, total length, dropped pings.
+
+    Pings are summed up by trip first, which is also where a trip's length is measured."""
+    vertex = F.when(F.col("role").isin("start", "move"), F.struct("seq", "lon", "lat"))
+    segments = segmented.groupBy("_gk", "segment_no").agg(
+        F.count(F.lit(1)).alias("pings"), F.min("epoch_s").alias("first_epoch_s"), F.max("epoch_s").alias("last_epoch_s"),
+        F.count_if(F.col("role") == "drop").alias("dropped"), F.array_sort(F.collect_list(vertex)).alias("_path"))
+    segments = segments.withColumn("distance_m", flat_length_m(F.col("_path")))  # 0 for fewer than two vertices
+    return (segments.groupBy("_gk").agg(
+        F.sum("pings").alias("pings"), F.min("first_epoch_s").alias("first_epoch_s"), F.max("last_epoch_s").alias("last_epoch_s"),
+        F.count_if(F.col("distance_m") > 0).alias("trips"), F.sum("distance_m").alias("distance_m"), F.sum("dropped").alias("dropped"))
+        .select(F.col("_gk.journey_id").alias("journey_id"), "pings", "first_epoch_s", "last_epoch_s", "trips", "distance_m", "dropped"))
 
 
 def speed_profile(points: DataFrame) -> DataFrame:

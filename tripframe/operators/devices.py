@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripframe.functions.binding import bind
 from tripframe.functions.timestamps import utc_text
 from tripframe.functions.wkt import linestring_wkt
 from tripframe.operators.pings import track_points
@@ -57,7 +58,7 @@ def vehicle_points(pings: DataFrame, devices: DataFrame) -> DataFrame:
 
 def _bin(value: Column, ends: list[int]) -> Column:
     """The largest of the bins' lower ends not above the value."""
-    return F.greatest(*[F.when(value >= end, F.lit(end).cast("long")) for end in ends])
+    return bind(value, lambda v: F.greatest(*[F.when(v >= end, F.lit(end).cast("long")) for end in ends]))
 
 
 def vehicle_gaps(pings: DataFrame, devices: DataFrame) -> DataFrame:

@@ -14,22 +14,17 @@ dropped, so in a run of consecutive candidates the 1st, 3rd, 5th ... are
 dropped.  With ``anchor`` the running maximum of ``seq`` over non-candidates,
 a candidate is dropped exactly when ``seq - anchor`` is odd.
 
-Scale: a journey is normally one window partition.  A journey holding a large
-share of all rows (the placeholder id that many devices send is one) would put
-all its rows in one task, so such *hot* journeys are cut into time chunks.
-Each chunk runs the same window locally, computing its drop flags for both
-possible parities of the run it inherits; a small per-chunk summary (row
-counts, last row, highest non-candidate, drop totals) is scanned in chunk
-order to give every chunk its row offset, previous ping, inherited parity and
-drop count, and one join brings those back.  Hot journeys are found with a
-counting pass whose output is at most ``max_hot_keys`` rows, which bounds what
-is broadcast.
+Scale: one journey can hold a large share of all pings (the placeholder id that many
+devices send is one), so every journey is cut into chunks of capture time.  Each chunk
+runs the same window by itself, computing its drop flags for both possible parities of
+the run it inherits.  A small summary of each chunk (row count, last row, highest
+non-candidate, drop totals), scanned in chunk order, gives every chunk its row offset,
+previous ping, inherited parity and drop count, and one join brings those back.  All
+journeys take this one way, so no row is counted beforehand.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,49 +32,11 @@ from tripframe.functions.geodesy import chord_arc_m, geodesic_m
 
 MAX_GAP_S = 300
 MAX_HOP_M = 1000.0
-
-
-@dataclass(frozen=True)
-class HotKeySplit:
-    """When and how finely to cut a journey into time chunks.
-
-    A journey is hot when it holds more than ``max(min_rows, total /
-    max_hot_keys)`` points, so at most ``max_hot_keys`` journeys are hot.  Hot
-    journeys are cut into chunks of ``bucket_s`` seconds of capture time.
-    """
-
-    min_rows: int = 200_000
-    max_hot_keys: int = 100_000
-    bucket_s: int = 60
-
-
-DEFAULT_SPLIT = HotKeySplit()
+#: Seconds of capture time in a chunk.  The busiest journey's pings of this time meet in one task.
+CHUNK_S = 900
 ORDER_COLUMNS = ["epoch_s", "data_point_id", "lon", "lat"]
 
 
-def _group_key(keys: list[str]) -> Column:
-    # A struct key: null journey ids form one group and still join by equality.
-    return F.struct(*[F.col(k) for k in keys])
-
-
-def _hot_keys(points: DataFrame, split: HotKeySplit | None) -> DataFrame | None:
-    """Group keys above the hot threshold, or None when there are none.
-
-    One counting job over the key column alone.  At most ``max_hot_keys`` keys
-    can pass the threshold, so the list brought back and broadcast is bounded.
-    """
-    if split is None:
-        return None
-    counts = points.groupBy("_gk").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    limit = F.greatest(F.lit(split.min_rows).cast("double"), total / F.lit(float(split.max_hot_keys)))
-    hot = counts.where(F.col("_n") > limit).select("_gk")
-    rows = hot.limit(split.max_hot_keys).collect()
-    if not rows:
-        return None
-    return points.sparkSession.createDataFrame(rows, hot.schema)
-
-
 def _is_candidate(lon, lat, e, p_lon, p_lat, p_e, max_gap_s, max_hop_m) -> Column:
     stationary = (lon == p_lon) & (lat == p_lat)
     keeps = ((e - p_e) < max_gap_s) & (chord_arc_m(p_lat, p_lon, lat, lon) < max_hop_m)
@@ -88,7 +45,7 @@ def _is_candidate(lon, lat, e, p_lon, p_lat, p_e, max_gap_s, max_hop_m) -> Colum
 
 def segment_trips(points: DataFrame, keys: list[str] | tuple[str, ...] = ("journey_id",),
                   max_gap_s: int | Column = MAX_GAP_S, max_hop_m: float | Column = MAX_HOP_M,
-                  split: HotKeySplit | None = DEFAULT_SPLIT) -> DataFrame:
+                  chunk_s: int = CHUNK_S) -> DataFrame:
     """Give every valid ping its order, hop and role, and its trip number.
 
     ``points`` holds the key columns, ``data_point_id``, ``epoch_s``, ``lon``
@@ -106,19 +63,14 @@ def segment_trips(points: DataFrame, keys: list[str] | tuple[str, ...] = ("journ
     different key groups.
     """
     keys = list(keys)
-    pts = points.withColumn("_gk", _group_key(keys))
     carried = [c for c in points.columns if c not in keys]
-    hot = _hot_keys(pts, split)
-    if hot is None:
-        out = _finish(_local_pass(pts.withColumn("_b", F.lit(0).cast("long")), max_gap_s, max_hop_m), None)
-    else:
-        bucket = F.floor(F.col("epoch_s") / F.lit(split.bucket_s)).cast("long")
-        cold = pts.join(F.broadcast(hot), on="_gk", how="left_anti").withColumn("_b", F.lit(0).cast("long"))
-        warm = pts.join(F.broadcast(hot), on="_gk", how="left_semi").withColumn("_b", bucket)
-        hot_local = _local_pass(warm, max_gap_s, max_hop_m)
-        out = (_finish(_local_pass(cold, max_gap_s, max_hop_m), None)
-               .unionByName(_finish(hot_local, _chunk_summary(hot_local, max_gap_s, max_hop_m))))
-    return out.select(*keys, *carried, "seq", "prev_lon", "prev_lat", "dt_s", "is_stationary", "role",
+    # A struct key: null journey ids form one group and still join by equality.
+    # A chunk number that is never null: else Spark filters one of the two uses below, and can't share their shuffle.
+    chunk = F.coalesce(F.floor(F.col("epoch_s") / F.lit(chunk_s)).cast("long"), F.lit(0))
+    chunked = points.select(F.struct(*keys).alias("_gk"), chunk.alias("_b"), *carried)
+    local = _local_pass(chunked, max_gap_s, max_hop_m)
+    out = _finish(local, _chunk_summary(local, max_gap_s, max_hop_m))
+    return out.select(*[F.col("_gk")[k].alias(k) for k in keys], *carried, "seq", "prev_lon", "prev_lat", "dt_s", "is_stationary", "role",
                       "segment_no", "_gk", "_b")
 
 
@@ -187,20 +139,9 @@ def _chunk_summary(local: DataFrame, max_gap_s, max_hop_m) -> DataFrame:
             .select("_gk", "_b", "_off", "_prev", "_v", "_drops_in", "_prev_drop"))
 
 
-_NO_PREVIOUS = "struct<epoch_s:bigint,data_point_id:string,lon:double,lat:double>"
-
-
-def _finish(local: DataFrame, chunks: DataFrame | None) -> DataFrame:
-    """Roles and trip numbers from the local pass and, for chunked groups, the
-    chunk summary; a group held in one chunk needs no summary."""
-    if chunks is None:
-        j = (local.withColumn("_off", F.lit(0).cast("long"))
-             .withColumn("_prev", F.lit(None).cast(_NO_PREVIOUS))
-             .withColumn("_v", F.lit(1))
-             .withColumn("_drops_in", F.lit(0).cast("long"))
-             .withColumn("_prev_drop", F.lit(None).cast("boolean")))
-    else:
-        j = local.join(chunks, on=["_gk", "_b"], how="inner")
+def _finish(local: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Roles and trip numbers from the local pass and the chunk summary."""
+    j = local.join(chunks, on=["_gk", "_b"])
     lon, lat, e = F.col("lon"), F.col("lat"), F.col("epoch_s")
     first_row = F.col("_l") == 1
     v0 = F.col("_v") == 0
@@ -210,7 +151,7 @@ def _finish(local: DataFrame, chunks: DataFrame | None) -> DataFrame:
     dropped = F.when(v0, F.col("_d0")).otherwise(F.col("_d1"))
     prev_dropped = F.when(first_row, F.col("_prev_drop")).otherwise(F.when(v0, F.col("_pd0")).otherwise(F.col("_pd1")))
     return (j
-            .withColumn("seq", (F.col("_off") + F.col("_l")).cast("int"))
+            .withColumn("seq", F.col("_off") + F.col("_l"))
             .withColumn("prev_lon", p_lon)
             .withColumn("prev_lat", p_lat)
             .withColumn("dt_s", (e - p_e).cast("long"))

@@ -9,7 +9,7 @@ from tripframe.functions.geodesy import flat_length_m
 from tripframe.functions.timestamps import utc_text
 from tripframe.functions.wkt import linestring_wkt
 from tripframe.operators.pings import track_points
-from tripframe.operators.segments import DEFAULT_SPLIT, MAX_GAP_S, MAX_HOP_M, HotKeySplit, segment_trips
+from tripframe.operators.segments import CHUNK_S, MAX_GAP_S, MAX_HOP_M, segment_trips
 
 TRIP_REPORT_COLUMNS = ["wkt", "journey_id", "end_time", "distance_m"]
 
@@ -77,21 +77,21 @@ def trips_longer_than(trips: DataFrame, metres: int) -> DataFrame:
 
 def build_trips(points: DataFrame, keys: list[str] | tuple[str, ...] = ("journey_id",),
                 max_gap_s: int | Column = MAX_GAP_S, max_hop_m: float | Column = MAX_HOP_M,
-                split: HotKeySplit | None = DEFAULT_SPLIT) -> DataFrame:
+                chunk_s: int = CHUNK_S) -> DataFrame:
     """Valid trips from sequenced points: segment, assemble, measure, filter.
 
     Returns keys, segment_no, path, start_epoch_s, end_epoch_s, [max_speed],
     vertices and distance_m.
     """
-    seg = segment_trips(points, keys=keys, max_gap_s=max_gap_s, max_hop_m=max_hop_m, split=split)
+    seg = segment_trips(points, keys=keys, max_gap_s=max_gap_s, max_hop_m=max_hop_m, chunk_s=chunk_s)
     trips = valid_trips(trip_length(assemble_trips(seg, keys=keys)))
     return trips.withColumn("vertices", F.size("path"))
 
 
 def make_trips(pings: DataFrame, max_gap_s: int = MAX_GAP_S, max_hop_m: float = MAX_HOP_M,
-               split: HotKeySplit | None = DEFAULT_SPLIT) -> DataFrame:
+               chunk_s: int = CHUNK_S) -> DataFrame:
     """Raw pings to the trip report: wkt, journey_id, end_time, distance_m."""
-    return trip_report(build_trips(track_points(pings), max_gap_s=max_gap_s, max_hop_m=max_hop_m, split=split))
+    return trip_report(build_trips(track_points(pings), max_gap_s=max_gap_s, max_hop_m=max_hop_m, chunk_s=chunk_s))
 
 
 # --- Reference SQL (DuckDB) over ``gps_pings`` ------------------------------------

@@ -71,6 +71,11 @@ def _segmented(spark: SparkSession, folder: str) -> DataFrame:
     return segment_trips(_points(spark, folder))
 
 
+def _short_seq(df: DataFrame) -> DataFrame:
+    """Reports give ``seq`` as a 32-bit number."""
+    return df.withColumn("seq", F.col("seq").cast("int"))
+
+
 def _trips(spark: SparkSession, folder: str) -> DataFrame:
     """Built trips with path, times, speed and length."""
     return tr.build_trips(_points(spark, folder))
@@ -188,19 +193,19 @@ def speed_profile(spark: SparkSession, folder: str) -> DataFrame:
 # --- segments ----------------------------------------------------------------
 
 def sequence_pings(spark: SparkSession, folder: str) -> DataFrame:
-    return _segmented(spark, folder).select("journey_id", "data_point_id", "epoch_s", "seq")
+    return _short_seq(_segmented(spark, folder)).select("journey_id", "data_point_id", "epoch_s", "seq")
 
 
 def hop_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return an.hop_metrics(_segmented(spark, folder))
+    return _short_seq(an.hop_metrics(_segmented(spark, folder)))
 
 
 def mark_stationary(spark: SparkSession, folder: str) -> DataFrame:
-    return _segmented(spark, folder).select("journey_id", "data_point_id", "seq", "is_stationary")
+    return _short_seq(_segmented(spark, folder)).select("journey_id", "data_point_id", "seq", "is_stationary")
 
 
 def segment_trips_roles(spark: SparkSession, folder: str) -> DataFrame:
-    return _segmented(spark, folder).select("journey_id", "data_point_id", "seq", "epoch_s", "role", "segment_no")
+    return _short_seq(_segmented(spark, folder)).select("journey_id", "data_point_id", "seq", "epoch_s", "role", "segment_no")
 
 
 def assemble_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,9 +234,7 @@ def stop_dwells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def journey_summary(spark: SparkSession, folder: str) -> DataFrame:
-    seg = _segmented(spark, folder)
-    trips = tr.valid_trips(tr.trip_length(tr.assemble_trips(seg)))
-    return an.journey_summary(seg, trips)
+    return an.journey_summary(_segmented(spark, folder))
 
 
 def stop_place_clusters(spark: SparkSession, folder: str) -> DataFrame:

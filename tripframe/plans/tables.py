@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tripframe.functions.timestamps import utc_day, utc_text
 from tripframe.functions.wkt import linestring_wkt
 from tripframe.operators.pings import track_points
-from tripframe.operators.segments import DEFAULT_SPLIT, HotKeySplit
+from tripframe.operators.segments import CHUNK_S
 from tripframe.operators.trips import build_trips
 
 TRIP_TABLE_SCHEMA = T.StructType([
@@ -144,23 +144,23 @@ def _day_text(epoch_s: int) -> str:
     return datetime.datetime.fromtimestamp(epoch_s, tz=datetime.timezone.utc).strftime("%Y-%m-%d")
 
 
-def _trips_with_starts(points: DataFrame, split: HotKeySplit | None) -> DataFrame:
+def _trips_with_starts(points: DataFrame, chunk_s: int) -> DataFrame:
     """The trip report of ``points`` plus each trip's opening-ping key."""
-    trips = build_trips(points, split=split)
+    trips = build_trips(points, chunk_s=chunk_s)
     return trips.select(linestring_wkt(F.col("path")).alias("wkt"), "journey_id",
                         utc_text(F.col("end_epoch_s")).alias("end_time"), "distance_m", "start_key")
 
 
 def create_trip_table(spark: SparkSession, table_root: str, store: str, pings: DataFrame,
-                      batch_id: str = "base", split: HotKeySplit | None = DEFAULT_SPLIT) -> int:
+                      batch_id: str = "base", chunk_s: int = CHUNK_S) -> int:
     """Store a first batch of pings and publish the trips built from it."""
     store_ping_batch(pings, store, batch_id)
-    return publish_versioned(spark, table_root, _trips_with_starts(read_ping_store(spark, store), split),
+    return publish_versioned(spark, table_root, _trips_with_starts(read_ping_store(spark, store), chunk_s),
                              STORED_TRIPS_SCHEMA)
 
 
 def merge_trip_batch(spark: SparkSession, table_root: str, store: str, batch: DataFrame, batch_id: str,
-                     split: HotKeySplit | None = DEFAULT_SPLIT) -> int:
+                     chunk_s: int = CHUNK_S) -> int:
     """Rebuild the trips that a batch of pings can change, and publish.
 
     A ping can only change roles from its own position onward, and the ping
@@ -192,7 +192,7 @@ def merge_trip_batch(spark: SparkSession, table_root: str, store: str, batch: Da
               .join(restart, on="_gk", how="inner")
               .where(F.col("_r").isNull() | (key >= F.col("_r")))
               .drop("_gk", "_r"))
-    rebuilt = _trips_with_starts(points, split)
+    rebuilt = _trips_with_starts(points, chunk_s)
     if current is None:
         merged = rebuilt
     else:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tripframe.functions.timestamps import epoch_seconds, folder_start_seconds
 from tripframe.operators.pings import valid_raw_pings
 from tripframe.operators.regions import pings_within
-from tripframe.operators.segments import DEFAULT_SPLIT, HotKeySplit
+from tripframe.operators.segments import CHUNK_S
 from tripframe.plans.tables import (
     merge_trip_batch,
     publish_versioned,
@@ -43,7 +43,7 @@ def _run(writer, checkpoint: str) -> None:
 # --- trips -----------------------------------------------------------------------
 
 def stream_make_trips(spark: SparkSession, source_root: str, work_root: str,
-                      split: HotKeySplit | None = DEFAULT_SPLIT, files_per_trigger: int = 1) -> DataFrame:
+                      chunk_s: int = CHUNK_S, files_per_trigger: int = 1) -> DataFrame:
     """Keep a trip table current as hourly folders arrive.
 
     Each micro-batch stores its pings and rebuilds every journey it touches
@@ -54,7 +54,7 @@ def stream_make_trips(spark: SparkSession, source_root: str, work_root: str,
     table, store = f"{work_root}/trips", f"{work_root}/pings"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_trip_batch(spark, table, store, batch, str(batch_id), split=split)
+        merge_trip_batch(spark, table, store, batch, str(batch_id), chunk_s=chunk_s)
 
     _run(ping_stream(spark, source_root, files_per_trigger).writeStream.foreachBatch(merge),
          f"{work_root}/_checkpoint")
