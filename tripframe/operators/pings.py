@@ -91,6 +91,15 @@ def pings_of_journey(pings: DataFrame, journey_id: str) -> DataFrame:
     return pings.where(F.col("journeyId") == F.lit(journey_id))
 
 
+def first_copy() -> Column:
+    """Aggregate: the copy of a ping from the earliest folder; copies within a folder are
+    ordered by their other columns, nulls first."""
+    return F.min(F.struct(
+        F.col("day"), F.col("hr"), F.col("capturedTimestamp"), F.col("journeyId"),
+        F.col("location.latitude"), F.col("location.longitude"), F.col("metrics.speed"), F.col("metrics.heading"),
+        F.col("location"), F.col("metrics"))).alias("_first")
+
+
 def dedup_pings(pings: DataFrame) -> DataFrame:
     """One row per data point id: the copy from the earliest (day, hr) folder.
 
@@ -99,11 +108,7 @@ def dedup_pings(pings: DataFrame) -> DataFrame:
     struct in that order, so it aggregates map-side before the shuffle and an
     id with very many copies never gathers them in one task.
     """
-    first = F.min(F.struct(
-        F.col("day"), F.col("hr"), F.col("capturedTimestamp"), F.col("journeyId"),
-        F.col("location.latitude"), F.col("location.longitude"), F.col("metrics.speed"), F.col("metrics.heading"),
-        F.col("location"), F.col("metrics"))).alias("_first")
-    return pings.groupBy("dataPointId").agg(first).select(
+    return pings.groupBy("dataPointId").agg(first_copy()).select(
         "dataPointId", F.col("_first.journeyId").alias("journeyId"),
         F.col("_first.capturedTimestamp").alias("capturedTimestamp"),
         F.col("_first.location").alias("location"), F.col("_first.metrics").alias("metrics"),

@@ -8,20 +8,15 @@ and replace that id's output when a batch is replayed after a failure.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripframe.functions.timestamps import epoch_seconds, folder_start_seconds
-from tripframe.operators.pings import valid_raw_pings
+from tripframe.operators.pings import first_copy, valid_raw_pings
 from tripframe.operators.regions import pings_within
 from tripframe.operators.segments import CHUNK_S
-from tripframe.plans.tables import (
-    merge_trip_batch,
-    publish_versioned,
-    read_trip_table,
-    read_versioned,
-)
+from tripframe.plans.tables import merge_trip_batch, path_exists, read_trip_table
 from tripframe.sources.pings import RAW_PING_COLUMNS, RAW_PING_SCHEMA
 
 
@@ -82,11 +77,6 @@ def stream_region_pings(spark: SparkSession, source_root: str, work_root: str, r
 
 # --- de-duplication ------------------------------------------------------------------
 
-def _first_copy() -> Column:
-    """The first copy of an id under the folder and tie order."""
-    return F.min(F.struct("day", "hr", "capturedTimestamp", "journeyId", "location", "metrics")).alias("_first")
-
-
 def stream_dedup_pings(spark: SparkSession, source_root: str, work_root: str,
                        files_per_trigger: int = 1) -> DataFrame:
     """Pass each data point id on once, from the earliest folder holding it.
@@ -100,7 +90,7 @@ def stream_dedup_pings(spark: SparkSession, source_root: str, work_root: str,
     """
     out = f"{work_root}/first"
     firsts = (ping_stream(spark, source_root, files_per_trigger).withColumn("_arrival", F.current_timestamp())
-              .groupBy("dataPointId").agg(_first_copy(), F.min("_arrival").alias("_a0"), F.max("_arrival").alias("_a1")))
+              .groupBy("dataPointId").agg(first_copy(), F.min("_arrival").alias("_a0"), F.max("_arrival").alias("_a1")))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("_a0") == F.col("_a1")).select(
@@ -114,58 +104,71 @@ def stream_dedup_pings(spark: SparkSession, source_root: str, work_root: str,
 
 # --- hourly counts -------------------------------------------------------------------
 
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("hour_start", T.TimestampType()),
+ACCEPTED_SCHEMA = T.StructType([
+    T.StructField("dataPointId", T.StringType()),
+    T.StructField("hour_s", T.LongType()),
+    T.StructField("batch", T.LongType()),
+])
+CLOSED_SCHEMA = T.StructType([
+    T.StructField("hour_s", T.LongType()),
     T.StructField("pings", T.LongType()),
-    T.StructField("closed", T.BooleanType()),
+    T.StructField("batch", T.LongType()),
 ])
+# Hours below a batch's bound were closed by it or before.
+BOUND_SCHEMA = T.StructType([T.StructField("bound_s", T.LongType()), T.StructField("batch", T.LongType())])
+
+
+def _replace_batch(df: DataFrame, batch_id: int, root: str, *partitions: str) -> None:
+    """Write a batch's rows in place of those of an earlier try of the same batch."""
+    (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions, "batch").parquet(root))
 
 
 def stream_hourly_counts(spark: SparkSession, source_root: str, work_root: str, close_after_s: int = 7200,
                          files_per_trigger: int = 1) -> DataFrame:
     """Count distinct valid pings per UTC capture hour as folders arrive.
 
-    A row is accepted when its folder starts no later than ``close_after_s``
-    after its capture hour begins; later rows go to a side table.  Accepted
-    (hour, id) pairs are stored per hour and batch, so each batch recounts only
-    the hours it touched and publishes the counts as a new committed version,
-    marking hours whose closing time the stream has passed.  Returns the final
-    counts with the number of late rows per hour.
+    A row is accepted when its folder starts no later than ``close_after_s`` after its
+    capture hour begins; later rows go to a side table.  Once a folder arrives that no
+    row of an hour could be accepted from, the hour is closed: its count is appended to
+    ``<work_root>/closed``, once and for good.  A batch closes the hours between the
+    bound of the batches before it and its own, so a repeated batch closes the same ones.
+
+    Returns all hours seen so far with their late rows, open ones included.
     """
-    accepted_root, late_root, counts_root = (f"{work_root}/accepted", f"{work_root}/late", f"{work_root}/counts")
+    accepted_root, late_root, closed_root, bounds_root = (f"{work_root}/{t}" for t in ("accepted", "late", "closed", "bounds"))
+
+    def counted(low: int | None, high: int | None) -> DataFrame:
+        """Accepted pings of the hours from ``low`` up to ``high``; only their folders are read."""
+        rows = spark.read.schema(ACCEPTED_SCHEMA).parquet(accepted_root)
+        rows = rows if low is None else rows.where(F.col("hour_s") >= low)
+        rows = rows if high is None else rows.where(F.col("hour_s") < high)
+        return rows.groupBy("hour_s").agg(F.countDistinct("dataPointId").alias("pings"))
+
+    def bound_before(batch_id: int | None) -> int | None:
+        if not path_exists(spark, bounds_root):
+            return None
+        bounds = spark.read.schema(BOUND_SCHEMA).parquet(bounds_root)
+        return (bounds if batch_id is None else bounds.where(F.col("batch") < batch_id)).agg(F.max("bound_s")).first()[0]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         e = epoch_seconds(F.col("capturedTimestamp"))
-        rows = (valid_raw_pings(batch)
-                .select("dataPointId", (e - F.pmod(e, F.lit(3600))).alias("hour_s"),
-                        folder_start_seconds(F.col("day"), F.col("hr")).alias("folder_s")))
-        rows = rows.withColumn("_late", F.col("folder_s") > F.col("hour_s") + close_after_s)
-        (rows.where("_late").select("hour_s", "dataPointId").withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(late_root))
-        (rows.where(~F.col("_late")).select("hour_s", "dataPointId").withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour_s", "batch")
-         .parquet(accepted_root))
-        touched = rows.where(~F.col("_late")).select("hour_s").distinct()
-        now = rows.agg(F.max("folder_s")).scalar()
-        # Only the touched hours' folders are read: the semi-join prunes partitions.
-        recount = (spark.read.parquet(accepted_root).join(touched, on="hour_s", how="left_semi")
-                   .groupBy("hour_s").agg(F.countDistinct("dataPointId").alias("pings")))
-        previous = read_versioned(spark, counts_root, HOURLY_SCHEMA)
-        merged = recount
-        if previous is not None:
-            kept = (previous.select(F.unix_seconds("hour_start").alias("hour_s"), "pings")
-                    .join(touched, on="hour_s", how="left_anti"))
-            merged = kept.unionByName(recount)
-        merged = merged.select(F.timestamp_seconds("hour_s").alias("hour_start"), "pings",
-                               F.coalesce(F.col("hour_s") + close_after_s < now, F.lit(False)).alias("closed"))
-        publish_versioned(spark, counts_root, merged, HOURLY_SCHEMA)
+        folder_s = folder_start_seconds(F.col("day"), F.col("hr"))
+        rows = valid_raw_pings(batch).select("dataPointId", (e - F.pmod(e, F.lit(3600))).alias("hour_s"),
+                                             (folder_s > e - F.pmod(e, F.lit(3600)) + close_after_s).alias("late"))
+        _replace_batch(rows.where("late").select("hour_s", "dataPointId"), batch_id, late_root)
+        _replace_batch(rows.where("not late").select("hour_s", "dataPointId"), batch_id, accepted_root, "hour_s")
+        before, newest = bound_before(batch_id), batch.agg(F.max(folder_s)).first()[0]
+        bound = max(b for b in (before, None if newest is None else newest - close_after_s, -2**62) if b is not None)
+        _replace_batch(counted(before, bound), batch_id, closed_root)
+        _replace_batch(spark.createDataFrame([(bound,)], "bound_s long"), batch_id, bounds_root)
 
     _run(ping_stream(spark, source_root, files_per_trigger).writeStream.foreachBatch(handle),
          f"{work_root}/_checkpoint")
-    counts = read_versioned(spark, counts_root, HOURLY_SCHEMA)
-    late = (spark.read.schema("hour_s long").parquet(late_root).groupBy(F.timestamp_seconds("hour_s").alias("hour_start"))
-            .agg(F.count(F.lit(1)).alias("late_rows")))
-    counts = counts.select("hour_start", "pings") if counts is not None else spark.createDataFrame([], "hour_start timestamp, pings long")
-    return (counts.join(late, on="hour_start", how="full")
-            .select("hour_start", F.coalesce("pings", F.lit(0)).cast("long").alias("pings"),
-                    F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows")))
+    if not path_exists(spark, bounds_root):
+        return spark.createDataFrame([], "hour_start timestamp, pings long, late_rows long")
+    closed = spark.read.schema(CLOSED_SCHEMA).parquet(closed_root).select("hour_s", "pings")
+    late = spark.read.schema("hour_s long").parquet(late_root).groupBy("hour_s").agg(F.count(F.lit(1)).alias("late_rows"))
+    counts = closed.unionByName(counted(bound_before(None), None)).join(late, on="hour_s", how="full")
+    return counts.select(F.timestamp_seconds("hour_s").alias("hour_start"), F.coalesce("pings", F.lit(0)).cast("long").alias("pings"),
+                         F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"))
