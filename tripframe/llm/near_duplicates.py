@@ -16,6 +16,8 @@ from tripframe.llm.words import chunks, find_words, mix, shingles
 #: A signature has so many bands of so many slots.  Texts at the least similarity
 #: of 0.8 share a band with a probability of 0.99994, at 0.85 of 0.9999997.
 BANDS, ROWS = 32, 6
+#: A set's profile counts its shingles by hash in so many cells.
+CELLS = 256
 
 
 def super_minhash(text: np.ndarray, hashes: np.ndarray, n_texts: int, slots: int = BANDS * ROWS) -> np.ndarray:
@@ -56,7 +58,7 @@ def super_minhash(text: np.ndarray, hashes: np.ndarray, n_texts: int, slots: int
 
 def _sketch(size: int):
     schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()),
-                        ("set_key", pa.int64()), ("bands", pa.list_(pa.int64()))])
+                        ("set_key", pa.int64()), ("bands", pa.list_(pa.int64())), ("profile", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,9 +76,30 @@ def _sketch(size: int):
                     band = mix(band + slots[:, :, k])
                 band = band.view(np.int64).ravel()
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(band))
+                cells = np.bincount(text * CELLS + (hashes % np.uint64(CELLS)).astype(np.int64), minlength=n * CELLS).reshape(n, CELLS)
+                profiles = [c.astype(np.uint8).tobytes() if fits else None for c, fits in zip(cells, cells.max(axis=1, initial=0) < 256)]
                 part = batch.slice(rows.start, n)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), pa.array(counts),
-                                                  pa.array(key.view(np.int64)), lists], schema=schema)
+                                                  pa.array(key.view(np.int64)), lists, pa.array(profiles, pa.binary())],
+                                                 schema=schema)
+    return run
+
+
+def _possible(percent: int):
+    """Drop pairs that can't be alike: two sets share at most the sum of the lesser counts
+    of their profiles' cells.  Pairs with a set too large for a profile stay."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [batch.column(c) for c in ("profile_a", "profile_b")]
+            known = np.logical_and(*(np.array(side.is_valid()) for side in sides))
+            keep, both = ~known, np.flatnonzero(known)
+            a, b = (np.frombuffer(b"".join(side.take(pa.array(both)).to_pylist()), np.uint8).reshape(-1, CELLS) for side in sides)
+            shared = np.minimum(a, b).sum(axis=1, dtype=np.int64)
+            total = a.sum(axis=1, dtype=np.int64) + b.sum(axis=1, dtype=np.int64)
+            keep[both] = 100 * shared >= percent * (total - shared)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], schema=schema).filter(pa.array(keep))
     return run
 
 
@@ -111,7 +134,11 @@ def _confirm(size: int, percent: int):
 
 
 def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Of the given pairs of sets (a, b), those whose full shingle sets are alike."""
+    """Of the given pairs of sets (a, b), those whose full shingle sets are alike.  Texts
+    are only fetched for pairs that their profiles allow."""
+    a = texts.select(F.col("set_key").alias("a"), F.col("profile").alias("profile_a"))
+    b = texts.select(F.col("set_key").alias("b"), F.col("profile").alias("profile_b"))
+    pairs = pairs.join(a, "a").join(b, "b").select("a", "b", "profile_a", "profile_b").mapInArrow(_possible(percent), "a long, b long")
     a = texts.select(F.col("set_key").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("set_key").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(
@@ -153,17 +180,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = saved(docs.withColumn("text_key", F.xxhash64("text")).mapInArrow(
-        _sketch(size), "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>"), "sketches")
+        _sketch(size), "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>, profile binary"), "sketches")
     full = rows.where("n_shingles > 0")
     nodes = full.groupBy("set_key").agg(F.first("text_key").alias("text_key"), F.first("n_shingles").alias("n"),
                                         F.first("bands").alias("bands"))
     banded = nodes.select("set_key", "n", "bands", F.posexplode("bands").alias("band", "key"))
     shared = banded.groupBy("band", "key").agg(F.count("*").alias("c")).where("c > 1")
     members = saved(banded.join(shared, ["band", "key"]), "buckets")
-    wanted = members.select("set_key").distinct().join(full.select("set_key", "text_key"), "set_key").groupBy(
-        "set_key").agg(F.min("text_key").alias("text_key"))
+    wanted = members.select("set_key").distinct().join(full.select("set_key", "text_key", "profile"), "set_key").groupBy(
+        "set_key").agg(F.min("text_key").alias("text_key"), F.first("profile").alias("profile"))
     texts = saved(docs.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key").groupBy("set_key").agg(
-        F.first("text").alias("text")), "candidates")
+        F.first("text").alias("text"), F.first("profile").alias("profile")), "candidates")
 
     alike = f"100 * least(n, n_b) >= {int(percent)} * greatest(n, n_b)"
     central = members.groupBy("set_key").agg(F.sum("c").alias("neighbours"))
@@ -188,7 +215,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     names = _labelled(full.groupBy("set_key").agg(F.min("doc_id").alias("low_id")), groups)
     roots = names.groupBy("root").agg(F.min("low_id").alias("component_id"))
     named = names.join(roots, "root").select("set_key", "component_id", "root")
-    out = rows.drop("bands").join(named, "set_key", "left").withColumn(
+    out = rows.drop("bands", "profile").join(named, "set_key", "left").withColumn(
         "component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
     return out.select("doc_id", "text_key", "n_shingles", "component_id",
                       F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "root")
