@@ -170,6 +170,50 @@ def test_learned_counts_outweigh_the_start_value_of_a_name(spark):
     assert html_text.main_text(page, weights) == text
 
 
+@pytest.fixture(scope="module")
+def learned(spark):
+    """Weights from pages made up for the tests."""
+    text = " ".join(f"word{i}" for i in range(60))
+    page = f"<body><nav>menu one two</nav><article><p>{text}</p></article><div class='promo'>{text}</div><footer>foot</footer></body>"
+    return html_text.learn_weights(spark.createDataFrame([(page,)] * 20, "html string"))
+
+
+def _words(name, n):
+    return " ".join(f"{name}{i}" for i in range(n))
+
+
+@pytest.mark.parametrize("main", ["article", "main", "div"])
+@pytest.mark.parametrize("before, after", [(20, 90), (90, 20)])
+@pytest.mark.parametrize("box", ["div class='newsletter'", "aside", "div class=advert"])
+def test_an_unwanted_block_does_not_cut_an_article(learned, main, before, after, box):
+    tag = box.split()[0]
+    page = (f"<body><nav>menu one</nav><{main}><h1>The heading</h1><p>{_words('a', before)}</p><{box}><p>{_words('buy', 30)}</p></{tag}>"
+            f"<p>{_words('b', after)}</p></{main}><footer>foot notes</footer></body>")
+    assert html_text.main_text(page, learned) == f"The heading\n{_words('a', before)}\n{_words('b', after)}"
+
+
+@pytest.mark.parametrize("main", ["article", "main", "div"])
+def test_a_form_around_the_whole_page_keeps_its_text(learned, main):
+    page = (f"<body><form id=f><nav>menu one</nav><{main}><p>{_words('a', 50)}</p></{main}>"
+            "<footer>foot notes</footer></form></body>")
+    assert html_text.main_text(page, learned) == _words("a", 50)
+    assert html_text.main_text("<body><form><p>Your name</p></form></body>", learned) == ""
+
+
+def test_stray_quotes_end_with_their_tag(learned):
+    page = "<article><p title=\"5\" tall\">one two</p><p title='a > b' x=\"c>d\">three</p><p title = 'it'>don't \"four\"</p></article>"
+    assert html_text.main_text(page, learned) == "one two\nthree\ndon't \"four\""
+
+
+def test_best_region_equals_a_search_of_all_regions():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        scores = rng.integers(-4, 5, rng.integers(0, 14)).tolist()
+        sums = [sum(scores[i:j]) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+        start, end = html_text.best_region(scores)
+        assert sum(scores[start:end]) == max([0, *sums])
+
+
 def test_base_scores_and_blank_texts(spark):
     docs = _docs(spark, ["a b a", "b c", *ODD]).withColumn("held_out", F.col("doc_id") == 1)
     words = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower()) + ["\n"] for r in docs.collect() if r.doc_id != 8}
