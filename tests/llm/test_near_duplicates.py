@@ -4,10 +4,9 @@ import random
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from tripframe.llm.near_duplicates import CELLS, _possible, near_duplicates, super_minhash
+from tripframe.llm.near_duplicates import _possible, near_duplicates, parity, super_minhash
 from tripframe.llm.words import mix
 
 SCHEMA = "doc_id long, text string, bands string, root long"
@@ -69,21 +68,18 @@ def test_signatures_estimate_similarity():
         assert abs((a == b).mean() - 0.8) < 0.15
 
 
-def test_profiles_drop_only_pairs_that_cannot_be_alike():
+def test_parities_drop_only_pairs_that_cannot_be_alike(spark):
     rng = np.random.default_rng(6)
     pairs = []
-    for _ in range(300):
-        a = set(rng.integers(0, 1 << 40, rng.integers(1, 400)).tolist())
+    for size in [*rng.integers(1, 400, 300), 9000, 9000]:
+        a = set(rng.integers(0, 1 << 40, size).tolist())
         b = set(list(a)[:int(len(a) * rng.random() * 1.2)]) | set(rng.integers(0, 1 << 40, rng.integers(0, 60)).tolist())
         pairs.append((a, b))
-    pairs.append((set(range(0, 256 * 300, 256)), {1}))  # 300 in one cell: too many for a profile
-
-    def profile(s):
-        cells = np.bincount(np.array(list(s), np.int64) % CELLS, minlength=CELLS)
-        return cells.astype(np.uint8).tobytes() if cells.max() < 256 else None
-    n = pa.array(range(len(pairs)), pa.int64())
-    batch = pa.RecordBatch.from_arrays([n, n, *(pa.array([profile(p[i]) for p in pairs], pa.binary()) for i in (0, 1))],
-                                       ["a", "b", "profile_a", "profile_b"])
-    kept = set(next(_possible(80)(iter([batch]))).column("a").to_pylist())
+
+    def bits(s):
+        return parity(np.zeros(len(s), np.int64), np.array(list(s), np.uint64), 1).view(np.int64).tolist()
+    rows = [(i, len(a), len(b), bits(a), bits(b)) for i, (a, b) in enumerate(pairs)]
+    table = spark.createDataFrame(rows, "i long, n long, n_b long, parity array<long>, parity_b array<long>")
+    kept = {r.i for r in table.where(_possible(80)).collect()}
     alike = {i for i, (a, b) in enumerate(pairs) if 100 * len(a & b) >= 80 * len(a | b)}
-    assert alike and alike | {300} <= kept and len(kept) < len(alike) + 40
+    assert alike and alike <= kept and len(kept) < len(alike) + 20

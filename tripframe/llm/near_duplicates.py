@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.llm.components import components
@@ -16,8 +16,8 @@ from tripframe.llm.words import chunks, find_words, mix, shingles
 #: A signature has so many bands of so many slots.  Texts at the least similarity
 #: of 0.8 share a band with a probability of 0.99994, at 0.85 of 0.9999997.
 BANDS, ROWS = 32, 6
-#: A set's profile counts its shingles by hash in so many cells.
-CELLS = 256
+#: A set's parity has 64 times so many bits.  Each shingle flips the bit that its hash names.
+PARITY_WORDS = 32
 
 
 def super_minhash(text: np.ndarray, hashes: np.ndarray, n_texts: int, slots: int = BANDS * ROWS) -> np.ndarray:
@@ -56,9 +56,17 @@ def super_minhash(text: np.ndarray, hashes: np.ndarray, n_texts: int, slots: int
     return signature.reshape(n_texts, slots)
 
 
+def parity(text: np.ndarray, hashes: np.ndarray, n_texts: int) -> np.ndarray:
+    """The parities of all texts, ``PARITY_WORDS`` numbers for each."""
+    words = np.zeros(n_texts * PARITY_WORDS, np.uint64)
+    at = text * PARITY_WORDS + ((hashes >> np.uint64(6)) % np.uint64(PARITY_WORDS)).astype(np.int64)
+    np.bitwise_xor.at(words, at, np.uint64(1) << (hashes & np.uint64(63)))
+    return words
+
+
 def _sketch(size: int):
     schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()),
-                        ("set_key", pa.int64()), ("bands", pa.list_(pa.int64())), ("profile", pa.binary())])
+                        ("set_key", pa.int64()), ("bands", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,31 +84,21 @@ def _sketch(size: int):
                     band = mix(band + slots[:, :, k])
                 band = band.view(np.int64).ravel()
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(band))
-                cells = np.bincount(text * CELLS + (hashes % np.uint64(CELLS)).astype(np.int64), minlength=n * CELLS).reshape(n, CELLS)
-                profiles = [c.astype(np.uint8).tobytes() if fits else None for c, fits in zip(cells, cells.max(axis=1, initial=0) < 256)]
+                flips = pa.array(parity(text, hashes, n).view(np.int64))
                 part = batch.slice(rows.start, n)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), pa.array(counts),
-                                                  pa.array(key.view(np.int64)), lists, pa.array(profiles, pa.binary())],
+                                                  pa.array(key.view(np.int64)), lists,
+                                                  pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * PARITY_WORDS, flips)],
                                                  schema=schema)
     return run
 
 
-def _possible(percent: int):
-    """Drop pairs that can't be alike: two sets share at most the sum of the lesser counts
-    of their profiles' cells.  Pairs with a set too large for a profile stay."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = [batch.column(c) for c in ("profile_a", "profile_b")]
-            known = np.logical_and(*(np.array(side.is_valid()) for side in sides))
-            keep, both = ~known, np.flatnonzero(known)
-            a, b = (np.frombuffer(b"".join(side.take(pa.array(both)).to_pylist()), np.uint8).reshape(-1, CELLS) for side in sides)
-            shared = np.minimum(a, b).sum(axis=1, dtype=np.int64)
-            total = a.sum(axis=1, dtype=np.int64) + b.sum(axis=1, dtype=np.int64)
-            keep[both] = 100 * shared >= percent * (total - shared)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], schema=schema).filter(pa.array(keep))
-    return run
+def _possible(percent: int) -> Column:
+    """Whether two sets of ``n`` and ``n_b`` shingles can be alike: at least as many
+    shingles lie in only one of them as bits differ between their parities."""
+    differ = sum((F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("parity_b", F.lit(i)))) for i in range(PARITY_WORDS)), F.lit(0))
+    both = F.col("n") + F.col("n_b")
+    return 100 * (both - differ) >= percent * (both + differ)
 
 
 def _confirm(size: int, percent: int):
@@ -134,11 +132,7 @@ def _confirm(size: int, percent: int):
 
 
 def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Of the given pairs of sets (a, b), those whose full shingle sets are alike.  Texts
-    are only fetched for pairs that their profiles allow."""
-    a = texts.select(F.col("set_key").alias("a"), F.col("profile").alias("profile_a"))
-    b = texts.select(F.col("set_key").alias("b"), F.col("profile").alias("profile_b"))
-    pairs = pairs.join(a, "a").join(b, "b").select("a", "b", "profile_a", "profile_b").mapInArrow(_possible(percent), "a long, b long")
+    """Of the given pairs of sets (a, b), those whose full shingle sets are alike."""
     a = texts.select(F.col("set_key").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("set_key").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(
@@ -170,7 +164,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     with the bucket's leader, and groups are formed.  The leader is the member that
     shares its buckets with the most others: among edited copies, the one nearest to
     all.  Then only the pairs are compared that still lie in one bucket but in different
-    groups, each in the first band that both share.  A large group of copies so costs
+    groups, each in the first band that both share.  Pairs that can't be alike by their
+    sets' sizes and parities are dropped within these joins, before any text is
+    fetched; this loses no link.  A large group of copies so costs
     a few comparisons for each member, and yet no link is lost.
 
     Null and blank texts have no shingles and link with nothing.  A text of fewer
@@ -180,34 +176,37 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = saved(docs.withColumn("text_key", F.xxhash64("text")).mapInArrow(
-        _sketch(size), "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>, profile binary"), "sketches")
+        _sketch(size), "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>, parity array<long>"), "sketches")
     full = rows.where("n_shingles > 0")
     nodes = full.groupBy("set_key").agg(F.first("text_key").alias("text_key"), F.first("n_shingles").alias("n"),
                                         F.first("bands").alias("bands"))
     banded = nodes.select("set_key", "n", "bands", F.posexplode("bands").alias("band", "key"))
     shared = banded.groupBy("band", "key").agg(F.count("*").alias("c")).where("c > 1")
     members = saved(banded.join(shared, ["band", "key"]), "buckets")
-    wanted = members.select("set_key").distinct().join(full.select("set_key", "text_key", "profile"), "set_key").groupBy(
-        "set_key").agg(F.min("text_key").alias("text_key"), F.first("profile").alias("profile"))
+    wanted = members.select("set_key").distinct().join(full.select("set_key", "text_key", "parity"), "set_key").groupBy(
+        "set_key").agg(F.min("text_key").alias("text_key"), F.first("parity").alias("parity"))
     texts = saved(docs.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key").groupBy("set_key").agg(
-        F.first("text").alias("text"), F.first("profile").alias("profile")), "candidates")
+        F.first("text").alias("text"), F.first("parity").alias("parity")), "candidates")
+    parities = texts.select("set_key", "parity")
 
     alike = f"100 * least(n, n_b) >= {int(percent)} * greatest(n, n_b)"
     central = members.groupBy("set_key").agg(F.sum("c").alias("neighbours"))
     leaders = members.select("set_key", "n", "band", "key").join(central, "set_key").groupBy("band", "key").agg(F.max_by(
         F.struct(F.col("set_key").alias("y"), F.col("n").alias("n_b")),
         F.struct("neighbours", "set_key")).alias("leader")).select("band", "key", "leader.*")
-    links = saved(_links(_pairs(members.join(leaders, ["band", "key"]).where(alike)), texts, size, percent), "links")
+    led = members.join(leaders, ["band", "key"]).where(alike).where("set_key <> y").select("set_key", "n", "y", "n_b").distinct()
+    led = led.join(parities, "set_key").join(parities.toDF("y", "parity_b"), "y").where(_possible(percent))
+    links = saved(_links(_pairs(led), texts, size, percent), "links")
     groups = components(links)
 
     current = _labelled(members, groups)
     mixed = current.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
         "low <> high").select("band", "key")
-    left = current.join(mixed, ["band", "key"])
+    left = current.join(mixed, ["band", "key"]).join(parities, "set_key")
     right = left.select("band", "key", F.col("set_key").alias("y"), F.col("n").alias("n_b"), F.col("root").alias("root_b"),
-                        F.col("bands").alias("bands_b"))
+                        F.col("bands").alias("bands_b"), F.col("parity").alias("parity_b"))
     first = F.array_position(F.zip_with("bands", "bands_b", lambda a, b: a == b), True) == F.col("band") + 1
-    rest = left.join(right, ["band", "key"]).where("root < root_b").where(alike).where(first)
+    rest = left.join(right, ["band", "key"]).where("root < root_b").where(alike).where(_possible(percent)).where(first)
     more = saved(_links(_pairs(rest), texts, size, percent), "links")
     if not more.isEmpty():
         groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
@@ -215,7 +214,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     names = _labelled(full.groupBy("set_key").agg(F.min("doc_id").alias("low_id")), groups)
     roots = names.groupBy("root").agg(F.min("low_id").alias("component_id"))
     named = names.join(roots, "root").select("set_key", "component_id", "root")
-    out = rows.drop("bands", "profile").join(named, "set_key", "left").withColumn(
+    out = rows.drop("bands", "parity").join(named, "set_key", "left").withColumn(
         "component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
     return out.select("doc_id", "text_key", "n_shingles", "component_id",
                       F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "root")
