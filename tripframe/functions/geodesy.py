@@ -47,6 +47,20 @@ def _ecef(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     return n * c * F.cos(lam), n * c * F.sin(lam), n * F.lit(1 - WGS84_E2) * s
 
 
+def earth_cube(lat: Column, lon: Column, size_m: float) -> Column:
+    """The cube of space with edges of ``size_m`` that holds a surface point, as a struct of x, y, z.
+
+    Points closer than that lie in the same or in touching cubes, at the poles and across ±180° too."""
+    return F.struct(*[F.floor(v / F.lit(float(size_m))).alias(axis) for v, axis in zip(_ecef(lat, lon), "xyz")])
+
+
+def touching_cubes(cube: Column) -> Column:
+    """A cube of ``earth_cube`` and the 26 around it, as an array."""
+    steps = (-1, 0, 1)
+    return F.array(*[F.struct((cube["x"] + i).alias("x"), (cube["y"] + j).alias("y"), (cube["z"] + k).alias("z"))
+                     for i in steps for j in steps for k in steps])
+
+
 def chord_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Straight-line distance (m) between two surface points of the ellipsoid."""
     x1, y1, z1 = _ecef(lat1, lon1)

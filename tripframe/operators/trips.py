@@ -21,7 +21,7 @@ def assemble_trips(segmented: DataFrame, keys: list[str] | tuple[str, ...] = ("j
     and stay pings add no vertex but extend the end time.  The grouping reuses
     the segmentation's partitioning where it can, and collect_list combines
     map-side before the shuffle.  Besides ``path`` and ``end_epoch_s`` the row
-    carries ``start_epoch_s``, ``drive_s`` (the time spent moving) and, when speed is
+    carries ``start_epoch_s``, ``drive_s`` and ``stand_s`` (the time spent moving and standing) and, when speed is
     present, ``max_speed`` (the largest non-negative speed among the segment's pings).
     """
     keys = list(keys)
@@ -32,6 +32,7 @@ def assemble_trips(segmented: DataFrame, keys: list[str] | tuple[str, ...] = ("j
         F.max("epoch_s").alias("end_epoch_s"),
         F.min(F.when(F.col("role") == "start", F.col("epoch_s"))).alias("start_epoch_s"),
         F.sum(F.when(F.col("role") == "move", F.col("dt_s")).otherwise(0)).alias("drive_s"),
+        F.sum(F.when(F.col("role") == "stay", F.col("dt_s")).otherwise(0)).alias("stand_s"),
         F.max(F.when(F.col("role") == "start", F.lit(1)).otherwise(F.lit(0))).alias("_has_start"),
         F.min(F.when(F.col("role") == "start", F.struct("epoch_s", "data_point_id", "lon", "lat"))).alias("start_key"),
     ]
@@ -41,7 +42,7 @@ def assemble_trips(segmented: DataFrame, keys: list[str] | tuple[str, ...] = ("j
     path = F.transform(F.col("_pts"), lambda p: F.struct(p["lon"].alias("lon"), p["lat"].alias("lat")))
     extra = ["max_speed"] if "speed" in segmented.columns else []
     return grouped.select(*[F.col("_gk")[k].alias(k) for k in keys], "segment_no",
-                          path.alias("path"), "start_epoch_s", "end_epoch_s", "drive_s", "start_key", *extra)
+                          path.alias("path"), "start_epoch_s", "end_epoch_s", "drive_s", "stand_s", "start_key", *extra)
 
 
 def trip_length(trips: DataFrame) -> DataFrame:

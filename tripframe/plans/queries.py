@@ -19,6 +19,7 @@ from tripframe.operators import devices as dv
 from tripframe.operators import pings as pg
 from tripframe.operators import positions as po
 from tripframe.operators import regions as rg
+from tripframe.operators import sharing as sh
 from tripframe.operators import simplify as si
 from tripframe.operators import stored as st
 from tripframe.operators import traffic as tf
@@ -284,6 +285,18 @@ def placeholder_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return dv.placeholder_coverage(_pings(spark, folder), _devices(spark, folder))
 
 
+def device_logbook(spark: SparkSession, folder: str) -> DataFrame:
+    return dv.device_logbook(_pings(spark, folder), _devices(spark, folder))
+
+
+def logbook_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return dv.logbook_coverage(_pings(spark, folder), _devices(spark, folder))
+
+
+def shareable_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return sh.shareable_trips(pg.track_points(_pings(spark, folder)))
+
+
 def drive_time_model(spark: SparkSession, folder: str) -> DataFrame:
     predicted = dt.held_out_predictions(_points(spark, folder), LEARN_BEFORE_S)
     return predicted.select("journey_id", "segment_no", "start_epoch_s", "distance_m", "drive_s", "predicted_s")
