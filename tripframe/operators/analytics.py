@@ -102,14 +102,20 @@ def position_jumps(segmented: DataFrame, max_kmh: float = 200.0) -> DataFrame:
 def stop_dwells(segmented: DataFrame, min_dwell_s: int = 300) -> DataFrame:
     """Runs of consecutive pings at exactly one position lasting at least ``min_dwell_s``.
 
-    Gaps and islands: within one (journey, position) the pings of a run have
-    consecutive ``seq``, so ``seq - row_number`` is constant along a run.
+    A run opens with a ping that moved, and its number is that ping's ``seq``.  Numbers
+    are found within the time chunks of the segmentation; a chunk that opens within a
+    run takes the last number of the chunks before it.  So neither a busy journey nor a
+    depot where it stands gathers in one task.
     """
-    w = Window.partitionBy("_gk", "lon", "lat").orderBy("seq")
-    islands = segmented.withColumn("_run", F.col("seq") - F.row_number().over(w))
-    runs = islands.groupBy("_gk", "lon", "lat", "_run").agg(
-        F.min("epoch_s").alias("start_epoch_s"), F.max("epoch_s").alias("end_epoch_s"),
-        F.count(F.lit(1)).alias("pings"))
+    chunk = ["_gk", "_b"]
+    upto = Window.partitionBy(*chunk).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = F.when(~F.col("is_stationary"), F.col("seq"))
+    local = segmented.select(*chunk, "seq", "lon", "lat", "epoch_s", F.max(opened).over(upto).alias("_open"))
+    earlier = Window.partitionBy("_gk").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = local.groupBy(*chunk).agg(F.max("_open").alias("_last")).select(*chunk, F.max("_last").over(earlier).alias("_before"))
+    runs = local.join(inherited, chunk).groupBy("_gk", F.coalesce("_open", "_before").alias("_run")).agg(
+        F.first("lon").alias("lon"), F.first("lat").alias("lat"), F.min("epoch_s").alias("start_epoch_s"),
+        F.max("epoch_s").alias("end_epoch_s"), F.count(F.lit(1)).alias("pings"))
     return (runs.withColumn("dwell_s", F.col("end_epoch_s") - F.col("start_epoch_s"))
             .where((F.col("pings") >= 2) & (F.col("dwell_s") >= min_dwell_s))
             .select(F.col("_gk.journey_id").alias("journey_id"), "lon", "lat", "start_epoch_s", "end_epoch_s",

@@ -35,8 +35,8 @@ def shareable_trips(points: DataFrame, radius_m: float = 500.0) -> DataFrame:
     ends.  Rows come in the order of a hash of their contents, which doesn't show which
     parts belong together.  This function starts a job that stores the ordered pings.
     """
-    segmented = saved(segment_trips(points).select("_gk", "journey_id", "segment_no", "seq", "epoch_s", "data_point_id", "lon", "lat",
-                                                   "dt_s", "role"), "segmented")
+    segmented = saved(segment_trips(points).select("_gk", "_b", "journey_id", "segment_no", "seq", "epoch_s", "data_point_id", "lon",
+                                                   "lat", "dt_s", "is_stationary", "role"), "segmented")
     trips = valid_trips(trip_length(assemble_trips(segmented)))
     trip = ["_gk", "segment_no"]
     vertices = segmented.where(F.col("role").isin("start", "move")).join(
