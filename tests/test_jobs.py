@@ -7,8 +7,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tripframe.operators import common
+from tripframe.operators.extracts import journey_traces_for_requests
 from tripframe.plans import queries as q
 from tripframe.plans.jobs import ping_quarantine_job, requested_traces_job, run_target, stored_trip_quarantine_job
+from tripframe.sources.intermediate import saved
+from tripframe.sources.pings import read_pings
 from tripframe.sources.trips import read_trips, write_trips
 
 
@@ -88,3 +92,19 @@ def test_each_requested_trace_is_one_file(spark, data_dir, tmp_path):
         (part,) = _csv_parts(os.path.join(out, f"request_id={request}"))
         rows = spark.read.option("header", True).csv(part).select("seq").collect()
         assert [int(r.seq) for r in rows] == list(range(1, n + 1))
+
+
+def test_a_journey_is_stored_once_for_all_its_requests(spark, data_dir, monkeypatch):
+    pings = read_pings(spark, f"{data_dir}/sf0.001/gps_pings.parquet")
+    journey = pings.where("journeyId is not null").groupBy("journeyId").count().orderBy("count", "journeyId").first()
+    requests = spark.range(30).withColumn("journeyId", F.lit(journey.journeyId)).withColumnRenamed("id", "request_id")
+    stored = []
+
+    def counted(df, name):
+        table = saved(df, name)
+        stored.append(table.count())
+        return table
+    monkeypatch.setattr(common, "saved", counted)
+    traces = journey_traces_for_requests(pings, requests).groupBy("request_id").agg(F.sort_array(F.collect_list("seq")).alias("seq")).collect()
+    assert [list(r.seq) for r in traces] == [list(range(1, journey["count"] + 1))] * 30
+    assert max(stored) == journey["count"]
