@@ -289,6 +289,22 @@ def test_quality_is_learned_from_pairs(spark):
     assert {r.score for r in quality.quality_scores(docs, labels.limit(0)).select(F.round("score", 6).alias("score")).collect()} == {0.7}
 
 
+def test_all_candidates_teach_what_personal_data_is(spark):
+    # Numbers are made up for this test.
+    spans = spark.range(21_000).selectExpr("'number' as source", "id as row", "1 as i", "concat('+1 555 010 ', lpad(id, 5, '0')) as value", "'call ' as before")
+    learned = []
+    fit = personal_data.GBTClassifier.fit
+
+    def seen(self, rows, *args):
+        learned.append(rows.agg(F.sum("n")).first()[0])
+        return fit(self, rows, *args)
+    other = spans.selectExpr("source", "row", "i", "concat('2024/', lpad(row, 5, '0')) as value", "'order ' as before")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(personal_data.GBTClassifier, "fit", seen)
+        assert personal_data._learned(spans.union(other))
+    assert 0.7 * 42_000 < learned[0] < 0.8 * 42_000
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, ["x"]).limit(0)
     path, _ = _tokenizer("word_bpe_49k.json")

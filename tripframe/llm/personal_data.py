@@ -28,8 +28,6 @@ FEATURES = ("n_digits", "luhn", "n_groups", "small_groups", "call", "at", "dots"
 #: Words right before a phone number, in lower case.
 PHONE_CUE = (r"(?<!\p{L})(?:tel|tele(?:ph|f)one?|t[eé]l[eé](?:phone|fono)|phone|fon|call|ring|fax|mobile?|m[oó]vil|cell|handy)"
              r"(?: (?:me|us|at|on|is|no|nr|number))*[^\p{L}]*$")
-#: At most so many candidates are learned from, those of the lowest hashes.
-MAX_LEARNED = 20_000
 #: Spans are added from the least probability at which so many of 1 are right.
 PRECISION = 0.99
 
@@ -106,18 +104,20 @@ def _learned(spans: DataFrame) -> tuple | None:
     is nothing to tell apart.  A candidate is labelled by the exact rules in its plain
     spelling, so ``name (at) host (dot) org`` counts like ``name@host.org``, and a number
     after a word such as "phone" like one with a plus.  Trees see its form and the words
-    before it in the same terms, so common spellings also teach the rare ones."""
+    before it in the same terms, so common spellings also teach the rare ones.  All
+    candidates count: those alike in all features are one row, weighted by their number."""
     right = _meaning(F.col("source"), F.col("value"), F.col("before")).isNotNull()
-    pool = _features(spans.where(F.col("source").isin(*CANDIDATES)).orderBy(F.xxhash64("value", "before"), "row", "i").limit(
-        MAX_LEARNED)).withColumn("label", right.cast("double")).withColumn("part", F.pmod(F.xxhash64("value"), F.lit(4)))
+    pool = _features(spans.where(F.col("source").isin(*CANDIDATES))).fillna(0.0, list(FEATURES)).groupBy(
+        *FEATURES, right.cast("double").alias("label"), (F.pmod(F.xxhash64("value"), F.lit(4)) > 0).alias("learned")).agg(
+        F.count("*").cast("double").alias("n"))
     rows = saved(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(pool).select(
-        "features", "label", "part").coalesce(1), "candidates")
-    if rows.where("part > 0").select("label").distinct().count() < 2:
+        "features", "label", "learned", "n"), "candidates")
+    if rows.where("learned").select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, cacheNodeIds=False).fit(rows.where("part > 0"))
-    tried = model.transform(rows.where("part = 0")).select(_probability().alias("p"), "label")
-    order = Window.orderBy(F.desc("p"))  # at most MAX_LEARNED rows
-    share = tried.groupBy("p").agg(F.sum("label").alias("good"), F.count("*").alias("n")).select(
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, cacheNodeIds=False, weightCol="n").fit(rows.where("learned"))
+    tried = model.transform(rows.where("not learned")).select(_probability().alias("p"), "label", "n")
+    order = Window.orderBy(F.desc("p"))  # probabilities have three decimals, so there are few
+    share = tried.groupBy("p").agg(F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("n")).select(
         "p", (F.sum("good").over(order) / F.sum("n").over(order)).alias("precision"))
     threshold = share.where(F.col("precision") >= PRECISION).agg(F.min("p")).first()[0]
     return None if threshold is None else (model, max(threshold, 0.5))
