@@ -289,6 +289,19 @@ def test_quality_is_learned_from_pairs(spark):
     assert {r.score for r in quality.quality_scores(docs, labels.limit(0)).select(F.round("score", 6).alias("score")).collect()} == {0.7}
 
 
+def test_quality_weights_are_those_of_all_pairs(spark):
+    draw = np.random.default_rng(1)
+    good = np.arange(300) % 3 > 0
+    values = draw.normal(size=(300, len(quality.FEATURES))) + np.outer(good, np.linspace(-1, 1, len(quality.FEATURES)))
+    rows = spark.createDataFrame([(*v, bool(g)) for v, g in zip(values.tolist(), good)], [*quality.FEATURES, "good"])
+    weights, cut = quality.fit_ranking(rows)
+    pairs = (values[good][:, None] - values[~good]).reshape(-1, len(quality.FEATURES)) / values.std(axis=0)
+    scaled = weights * values.std(axis=0)
+    slope = pairs.T @ (1 / (1 + np.exp(pairs @ scaled))) / len(pairs) - 1e-3 * scaled
+    assert np.abs(slope).max() < 1e-4
+    assert cut == pytest.approx(np.sort(values @ weights)[99:101].mean())
+
+
 def test_all_candidates_teach_what_personal_data_is(spark):
     # Numbers are made up for this test.
     spans = spark.range(21_000).selectExpr("'number' as source", "id as row", "1 as i", "concat('+1 555 010 ', lpad(id, 5, '0')) as value", "'call ' as before")

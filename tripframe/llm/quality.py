@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tripframe.llm.storage import saved
 from tripframe.llm.words import ALPHANUMERIC, byte_set, chunks, find_words
 
-#: At most so many labelled documents are learned from, those of the lowest hashes.
-MAX_LABELLED = 20_000
+#: Width of the groups of scores that pairs are summed up by, and the greatest distance
+#: from the mean score that is told apart.
+SCORE_STEP, MAX_SCORE = 0.02, 20.0
 FEATURES = ("symbols", "capitals", "bare_symbols", "repeats", "distinct", "word_length", "digits", "log_words")
 _SYMBOLS = byte_set((0x21, 0x21), (0x23, 0x26), (0x2A, 0x2B), (0x3C, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
 _UPPER, _DIGITS = byte_set((0x41, 0x5A)), byte_set((0x30, 0x39))
@@ -57,38 +58,63 @@ def text_features(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(_measure, fields + ", ".join(f"{f} double" for f in FEATURES))
 
 
-def fit_ranking(values: np.ndarray, good: np.ndarray, pairs: int = 100_000) -> tuple[np.ndarray, float]:
-    """Bradley-Terry weights from preference pairs, and the score that parts the
-    share of bad rows.
+def _pair_sums(good: np.ndarray, bad: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and curvature of the mean log-likelihood over all pairs of a good and a
+    bad row.  Each side has a line for every group of rows with about the same score:
+    their number, the sums of their features and those of the features' products."""
+    k = len(weights)
+    (n, x, xx), (m, y, yy) = ((t[:, 0], t[:, 1:k + 1], t[:, k + 1:]) for t in (good, bad))
+    p = 1 / (1 + np.exp(np.clip((x @ weights / n)[:, None] - y @ weights / m, -30, 30)))
+    slope = x.T @ (p @ m) - y.T @ (n @ p)
+    q = p * (1 - p)
+    curve = np.zeros((k, k))
+    curve[np.triu_indices(k)] = xx.T @ (q @ m) + yy.T @ (n @ q)
+    curve += np.triu(curve, 1).T - x.T @ q @ y - y.T @ q.T @ x
+    pairs = n.sum() * m.sum()
+    return slope / pairs, curve / pairs
 
-    A good row is preferred to a bad one with a probability that is logistic in the
+
+def fit_ranking(rows: DataFrame) -> tuple[np.ndarray, float]:
+    """Bradley-Terry weights from all preference pairs, and the score that parts the
+    share of bad rows.  ``rows`` has the ``FEATURES`` and ``good``.
+
+    Each good row is preferred to each bad one with a probability that is logistic in the
     difference of their scores, so the weights maximise the logistic likelihood of
-    feature differences (Newton's method, with a small ridge).  Without rows of
-    both kinds all weights are 0."""
-    better, worse = values[good], values[~good]
-    if not len(better) or not len(worse):
-        return np.zeros(values.shape[1]), 0.0
-    scale = values.std(axis=0) + 1e-9
-    draw = np.random.default_rng(0)
-    x = (better[draw.integers(0, len(better), pairs)] - worse[draw.integers(0, len(worse), pairs)]) / scale
-    weights = np.zeros(values.shape[1])
+    feature differences (Newton's method, with a small ridge).  In each step Spark sums
+    up the rows by score, in groups ``SCORE_STEP`` wide; pairs of groups then stand for
+    all pairs of rows.  Without rows of both kinds all weights are 0."""
+    n_good, n_bad, *moments = rows.agg(F.count_if("good"), F.count_if(~F.col("good")), *map(F.avg, FEATURES), *map(F.stddev_pop, FEATURES)).first()
+    k = len(FEATURES)
+    if not n_good or not n_bad:
+        return np.zeros(k), 0.0
+    scale = np.array(moments[k:]) + 1e-9
+    x = [(F.col(f) - mean) / s for f, mean, s in zip(FEATURES, moments[:k], scale.tolist())]
+    sums = [F.count("*"), *map(F.sum, x), *(F.sum(x[i] * x[j]) for i, j in zip(*np.triu_indices(k)))]
+    weights = np.zeros(k)
     for _ in range(25):
-        p = 1 / (1 + np.exp(np.clip(x @ weights, -30, 30)))
-        slope = x.T @ p / pairs - 1e-3 * weights
-        curve = (x * (p * (1 - p))[:, None]).T @ x / pairs + 1e-3 * np.eye(len(weights))
-        weights += np.linalg.solve(curve, slope)
-    scores = np.sort(values @ (weights / scale))
-    cut = len(worse)
-    return weights / scale, float(scores[cut - 1:cut + 1].mean())
+        score = sum((c * w for c, w in zip(x, weights.tolist())), F.lit(0.0))
+        group = F.rint(F.greatest(F.least(score, F.lit(MAX_SCORE)), F.lit(-MAX_SCORE)) / SCORE_STEP)
+        found = np.array(rows.groupBy("good", group.alias("group")).agg(*sums).drop("group").collect(), float)
+        slope, curve = _pair_sums(found[found[:, 0] == 1, 1:], found[found[:, 0] == 0, 1:], weights)
+        step = np.linalg.solve(curve + 1e-3 * np.eye(k), slope - 1e-3 * weights)
+        weights += step
+        if np.abs(step).max() < 1e-4:
+            break
+    weights = np.round(weights / scale, 9)  # sums differ in their last digits by the order of rows
+    ranks = [(n_bad + r) / (n_good + n_bad) for r in (-0.5, 0.5)]
+    return weights, float(np.mean(rows.agg(F.percentile_approx(_score(weights), ranks, 100_000)).first()[0]))
+
+
+def _score(weights: np.ndarray) -> Column:
+    return sum((F.col(f) * w for f, w in zip(FEATURES, weights.tolist())), F.lit(0.0))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFrame:
     """Score every document between 0 and 1; good ones have ``least`` or more.
 
     ``labels`` has doc_id and quality (1 good, 0 bad) of the documents to learn
-    from.  Rows without an id or label aren't learned from, and at most
-    ``MAX_LABELLED`` are.  The cut lies at the quantile of the scores that is the
-    share of bad labels, and gets the score ``least``.
+    from.  All are learned from but those without an id or label.  The cut lies at the
+    quantile of the scores that is the share of bad labels, and gets the score ``least``.
 
     Returns the columns of ``docs`` but for ``text``, with ``score``; a column of
     that name is replaced.  Null and blank texts have a score like others.  With
@@ -97,12 +123,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> Da
     names = [c for c in docs.columns if c not in ("text", "score", *FEATURES)]
     measured = saved(text_features(docs.select(*names, "text")), "features")
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = measured.select("doc_id", *FEATURES).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *FEATURES).select(
-        *FEATURES, "quality").limit(MAX_LABELLED).toPandas().to_numpy(float).reshape(-1, len(FEATURES) + 1)
-    weights, cut = fit_ranking(rows[:, :-1], rows[:, -1] > 0)
-    score: Column = F.lit(np.log(least / (1 - least)) - cut)
-    for name, weight in zip(FEATURES, weights.tolist()):
-        score = score + F.col(name) * weight
+    rows = measured.select("doc_id", *FEATURES).join(known, "doc_id").select(*FEATURES, (F.col("quality") > 0).alias("good"))
+    weights, cut = fit_ranking(saved(rows, "labelled"))
+    score = _score(weights) - cut + float(np.log(least / (1 - least)))
     return measured.select(*names, (1 / (1 + F.exp(-score))).alias("score"))
 
 
