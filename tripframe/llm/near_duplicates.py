@@ -167,7 +167,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     groups, each in the first band that both share.  Pairs that can't be alike by their
     sets' sizes and parities are dropped within these joins, before any text is
     fetched; this loses no link.  A large group of copies so costs
-    a few comparisons for each member, and yet no link is lost.
+    a few comparisons for each member, and yet no link is lost.  Until buckets of one
+    member are dropped, rows hold only keys and sizes, as there is one for each band.
 
     Null and blank texts have no shingles and link with nothing.  A text of fewer
     words than ``size`` has its whole sequence as its one shingle.  Rows that repeat
@@ -178,16 +179,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     rows = saved(docs.withColumn("text_key", F.xxhash64("text")).mapInArrow(
         _sketch(size), "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>, parity array<long>"), "sketches")
     full = rows.where("n_shingles > 0")
-    nodes = full.groupBy("set_key").agg(F.first("text_key").alias("text_key"), F.first("n_shingles").alias("n"),
-                                        F.first("bands").alias("bands"))
-    banded = nodes.select("set_key", "n", "bands", F.posexplode("bands").alias("band", "key"))
+    nodes = full.groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+    banded = nodes.select("set_key", "n", F.posexplode("bands").alias("band", "key"))
     shared = banded.groupBy("band", "key").agg(F.count("*").alias("c")).where("c > 1")
     members = saved(banded.join(shared, ["band", "key"]), "buckets")
-    wanted = members.select("set_key").distinct().join(full.select("set_key", "text_key", "parity"), "set_key").groupBy(
-        "set_key").agg(F.min("text_key").alias("text_key"), F.first("parity").alias("parity"))
-    texts = saved(docs.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key").groupBy("set_key").agg(
-        F.first("text").alias("text"), F.first("parity").alias("parity")), "candidates")
-    parities = texts.select("set_key", "parity")
+    chosen = saved(members.select("set_key").distinct().join(full.select("set_key", "text_key"), "set_key").groupBy(
+        "set_key").agg(F.min("text_key").alias("text_key")), "chosen")
+    texts = saved(docs.withColumn("text_key", F.xxhash64("text")).join(chosen, "text_key").groupBy("set_key").agg(
+        F.first("text").alias("text")), "candidates")
+    shapes = saved(full.select("set_key", "text_key", "parity", "bands").join(chosen, ["set_key", "text_key"]).groupBy("set_key").agg(
+        F.first("parity").alias("parity"), F.first("bands").alias("bands")), "shapes")
+    parities = shapes.select("set_key", "parity")
 
     alike = f"100 * least(n, n_b) >= {int(percent)} * greatest(n, n_b)"
     central = members.groupBy("set_key").agg(F.sum("c").alias("neighbours"))
@@ -202,7 +204,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     current = _labelled(members, groups)
     mixed = current.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
         "low <> high").select("band", "key")
-    left = current.join(mixed, ["band", "key"]).join(parities, "set_key")
+    left = current.join(mixed, ["band", "key"]).join(shapes, "set_key")
     right = left.select("band", "key", F.col("set_key").alias("y"), F.col("n").alias("n_b"), F.col("root").alias("root_b"),
                         F.col("bands").alias("bands_b"), F.col("parity").alias("parity_b"))
     first = F.array_position(F.zip_with("bands", "bands_b", lambda a, b: a == b), True) == F.col("band") + 1
