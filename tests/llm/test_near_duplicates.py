@@ -6,7 +6,10 @@ import re
 import numpy as np
 import pytest
 
+from tripframe.llm import near_duplicates as near_duplicates_module
+from tripframe.llm.key_filter import key_filter, may_have
 from tripframe.llm.near_duplicates import _possible, near_duplicates, parity, super_minhash
+from tripframe.llm.storage import saved
 from tripframe.llm.words import mix
 
 SCHEMA = "doc_id long, text string, bands string, root long"
@@ -83,3 +86,27 @@ def test_parities_drop_only_pairs_that_cannot_be_alike(spark):
     kept = {r.i for r in table.where(_possible(80)).collect()}
     alike = {i for i, (a, b) in enumerate(pairs) if 100 * len(a & b) >= 80 * len(a | b)}
     assert alike and alike <= kept and len(kept) < len(alike) + 20
+
+
+def test_texts_without_candidates_are_not_shuffled(spark, monkeypatch):
+    plans = {}
+
+    def noted(table, name):
+        plans[name] = table._jdf.queryExecution().executedPlan().toString()
+        return saved(table, name)
+    monkeypatch.setattr(near_duplicates_module, "saved", noted)
+    monkeypatch.setattr(near_duplicates_module, "key_filter", lambda keys: filters.append(key_filter(keys)) or filters[-1])
+    filters = []
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[i:i + 20]) for i in range(0, 400, 20)] + [" ".join(words[:19])]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = near_duplicates(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA), 2).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r.doc_id for r in rows if not r.kept} == {20}
+    keys = {r.doc_id: may_have(filters[0], np.array([r.text_key]))[0] for r in rows}
+    assert keys[0] and keys[20] and sum(keys.values()) < 6
+    for name in ("candidates", "shapes"):  # filtered before the join's two shuffles, and not shuffled again after it
+        assert "MapInArrow" in plans[name] and plans[name].count("Exchange hashpartitioning") == 2

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -12,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripframe.llm.key_filter import key_filter, may_have
 from tripframe.llm.quality import held_out
 from tripframe.llm.storage import saved
 from tripframe.llm.words import buffers, find_words, mix
@@ -27,8 +27,6 @@ LEAST_GAIN = 4.0
 COMMON_SHARE = 2e-6
 #: Texts of one block are counted together.
 BLOCK_BYTES, BLOCK_TEXTS = 1 << 23, 60_000
-#: Bits of a filter and of each of its slices.
-FILTER_BITS, SLICE_BITS = 1 << 28, 1 << 20
 #: Key of the empty context, and of the end of a text.
 _EMPTY, _END = 0, 1
 #: ``head`` marks the row that has a block's ids and sums.
@@ -72,39 +70,6 @@ def _contexts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return none, one, np.where(last == _END, _EMPTY, _gram_keys(np.concatenate(([_EMPTY], one[:-1])), last))
 
 
-def _may_have(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether a filter may have the keys: true for all it has and a few others."""
-    at = keys & (FILTER_BITS - 1)
-    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-
-
-def _set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for batch in batches:
-        at = batch.column("key").to_numpy() & (FILTER_BITS - 1)
-        np.bitwise_or.at(bits, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
-    for i, part in enumerate(bits.reshape(-1, SLICE_BITS // 8)):
-        if part.any():
-            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([zlib.compress(part, 1)])], ["slice", "bits"])
-
-
-def _merge_bits(parts: pa.Table) -> pa.Table:
-    bits = np.zeros(SLICE_BITS // 8, np.uint8)
-    for part in parts.column("bits"):
-        bits |= np.frombuffer(zlib.decompress(part.as_py()), np.uint8)
-    return pa.table({"slice": parts.column("slice")[:1], "bits": pa.array([bits.tobytes()])})
-
-
-def _filter(keys: DataFrame) -> np.ndarray:
-    """A filter of the column ``key``, of one size for any corpus.  It only spares rows that
-    a later count or join would drop; as it fills up, it spares fewer."""
-    bits = np.zeros((FILTER_BITS // SLICE_BITS, SLICE_BITS // 8), np.uint8)
-    schema = "slice long, bits binary"
-    for row in keys.select("key").mapInArrow(_set_bits, schema).groupBy("slice").applyInArrow(_merge_bits, schema).collect():
-        bits[row.slice] = np.frombuffer(row.bits, np.uint8)
-    return bits.ravel()
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of texts, with the text and key of each token and whether each text is learned."""
     for batch in batches:
@@ -132,8 +97,8 @@ def _count_grams(length: int, often):
         for _, text, keys, learned in _blocks(batches):
             contexts = _contexts(keys)
             context = contexts[length]
-            use = np.flatnonzero((context != _EMPTY) & learned[text] & _may_have(often.value, context)
-                                 & _may_have(often.value, _gram_keys(contexts[length - 1], keys)))
+            use = np.flatnonzero((context != _EMPTY) & learned[text] & may_have(often.value, context)
+                                 & may_have(often.value, _gram_keys(contexts[length - 1], keys)))
             order, first, counts = _runs(_gram_keys(context[use], keys[use]))
             at = use[order[first]]
             yield pa.RecordBatch.from_arrays([pa.array(context[at]), pa.array(keys[at]), pa.array(counts)], ["context", "word", "n"])
@@ -186,7 +151,7 @@ def _add_common(common, others):
                 for total, value in zip(sums[1:], common.value.values[:, found]):
                     if value.any():
                         total += np.bincount(text[order], weights=np.repeat(value, counts), minlength=n)
-                rare = (found < 0) & _may_have(others.value, distinct)
+                rare = (found < 0) & may_have(others.value, distinct)
                 places = text[order[np.repeat(rare, counts)]].astype("<u2")
                 ends = np.cumsum(np.append(0, 2 * counts[rare])).astype(np.int32)
                 m = len(ends) - 1
@@ -286,7 +251,7 @@ def text_scores(docs: DataFrame, common_share: float = COMMON_SHARE) -> DataFram
     root = _keyed(vocabulary.withColumnsRenamed({"key": "word"}).withColumn("context", F.lit(_EMPTY).cast("long")), "counts")
     counts = [root]
     for length in (1, 2):
-        often = spread(_filter(counts[-1].where(F.col("n") >= LEAST_COUNT)))
+        often = spread(key_filter(counts[-1].where(F.col("n") >= LEAST_COUNT)))
         grams = docs.mapInArrow(_count_grams(length, often), "context long, word long, n long").groupBy("context", "word").agg(
             F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
         counts.append(_keyed(grams, "counts"))
@@ -295,7 +260,7 @@ def text_scores(docs: DataFrame, common_share: float = COMMON_SHARE) -> DataFram
     common = spread(Common.of(values.where(is_common).drop("n").toArrow()))
     others = values.where(~is_common)
     rare = others.select("key", (F.col("n") * F.col("known")).alias("n"), (F.col("p") - F.col("base")).cast("float").alias("more"))
-    placed = docs.mapInArrow(_add_common(common, spread(_filter(others))), "block long, key long, head boolean, places binary").join(
+    placed = docs.mapInArrow(_add_common(common, spread(key_filter(others))), "block long, key long, head boolean, places binary").join(
         rare, "key", "left").where(F.col("head") | F.col("n").isNotNull())
     scores = placed.select("block", "head", "places", "n", "more").groupBy("block").applyInArrow(
         _add_up(float(tokens + kinds + 1)), "doc_id long, n_tokens long, n_known long, base_score double, score double")

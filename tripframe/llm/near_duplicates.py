@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.llm.components import components
+from tripframe.llm.key_filter import key_filter, may_have
 from tripframe.llm.storage import saved
 from tripframe.llm.words import chunks, find_words, mix, shingles
 
@@ -131,6 +132,14 @@ def _confirm(size: int, percent: int):
     return run
 
 
+def _with_keys(bits):
+    """Keep the rows whose text_key a filter may have."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_have(bits.value, batch.column("text_key").to_numpy())))
+    return run
+
+
 def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Of the given pairs of sets (a, b), those whose full shingle sets are alike."""
     a = texts.select(F.col("set_key").alias("a"), F.col("text").alias("text_a"))
@@ -181,14 +190,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     full = rows.where("n_shingles > 0")
     nodes = full.groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     banded = nodes.select("set_key", "n", F.posexplode("bands").alias("band", "key"))
-    shared = banded.groupBy("band", "key").agg(F.count("*").alias("c")).where("c > 1")
+    shared = banded.groupBy("band", "key").agg(F.count("n").alias("c")).where("c > 1")  # with n, both uses of nodes share one shuffle
     members = saved(banded.join(shared, ["band", "key"]), "buckets")
     chosen = saved(members.select("set_key").distinct().join(full.select("set_key", "text_key"), "set_key").groupBy(
         "set_key").agg(F.min("text_key").alias("text_key")), "chosen")
-    texts = saved(docs.withColumn("text_key", F.xxhash64("text")).join(chosen, "text_key").groupBy("set_key").agg(
-        F.first("text").alias("text")), "candidates")
-    shapes = saved(full.select("set_key", "text_key", "parity", "bands").join(chosen, ["set_key", "text_key"]).groupBy("set_key").agg(
-        F.first("parity").alias("parity"), F.first("bands").alias("bands")), "shapes")
+    # Only rows of chosen texts are shuffled; grouping by the joined keys moves none of them again.
+    with_keys = _with_keys(docs.sparkSession.sparkContext.broadcast(key_filter(chosen.select(F.col("text_key").alias("key")))))
+    texts = saved(docs.select(F.xxhash64("text").alias("text_key"), "text").mapInArrow(with_keys, "text_key long, text string").join(
+        chosen, "text_key").groupBy("text_key", "set_key").agg(F.first("text").alias("text")).drop("text_key"), "candidates")
+    shapes = saved(full.select("set_key", "text_key", "parity", "bands").mapInArrow(
+        with_keys, "set_key long, text_key long, parity array<long>, bands array<long>").join(chosen, ["set_key", "text_key"]).groupBy(
+        "set_key", "text_key").agg(F.first("parity").alias("parity"), F.first("bands").alias("bands")).drop("text_key"), "shapes")
     parities = shapes.select("set_key", "parity")
 
     alike = f"100 * least(n, n_b) >= {int(percent)} * greatest(n, n_b)"
