@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests.reference import multiset
 from tripframe.functions.timestamps import epoch_seconds, utc_day
 from tripframe.operators.pings import dedup_pings, flatten_pings, ping_quarantine, valid_raw_pings
+from tripframe.plans import clean_pings
 from tripframe.plans.clean_pings import CLEAN_PING_SCHEMA, load_clean_pings, read_clean_pings, read_unusable_pings
+from tripframe.sources.intermediate import saved
 from tripframe.sources.pings import RAW_PING_SCHEMA, read_pings
 
 
@@ -53,3 +55,23 @@ def test_only_days_with_news_are_written_again(spark, tables):
 def test_empty_load(spark, tables):
     assert load_clean_pings(spark, spark.createDataFrame([], RAW_PING_SCHEMA), *tables) == []
     assert read_clean_pings(spark, tables[0]).count() == 0 and read_unusable_pings(spark, tables[1]).count() == 0
+
+
+def test_new_rows_are_stored_once_before_the_table(spark, tables, monkeypatch):
+    stored = []
+
+    def counted(rows, name):
+        rows = saved(rows, name)
+        stored.append(rows.count())
+        return rows
+    monkeypatch.setattr(clean_pings, "saved", counted)
+
+    def rows(*some):
+        return spark.createDataFrame([(i, "j", f"2026-03-02T10:00:0{s}.000+0000", (1.0, 2.0), None, f"2026-03-0{landed}", 10)
+                                      for i, s, landed in some], RAW_PING_SCHEMA)
+    load_clean_pings(spark, rows(("a", 5, 2), ("b", 5, 2), ("c", 5, 2), ("d", 5, 4)), *tables)
+    assert sum(stored) == 4
+    # Copies that landed in the same folder are ordered by their capture time.
+    load_clean_pings(spark, rows(("a", 4, 2), ("b", 6, 2), ("c", 4, 3), ("d", 6, 3)), *tables)
+    kept = {r.data_point_id: r.captured_timestamp[18] for r in read_clean_pings(spark, tables[0]).collect()}
+    assert kept == {"a": "4", "b": "5", "c": "5", "d": "6"}

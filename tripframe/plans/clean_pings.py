@@ -66,22 +66,28 @@ def load_clean_pings(spark: SparkSession, pings: DataFrame, table: str, unusable
     """Load raw pings of some folders into the clean table and return the capture days
     that were rewritten.
 
-    Of the table, only the ids and their order are compared with the load; then only the
+    Of the table, only the ids and their folders are compared with the load, and the other
+    columns of their order where a row landed in a folder of this load; then only the
     days that gain or lose a row are read whole and written again.  A load without news
-    writes nothing.  The days' new content is stored in the shared folder first: it is
-    whole there, should the last step be cut short."""
+    writes nothing.  The days' new content is stored in the shared folder first, as new rows
+    and rows that stay: it is whole there, should the last step be cut short."""
     _set_aside(spark, pings, unusable)
     firsts = flatten_pings(dedup_pings(valid_raw_pings(pings)), keep=("day", "hr")).withColumnsRenamed({"day": "landed_day", "hr": "landed_hr"})
     firsts = firsts.withColumn("epoch_s", epoch_seconds(F.col("captured_timestamp"))).withColumn("capture_day", utc_day(F.col("epoch_s")))
     firsts = firsts.select(*STORED_SCHEMA.names)
     table_rows = _stored(spark, table)
-    before = table_rows.select("data_point_id", F.struct(*COPY_ORDER).alias("known"), F.col("capture_day").alias("known_day"))
+    folders = F.broadcast(pings.select("day", "hr", F.lit(True).alias("same")).distinct())
+    known = table_rows.join(folders, F.col("landed_day").eqNullSafe(F.col("day")) & F.col("landed_hr").eqNullSafe(F.col("hr")), "left")
+    order = [*COPY_ORDER[:2], *(F.when(F.col("same"), F.col(c)).alias(c) for c in COPY_ORDER[2:])]
+    before = known.select("data_point_id", F.struct(*order).alias("known"), F.col("capture_day").alias("known_day"))
     news = firsts.join(before, "data_point_id", "left").where(F.col("known").isNull() | (F.struct(*COPY_ORDER) < F.col("known")))
     news = saved(news.drop("known"), "new-pings")
     days = sorted(r[0] for r in news.select(F.explode(F.array("capture_day", "known_day")).alias("d")).where("d is not null").distinct().collect())
     if days:
-        stay = table_rows.where(F.col("capture_day").isin(days)).join(news.select("data_point_id"), "data_point_id", "left_anti")
-        content = saved(stay.select(*STORED_SCHEMA.names).unionByName(news.drop("known_day")), "clean-days")
+        replaced = saved(news.where("known_day is not null").select("data_point_id"), "replaced-pings")
+        stay = saved(table_rows.where(F.col("capture_day").isin(days)).join(replaced, "data_point_id", "left_anti").select(
+            *STORED_SCHEMA.names), "staying-pings")
+        content = stay.unionByName(news.drop("known_day"))
         # Spark replaces only days that it writes a row for, so a day that lost its last row gets one without an id.
         left = [r[0] for r in content.select("capture_day").distinct().collect()]
         emptied = spark.createDataFrame([(d,) for d in days if d not in left], "capture_day string")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripframe.functions.timestamps import epoch_seconds, folder_start_seconds
-from tripframe.operators.pings import first_copy, valid_raw_pings
+from tripframe.operators.pings import first_copy, first_copy_columns, valid_raw_pings
 from tripframe.operators.regions import pings_within
 from tripframe.operators.segments import CHUNK_S
 from tripframe.plans.tables import merge_trip_batch, path_exists, read_trip_table
@@ -93,9 +93,7 @@ def stream_dedup_pings(spark: SparkSession, source_root: str, work_root: str,
               .groupBy("dataPointId").agg(first_copy(), F.min("_arrival").alias("_a0"), F.max("_arrival").alias("_a1")))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("_a0") == F.col("_a1")).select(
-            "dataPointId", *[F.col(f"_first.{c}").alias(c) for c in
-                             ("journeyId", "capturedTimestamp", "location", "metrics", "day", "hr")])
+        rows = batch.where(F.col("_a0") == F.col("_a1")).select("dataPointId", *first_copy_columns())
         rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     _run(firsts.writeStream.outputMode("update").foreachBatch(emit), f"{work_root}/_checkpoint")
