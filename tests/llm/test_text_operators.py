@@ -265,10 +265,13 @@ def test_scores_equal_a_plain_suffix_tree(spark, common_share):
             own[context], rest[context] = shares, left
     assert {len(c) for c in rest} == {1, 2}
     docs = _docs(spark, texts).withColumn("held_out", F.col("doc_id").isin(*held))
-    for row in language_model.text_scores(docs, common_share).collect():
-        line = lines[row.doc_id]
-        want = sum(math.log10(share(tuple([".", *line[:at]][-2:]), w)) for at, w in enumerate(line))
-        assert row.score == pytest.approx(want)
+    for part_tokens in (language_model.PART_TOKENS, 400, 60):  # also with contexts that are split among parts
+        rows = language_model.text_scores(docs, common_share, part_tokens).collect()
+        assert len(rows) == len(texts)
+        for row in rows:
+            line = lines[row.doc_id]
+            want = sum(math.log10(share(tuple([".", *line[:at]][-2:]), w)) for at, w in enumerate(line))
+            assert row.score == pytest.approx(want)
 
 
 def test_rare_contexts_of_a_large_corpus_are_kept(spark):
@@ -278,6 +281,25 @@ def test_rare_contexts_of_a_large_corpus_are_kept(spark):
     assert row.train_tokens > 40_000 and row.score > row.base_score + 6
 
 
+def test_keys_beyond_a_table_are_not_found():
+    assert language_model._find(np.array([-7, -5]), np.array([0, -5, -9])).tolist() == [-1, 1, -1]
+
+
+def test_scoring_shuffles_few_bytes_a_token(spark):
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"w{w}" for w in draw.zipf(1.2, 1000) % 50_000) for _ in range(400)]
+    docs = _docs(spark, texts).withColumn("held_out", F.col("doc_id") % 7 == 2)
+    context = spark.sparkContext._jsc.sc()
+
+    def written():
+        context.listenerBus().waitUntilEmpty()
+        executors = context.statusStore().executorList(False)
+        return sum(executors.apply(i).totalShuffleWrite() for i in range(executors.size()))
+    before = written()
+    language_model.text_scores(docs).write.format("noop").mode("overwrite").save()
+    assert 0 < written() - before < 12 * 400_000
+
+
 def test_quality_is_learned_from_pairs(spark):
     good = [f"Plain words number {i} in a sentence." for i in range(40)]
     bad = [f"JUNK!! {i}### WORDS*** AGAIN%%%" for i in range(40)]
