@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 from tripframe.functions.timestamps import utc_day, utc_text
 from tripframe.functions.wkt import linestring_wkt
 from tripframe.operators.pings import track_points
-from tripframe.operators.segments import CHUNK_S
+from tripframe.operators.segments import CHUNK_S, ORDER_COLUMNS
 from tripframe.operators.trips import build_trips
+from tripframe.sources.intermediate import saved
 
 TRIP_TABLE_SCHEMA = T.StructType([
     T.StructField("wkt", T.StringType()),
@@ -106,26 +107,30 @@ JOURNEY_INDEX_SCHEMA = T.StructType([
 ])
 
 
-def store_ping_batch(pings: DataFrame, store: str, batch_id: str) -> None:
+def store_ping_batch(pings: DataFrame, store: str, batch_id: str) -> DataFrame:
     """Keep the valid points of a batch of raw pings under ``day=<capture day>/batch=<id>``.
 
     Dynamic partition overwrite replaces exactly this batch's folders, so
     storing the same batch again changes nothing; the capture-day level lets
     a merge read only the days it needs.  A small journey index (first capture
-    time per journey) is republished alongside.
+    time per journey) is republished alongside.  Returns the order key of each
+    journey's first point in the batch, as ``_gk`` and ``_t0``.
     """
-    points = track_points(pings)
-    (points.withColumn("day", utc_day(F.col("epoch_s"))).withColumn("batch", F.lit(str(batch_id)))
+    spark = pings.sparkSession
+    (track_points(pings).withColumn("day", utc_day(F.col("epoch_s"))).withColumn("batch", F.lit(str(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "batch").parquet(store))
-    firsts = points.groupBy("journey_id").agg(F.min("epoch_s").alias("first_epoch_s"))
+    stored = spark.read.schema(POINT_STORE_READ_SCHEMA).parquet(store).where(F.col("batch") == str(batch_id))
+    earliest = saved(stored.groupBy(F.struct("journey_id").alias("_gk")).agg(F.min(F.struct(*ORDER_COLUMNS)).alias("_t0")), "first-points")
+    firsts = earliest.select("_gk.journey_id", F.col("_t0.epoch_s").alias("first_epoch_s"))
     index_root = f"{store.rstrip('/')}_index"
-    old = read_versioned(points.sparkSession, index_root, JOURNEY_INDEX_SCHEMA)
+    old = read_versioned(spark, index_root, JOURNEY_INDEX_SCHEMA)
     if old is not None:
         firsts = (old.unionByName(firsts).groupBy(F.struct("journey_id").alias("_gk"))
                   .agg(F.min("first_epoch_s").alias("first_epoch_s"))
                   .select(F.col("_gk.journey_id").alias("journey_id"), "first_epoch_s"))
-    publish_versioned(points.sparkSession, index_root, firsts, JOURNEY_INDEX_SCHEMA)
+    publish_versioned(spark, index_root, firsts, JOURNEY_INDEX_SCHEMA)
+    return earliest
 
 
 def read_ping_store(spark: SparkSession, store: str, from_day: str | None = None) -> DataFrame:
@@ -171,10 +176,7 @@ def merge_trip_batch(spark: SparkSession, table_root: str, store: str, batch: Da
     journey with no such trip is rebuilt whole.  Trips of untouched journeys
     are carried over.  Returns the new version number.
     """
-    store_ping_batch(batch, store, batch_id)
-    key = F.struct("epoch_s", "data_point_id", "lon", "lat")
-    earliest = (track_points(batch).groupBy(F.struct("journey_id").alias("_gk"))
-                .agg(F.min(key).alias("_t0")))
+    earliest = store_ping_batch(batch, store, batch_id)
     current = read_versioned(spark, table_root, STORED_TRIPS_SCHEMA)
     if current is None:
         restart = earliest.select("_gk", F.lit(None).cast(START_KEY_SCHEMA).alias("_r"))
@@ -182,6 +184,9 @@ def merge_trip_batch(spark: SparkSession, table_root: str, store: str, batch: Da
         starts = current.select(F.struct("journey_id").alias("_gk"), "start_key")
         restart = (earliest.join(starts, on="_gk", how="left")
                    .groupBy("_gk").agg(F.max(F.when(F.col("start_key") < F.col("_t0"), F.col("start_key"))).alias("_r")))
+    # Stored, so that its true size is known: points and trips are then matched with it before
+    # they are shuffled, and those that stay as they are aren't shuffled at all.
+    restart = saved(restart, "restarts")
     # Lower time bound of what each touched journey needs: its restart point, else
     # its first stored ping.  Only capture days from the smallest bound are read.
     index = read_journey_index(spark, store).select(F.struct("journey_id").alias("_gk"), "first_epoch_s")
@@ -190,7 +195,7 @@ def merge_trip_batch(spark: SparkSession, table_root: str, store: str, batch: Da
     from_day = None if bound is None else _day_text(bound)
     points = (read_ping_store(spark, store, from_day).withColumn("_gk", F.struct("journey_id"))
               .join(restart, on="_gk", how="inner")
-              .where(F.col("_r").isNull() | (key >= F.col("_r")))
+              .where(F.col("_r").isNull() | (F.struct(*ORDER_COLUMNS) >= F.col("_r")))
               .drop("_gk", "_r"))
     rebuilt = _trips_with_starts(points, chunk_s)
     if current is None:
